@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from inventa import schemas
 from inventa.functions.text import endpoint_url, url_segment
 from inventa.plans import sqltext as _q
-from inventa.operators.envelope import envelope_unnest, usable_payloads
+from inventa.operators.envelope import envelope_unnest, response_rejects, usable_payloads
 from inventa.operators.relational import last_value_by_key, union_records
+from inventa.sources.json_records import json_records_scan
 from inventa.sources.landed import at_snapshot, read_table, resolve_snapshot
 
 PAGE_KEYS = ("workspace_id", "seq")
@@ -150,6 +151,17 @@ def first_children(dataset_pages: DataFrame, report_pages: DataFrame, snapshot=N
     return ds.unionByName(rp).withColumn("workspaceId", url_segment("webUrl"))
 
 
+def all_dataset_items(dataset_pages: DataFrame) -> DataFrame:
+    """Typed items of every usable dataset response of all snapshots."""
+    cols = dataset_pages.select("snapshot_at", "workspace_id", "seq", "status_code", "body")
+    return envelope_unnest(cols, schemas.DATASET_ITEM, ("snapshot_at", "workspace_id", "seq"))
+
+
+def dataset_rejects(dataset_pages: DataFrame) -> DataFrame:
+    cols = dataset_pages.select("snapshot_at", "workspace_id", "seq", "status_code", "body")
+    return response_rejects(cols, ("snapshot_at", "workspace_id", "seq"))
+
+
 # Entry points over a folder of landed tables.
 
 def workspace_list_job(spark: SparkSession, root: str) -> DataFrame:
@@ -172,6 +184,25 @@ def child_fetch_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return child_fetch_requests(read_table(spark, root, "workspace_pages"))
 
 
+def envelope_unnest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unnests every dataset response; unusable ones are written to a rejects table first."""
+    from inventa.plans.tables import create_database, table_overwrite
+
+    pages = read_table(spark, root, "dataset_pages")
+    db = create_database(spark)
+    table_overwrite(dataset_rejects(pages), f"{db}.dataset_rejects")
+    return all_dataset_items(pages)
+
+
+def response_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    return dataset_rejects(read_table(spark, root, "dataset_pages"))
+
+
+def json_records_scan_job(spark: SparkSession, root: str) -> DataFrame:
+    bodies = read_table(spark, root, "schedule_bodies")
+    return json_records_scan(bodies, schemas.SCHEDULE_RECORD, ("dataset_id", "seq"))
+
+
 def union_records_job(spark: SparkSession, root: str) -> DataFrame:
     ds = read_table(spark, root, "dataset_pages")
     return union_children(ds, read_table(spark, root, "report_pages"), resolve_snapshot(ds))
@@ -205,3 +236,18 @@ CHILD_FETCH_REQUESTS_SQL = f"""SELECT w AS "workspaceId", 'GET' AS method, 'grou
 UNION_RECORDS_SQL = f"""SELECT 'dataset' AS kind, workspace_id AS parent_workspace_id, id, name, "webUrl", "createdDate",
   NULL::VARCHAR AS "datasetId", NULL::VARCHAR AS "reportType" FROM ({_DS}) d
   UNION ALL SELECT 'report', workspace_id, id, name, "webUrl", NULL, "datasetId", "reportType" FROM ({_RP}) r"""
+
+ENVELOPE_UNNEST_SQL = f"""SELECT snapshot_at, workspace_id, seq, pos::INTEGER AS pos, id, name, "createdDate", "webUrl", "isRefreshable"
+  FROM ({_q.items(_q.usable('dataset_pages'), 'snapshot_at, workspace_id, seq', _q.DATASET_FIELDS)}) i"""
+
+RESPONSE_REJECTS_SQL = """SELECT snapshot_at, workspace_id, seq, status_code, CASE
+    WHEN status_code NOT BETWEEN 200 AND 299 THEN 'http_status'
+    WHEN body IS NULL OR regexp_matches(body, '^\\s*$') THEN 'empty_body'
+    WHEN NOT json_valid(body) OR json_type(body::JSON) <> 'OBJECT' THEN 'malformed'
+    WHEN json_exists(body, '$.error') THEN 'error_body' END AS reason
+  FROM (SELECT DISTINCT ON (seq) * FROM dataset_pages) d WHERE reason IS NOT NULL"""
+
+JSON_RECORDS_SCAN_SQL = f"""SELECT dataset_id, seq, from_json(j->'days', '["VARCHAR"]') AS days, from_json(j->'times', '["VARCHAR"]') AS times,
+  CASE json_type(j->'enabled') WHEN 'BOOLEAN' THEN (j->>'enabled')::BOOLEAN END AS enabled,
+  j->>'localTimeZoneId' AS "localTimeZoneId", j->>'notifyOption' AS "notifyOption"
+  FROM ({_q.usable('schedule_bodies', error_key_allowed=True)}) u"""

@@ -35,6 +35,13 @@ SCHEDULE_BODY = _struct(
     times=T.ArrayType(S),
     enabled=T.BooleanType(),
 )
+SCHEDULE_RECORD = T.StructType([
+    T.StructField("days", T.ArrayType(S)),
+    T.StructField("times", T.ArrayType(S)),
+    T.StructField("enabled", T.BooleanType()),
+    T.StructField("localTimeZoneId", S),
+    T.StructField("notifyOption", S),
+])
 CREATION_ANSWER = _struct("id", "name")
 
 # Output column orders of the three inventory tables; every column is a string.
