@@ -277,8 +277,73 @@ def run_status(refresh_polls: DataFrame) -> DataFrame:
     )
 
 
+# Per-dataset fan-out and properties
+
+def dataset_fetch_requests(dataset_list: DataFrame) -> DataFrame:
+    """Two GET requests per distinct (workspaceId, datasetId): schedule and latest refresh.
+
+    Pairs with a NULL or empty id are left out, as their URL would not name a
+    resource.
+    """
+    pairs = (
+        dataset_list.select("workspaceId", "datasetId")
+        .where(
+            F.col("workspaceId").isNotNull() & (F.col("workspaceId") != "")
+            & F.col("datasetId").isNotNull() & (F.col("datasetId") != "")
+        )
+        .distinct()
+    )
+    kinds = F.explode(F.array(
+        F.struct(F.lit("schedule").alias("kind"), F.lit("/refreshSchedule").alias("suffix")),
+        F.struct(F.lit("latest_refresh").alias("kind"), F.lit("/refreshes?$top=1").alias("suffix")),
+    )).alias("k")
+    return pairs.select("workspaceId", "datasetId", kinds).select(
+        "workspaceId", "datasetId", F.col("k.kind").alias("kind"), F.lit("GET").alias("method"),
+        F.concat(endpoint_url("groups/{w}/datasets/{d}", w="workspaceId", d="datasetId"), F.col("k.suffix")).alias("url"),
+    )
+
+
+def dataset_refresh_properties(dataset_list: DataFrame, schedule_bodies: DataFrame, refresh_history: DataFrame) -> DataFrame:
+    """Every listed dataset with its refresh schedule and newest refresh.
+
+    All three inputs are keyed by dataset id, so the two left joins share one
+    partitioning of the keys.
+    """
+    datasets = (
+        dataset_list.where(F.col("datasetId").isNotNull())
+        .groupBy("datasetId")
+        .agg(F.max("workspaceId").alias("workspaceId"))
+    )
+    newest = latest_refresh(refresh_history).withColumnRenamed("dataset_id", "datasetId")
+    return (
+        datasets.join(refresh_schedule(schedule_bodies), "datasetId", "left")
+        .join(newest, "datasetId", "left")
+        .select("datasetId", "workspaceId", "days", "times", "startTime", "endTime", "refreshType", "status")
+    )
+
+
 # Entry points
 
+def dataset_fetch_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    from inventa.plans.inventory import dataset_list
+
+    return dataset_fetch_requests(dataset_list(read_table(spark, root, "dataset_pages")))
+
+
+def dataset_refresh_properties_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the latest dataset list as a table, then reads it back to drive the properties."""
+    from inventa.plans.inventory import dataset_list
+    from inventa.plans.tables import create_database, table_overwrite
+
+    db = create_database(spark)
+    table_overwrite(dataset_list(read_table(spark, root, "dataset_pages")), f"{db}.dataset_list")
+    return dataset_refresh_properties(
+        spark.table(f"{db}.dataset_list"),
+        read_table(spark, root, "schedule_bodies"),
+        read_table(spark, root, "refresh_history"),
+    )
+
+
 def refresh_schedule_job(spark: SparkSession, root: str) -> DataFrame:
     return refresh_schedule(read_table(spark, root, "schedule_bodies"))
 
@@ -364,6 +429,22 @@ REFRESH_TRIGGER_STATUS_SQL = """SELECT seq, workspace_id AS "workspaceId", datas
        ELSE 'Failed to trigger dataset ' || dataset_id || ' refresh.' END AS message
   FROM (SELECT DISTINCT ON (seq) * FROM trigger_responses) t"""
 
+_DS_LIST = f"""SELECT "createdDate", id AS "datasetId", "webUrl", {_q.url_piece('"webUrl"')} AS "workspaceId"
+  FROM ({_q.snapshot_items('dataset_pages', _q.DATASET_FIELDS, 'workspace_id, seq')}) i WHERE "webUrl" IS NOT NULL"""
+
+DATASET_FETCH_REQUESTS_SQL = f"""SELECT "workspaceId", "datasetId", kind, 'GET' AS method,
+  'groups/' || "workspaceId" || '/datasets/' || "datasetId" || suffix AS url
+  FROM (SELECT DISTINCT "workspaceId", "datasetId" FROM ({_DS_LIST}) l
+        WHERE "workspaceId" <> '' AND "datasetId" <> '') p,
+       (VALUES ('schedule', '/refreshSchedule'), ('latest_refresh', '/refreshes?$top=1')) k(kind, suffix)"""
+
+DATASET_REFRESH_PROPERTIES_SQL = f"""SELECT d."datasetId", d."workspaceId", s.days, s.times,
+  r."startTime", r."endTime", r."refreshType", r.status
+  FROM (SELECT "datasetId", max("workspaceId") AS "workspaceId" FROM ({_DS_LIST}) l WHERE "datasetId" IS NOT NULL GROUP BY 1) d
+  LEFT JOIN ({REFRESH_SCHEDULE_SQL}) s ON s."datasetId" = d."datasetId"
+  LEFT JOIN ({LATEST_REFRESH_SQL}) r ON r.dataset_id = d."datasetId"
+"""
+
 _POLLS = f"""SELECT *, (j->'value')->0 AS it FROM ({_q.usable('refresh_polls', dedup=False, error_key_allowed=True)}) p"""
 
 REFRESH_COMPLETION_SQL = f"""SELECT dataset_id AS "datasetId", run_id AS "runId", observed_at AS "observedAt",

@@ -52,3 +52,23 @@ REPORT_LIST_COLUMNS = ["reportId", "reportName", "webUrl", "datasetId", "workspa
 
 def string_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, S) for c in columns])
+
+
+# Landed tables read as streams need their schema declared up front.
+REFRESH_POLLS = T.StructType([
+    T.StructField("workspace_id", S),
+    T.StructField("dataset_id", S),
+    T.StructField("run_id", S),
+    T.StructField("observed_at", T.TimestampType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("status_code", T.IntegerType()),
+    T.StructField("body", S),
+])
+DATASET_PAGES = T.StructType([
+    T.StructField("snapshot_at", T.TimestampType()),
+    T.StructField("workspace_id", S),
+    T.StructField("seq", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("status_code", T.IntegerType()),
+    T.StructField("body", S),
+])

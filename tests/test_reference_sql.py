@@ -28,6 +28,8 @@ CASES = {
     "refresh_trigger_status": (refresh.refresh_trigger_status_job, refresh.REFRESH_TRIGGER_STATUS_SQL),
     "refresh_run_status": (refresh.refresh_run_status_job, refresh.REFRESH_RUN_STATUS_SQL),
     "refresh_completion": (refresh.refresh_completion_batch_job, refresh.REFRESH_COMPLETION_SQL),
+    "dataset_fetch_requests": (refresh.dataset_fetch_requests_job, refresh.DATASET_FETCH_REQUESTS_SQL),
+    "dataset_refresh_properties": (refresh.dataset_refresh_properties_job, refresh.DATASET_REFRESH_PROPERTIES_SQL),
     "refresh_error_messages": (history.refresh_error_messages_job, history.REFRESH_ERROR_MESSAGES_SQL),
     "refresh_failure_rate": (history.refresh_failure_rate_job, history.REFRESH_FAILURE_RATE_SQL),
     "refresh_duration_stats": (history.refresh_duration_stats_job, history.REFRESH_DURATION_STATS_SQL),
