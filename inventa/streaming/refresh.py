@@ -3,9 +3,11 @@
 Polls of a run arrive out of order (a poll may land hours after later ones),
 so the first terminal poll of a run is only final once no earlier poll can
 still arrive.  The stream keeps, per run, the earliest terminal poll seen so
-far and emits it when the event-time watermark passes it; polls later than
-the allowed lateness are dropped by the watermark.  Only terminal polls reach
-the state store, so runs that never finish hold no state.
+far (a session-window aggregate) and emits it when the event-time watermark
+passes the session; polls later than the allowed lateness are dropped by the
+watermark.  Only terminal polls reach the state store, so runs that never
+finish hold no state.  Everything runs in the JVM; no Python worker is
+involved.
 
 A bounded replay (``availableNow``) stops with the watermark still behind the
 newest polls; :func:`finish_completions` then settles the runs still held,
@@ -14,14 +16,8 @@ from the newest slice of the polls only.
 
 from __future__ import annotations
 
-import math
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from inventa import schemas
 from inventa.config import fresh_dir
@@ -29,22 +25,9 @@ from inventa.functions.text import embedded_error_text
 from inventa.plans.refresh import completions, poll_first_items
 from inventa.streaming.sources import landed_stream, run_available
 
-# The state function runs in Python workers; shipping this module by value
-# spares executors from having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LATENESS = "24 hours"
-RETENTION_MS = 24 * 3600 * 1000
 TERMINAL = ("Completed", "Failed")
 
-_HELD = (
-    "observed_us long, seq long, workspaceId string, status string, startTime string, endTime string, "
-    "errorText string, emitted boolean"
-)
-_EMITTED = (
-    "datasetId string, runId string, observed_us long, seq long, workspaceId string, status string, "
-    "startTime string, endTime string, errorText string"
-)
 COMPLETION_COLUMNS = ["datasetId", "runId", "observedAt", "status", "startTime", "endTime"]
 ALERT_COLUMNS = ["datasetId", "runId", "workspaceId", "observedAt", "errorText"]
 OUTPUT_SCHEMA = (
@@ -57,7 +40,7 @@ def terminal_candidates(polls: DataFrame) -> DataFrame:
     """Stateless step: polls of a known run whose first item has a terminal status.
 
     Everything a downstream row needs (times, cleaned error text) is computed
-    here, JVM-side, so the stateful step only compares two numbers.
+    here, before the stateful step, so the state only holds one small record per run.
     """
     first = poll_first_items(polls).where(F.col("run_id").isNotNull())
     term = first.where(F.col("item.status").isin(*TERMINAL))
@@ -75,79 +58,24 @@ def terminal_candidates(polls: DataFrame) -> DataFrame:
     )
 
 
-def _row_frame(key, held) -> pd.DataFrame:
-    names = ["datasetId", "runId", "observed_us", "seq", "workspaceId", "status", "startTime", "endTime", "errorText"]
-    return pd.DataFrame([list(key) + list(held[:7])], columns=names)
-
-
-def _earliest_terminal(retention_ms: int):
-    """State function per (datasetId, runId): hold the earliest terminal poll, emit it when final.
-
-    A poll is final once the watermark has passed it.  Polls older than the
-    watermark can still reach this function; a run whose earliest terminal poll
-    is already behind the watermark is emitted at once.
-    """
-
-    def keep_until(state, until_ms: int) -> None:
-        if until_ms > state.getCurrentWatermarkMs():
-            state.setTimeoutTimestamp(until_ms)
-        else:
-            state.remove()
-
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            held = state.get
-            if held[7]:
-                state.remove()
-                return
-            state.update(tuple(held[:7]) + (True,))
-            keep_until(state, math.ceil(held[0] / 1000) + retention_ms)
-            yield _row_frame(key, held)
-            return
-        held = state.get if state.exists else None
-        if held is not None and held[7]:
-            for _ in batches:
-                pass
-            return
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["observed_us", "seq"], kind="mergesort").iloc[0]
-            cand = (
-                int(top["observed_us"]), int(top["seq"]), top["workspaceId"], top["status"],
-                top["startTime"], top["endTime"], top["errorText"], False,
-            )
-            cand = tuple(None if (isinstance(v, float) and math.isnan(v)) else v for v in cand)
-            if held is None or (cand[0], cand[1]) < (held[0], held[1]):
-                held = cand
-        if held is None:
-            return
-        due = math.ceil(held[0] / 1000)
-        if due > state.getCurrentWatermarkMs():
-            state.update(held)
-            state.setTimeoutTimestamp(due)
-            return
-        state.update(tuple(held[:7]) + (True,))
-        keep_until(state, due + retention_ms)
-        yield _row_frame(key, held)
-
-    return step
-
-
-def completion_stream(polls: DataFrame, lateness: str = LATENESS, retention_ms: int = RETENTION_MS) -> DataFrame:
+def completion_stream(polls: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Append-mode stream of each run's first terminal poll, emitted once it is final.
 
-    ``polls`` is a streaming (or batch) frame with the landed poll columns.
-    The state of an emitted run is kept ``retention_ms`` longer to swallow
-    repeated terminal polls, then dropped.
+    ``polls`` is a streaming frame with the landed poll columns.  Terminal
+    polls of a run are grouped in an event-time session window whose gap is
+    the allowed lateness, and the session keeps only the minimum of
+    ``(observed_at, seq, fields...)``, a built-in aggregate that combines
+    map-side.  A session is emitted, and its state dropped, once the watermark
+    passes its end: by then no earlier poll can still count.  Terminal polls
+    of one run come within minutes of each other, far inside the gap, so each
+    run gives one session.
     """
     cand = terminal_candidates(polls.withWatermark("observed_at", lateness))
-    emitted = cand.groupBy("datasetId", "runId").applyInPandasWithState(
-        _earliest_terminal(retention_ms), _EMITTED, _HELD, "Append", GroupStateTimeout.EventTimeTimeout
-    )
-    return emitted.select(
-        "datasetId", "runId", F.timestamp_micros("observed_us").alias("observedAt"),
-        "status", "startTime", "endTime", "workspaceId", "errorText",
+    first = F.min(F.struct("observed_us", "seq", "workspaceId", "status", "startTime", "endTime", "errorText"))
+    runs = cand.groupBy("datasetId", "runId", F.session_window("observed_at", lateness)).agg(first.alias("f"))
+    return runs.select(
+        "datasetId", "runId", F.timestamp_micros("f.observed_us").alias("observedAt"),
+        "f.status", "f.startTime", "f.endTime", "f.workspaceId", "f.errorText",
     )
 
 
