@@ -19,15 +19,21 @@ from inventa.functions.responses import envelope_schema, parse_body, reject_reas
 PARSED = "_parsed"
 
 
+def parse_once(df: DataFrame, schema: T.StructType, body: str = "body", name: str = PARSED) -> DataFrame:
+    """Adds column ``name``: ``body`` parsed with ``schema`` (see :func:`parse_body`).
+
+    The parse is produced by a one-element ``inline``, so the optimizer cannot
+    copy the ``from_json`` call into every filter that later reads it: each body
+    is parsed exactly once, whatever filters follow.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse_body(body, schema).alias(name)))))
+
+
 def classify(responses: DataFrame, payload_schema: T.StructType, envelope: bool = True) -> DataFrame:
     """Adds the parsed body (``_parsed``) and ``reason`` (NULL for usable responses); drops ``body``."""
     schema = envelope_schema(payload_schema) if envelope else payload_schema
-    parsed = parse_body("body", schema)
-    return (
-        responses.withColumn(PARSED, parsed)
-        .withColumn("reason", reject_reason("status_code", "body", PARSED))
-        .drop("body")
-    )
+    parsed = parse_once(responses, schema)
+    return parsed.withColumn("reason", reject_reason("status_code", "body", PARSED)).drop("body")
 
 
 def usable_payloads(
@@ -43,7 +49,8 @@ def usable_payloads(
     For envelopes the payload is the ``value`` array.  With ``dedup``, rows
     landed more than once under the same ``seq`` count once.
     """
-    c = classify(responses, payload_schema, envelope).where(F.col("reason").isNull())
+    ok = responses.where(F.col("status_code").between(200, 299))
+    c = classify(ok, payload_schema, envelope).where(F.col("reason").isNull())
     if envelope:
         out = c.select(*keys, F.col(f"{PARSED}.value").alias("value"))
     else:

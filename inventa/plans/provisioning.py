@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventa import schemas
-from inventa.functions.responses import is_json_object, parse_body, status_ok
+from inventa.functions.responses import is_json_object, status_ok
 from inventa.functions.text import endpoint_url
-from inventa.operators.envelope import envelope_unnest, usable_payloads
+from inventa.operators.envelope import envelope_unnest, parse_once, usable_payloads
 from inventa.operators.relational import text_key
 from inventa.plans import sqltext as _q
 from inventa.sources.landed import read_table
@@ -29,10 +29,9 @@ def workspace_create_requests(creations: DataFrame) -> DataFrame:
 
 
 def created_workspace_ids(creations: DataFrame) -> DataFrame:
-    parsed = creations.select("seq", "name", "status_code", "body").withColumn(
-        "_p", parse_body("body", schemas.CREATION_ANSWER)
-    )
-    ok = parsed.where(status_ok() & is_json_object("_p", "body") & F.col("_p.id").isNotNull())
+    answered = creations.select("seq", "name", "status_code", "body").where(status_ok())
+    parsed = parse_once(answered, schemas.CREATION_ANSWER, name="_p")
+    ok = parsed.where(is_json_object("_p", "body") & F.col("_p.id").isNotNull())
     return ok.select("seq", "name", F.col("_p.id").alias("workspaceId"))
 
 

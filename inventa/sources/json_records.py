@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inventa.functions.responses import is_json_object, parse_body, status_ok
+from inventa.functions.responses import is_json_object, status_ok
+from inventa.operators.envelope import parse_once
 
 
 def json_records_scan(responses: DataFrame, schema: T.StructType, keys=("seq",), dedup: bool = True) -> DataFrame:
@@ -19,12 +20,12 @@ def json_records_scan(responses: DataFrame, schema: T.StructType, keys=("seq",),
     src = responses.select(*keys, "status_code", "body")
     if dedup and "seq" in keys:
         src = src.dropDuplicates(["seq"])
-    parsed = src.withColumn("_p", parse_body("body", schema))
+    parsed = parse_once(src.where(status_ok()), schema, name="_p")
     as_array = F.from_json(F.col("body"), T.ArrayType(schema))
     starts_array = F.ltrim(F.col("body")).startswith("[")
     obj = F.struct(*[F.col(f"_p.{f}").alias(f) for f in schema.fieldNames()])
     records = F.when(is_json_object("_p", "body"), F.array(obj)).when(starts_array, as_array)
-    rows = parsed.where(status_ok()).select(*keys, F.explode(records).alias("r"))
+    rows = parsed.select(*keys, F.explode(records).alias("r"))
     return rows.where(F.col("r").isNotNull()).select(*keys, *[F.col(f"r.{f}").alias(f) for f in schema.fieldNames()])
 
 
