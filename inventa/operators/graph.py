@@ -1,10 +1,20 @@
 """Connected components of an undirected graph held in DataFrames.
 
-Min-label propagation with pointer jumping: every round each node takes the
-smallest label among itself and its neighbours, then jumps to the label of
-its label.  Rounds shrink roughly logarithmically with the component diameter.
-Each round's labels are checkpointed to the shared checkpoint folder, so
-lineage stays short and a lost executor only recomputes one round.
+Alternating large-star and small-star steps (Kiveris et al., "Connected
+Components in MapReduce and Beyond", 2014).  Both steps rewire edges towards
+smaller node ids without changing which nodes are connected:
+
+* large-star: every node links each *larger* neighbour to the smallest node
+  of its closed neighbourhood;
+* small-star: every node links itself and each *smaller* neighbour to the
+  smallest of them.
+
+The edge set shrinks into one star per component, centred on the
+component's smallest node, in O(log n) rounds whatever the diameter.  Each
+step is a ``min`` aggregate (combined map-side, so a node with many edges
+never gathers them in one task) joined back to the edges.  Each round's
+edges are checkpointed to the shared checkpoint folder: lineage stays short,
+the stopping test reads the checkpoint, and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -15,30 +25,53 @@ from pyspark.sql import functions as F
 from inventa.config import shared_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    flipped = pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    return pairs.unionByName(flipped).where(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    low = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    out = e.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _both_ways(out)
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    smaller = e.where(F.col("v") < F.col("u"))
+    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    leaves = smaller.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _both_ways(leaves.unionByName(low.select("u", F.col("m").alias("v"))))
+
+
+def _is_stars(e: DataFrame) -> bool:
+    """True when every component is a star centred on its smallest node.
+
+    That holds exactly when no node has a smaller neighbour together with a
+    larger one, or with a second neighbour.
+    """
+    shape = e.groupBy("u").agg(
+        (F.min("v") < F.col("u")).alias("has_smaller"),
+        (F.max("v") > F.col("u")).alias("has_larger"),
+        F.count("*").alias("degree"),
+    )
+    return shape.where(F.col("has_smaller") & (F.col("has_larger") | (F.col("degree") > 1))).isEmpty()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``node, group_id``: the smallest node id (as text) of each node's component.
 
     ``nodes`` has column ``node``; ``edges`` has ``a`` and ``b``.  Edges that
     touch a node outside ``nodes`` are ignored; isolated nodes are their own
     group.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
+    shared_dir(nodes.sparkSession)
     v = nodes.select("node").where(F.col("node").isNotNull()).distinct()
-    e = edges.select("a", "b").where(F.col("a") != F.col("b"))
-    e = e.join(v.withColumnRenamed("node", "a"), "a", "left_semi").join(v.withColumnRenamed("node", "b"), "b", "left_semi")
-    both = e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = v.select("node", F.col("node").alias("label")).checkpoint()
+    pairs = edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
+    pairs = pairs.join(v.withColumnRenamed("node", "u"), "u", "left_semi").join(v.withColumnRenamed("node", "v"), "v", "left_semi")
+    e = _both_ways(pairs).checkpoint()
     for _ in range(max_rounds):
-        via = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
-            F.min("label").alias("nl")
-        )
-        step = labels.join(via, "node", "left").select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        hop = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
-        ).checkpoint()
-        changed = hop.alias("h").join(labels.alias("l"), "node").where(F.col("h.label") != F.col("l.label")).limit(1).count()
-        labels = hop
-        if changed == 0:
+        if _is_stars(e):
             break
-    return labels.select("node", F.col("label").alias("group_id"))
+        e = _small_star(_large_star(e)).checkpoint()
+    centre = e.where(F.col("v") < F.col("u")).select(F.col("u").alias("node"), F.col("v").alias("group_id"))
+    return v.join(centre, "node", "left").select("node", F.coalesce("group_id", "node").alias("group_id"))
