@@ -48,18 +48,20 @@ class Snapshot:
     def report_items(self, dedup: bool = True) -> DataFrame:
         return report_items(self.report_pages, self.at, dedup)
 
-    def dataset_list(self) -> DataFrame:
-        return datasets_to_list(self.dataset_items())
+    def dataset_list(self, dedup: bool = True) -> DataFrame:
+        """The snapshot's dataset list; ``dedup=False`` skips dropping re-landed responses,
+        for consumers that ignore repeats (distinct counts, per-key picks)."""
+        return datasets_to_list(self.dataset_items(dedup))
 
-    def report_list(self) -> DataFrame:
-        return reports_to_list(self.report_items())
+    def report_list(self, dedup: bool = True) -> DataFrame:
+        return reports_to_list(self.report_items(dedup))
 
 
 def asset_counts(s: Snapshot) -> DataFrame:
-    ds = s.dataset_list().where(F.col("workspaceId").isNotNull()).groupBy("workspaceId").agg(
+    ds = s.dataset_list(dedup=False).where(F.col("workspaceId").isNotNull()).groupBy("workspaceId").agg(
         F.countDistinct("datasetId").alias("dataset_count")
     )
-    rp = s.report_list().where(F.col("workspaceId").isNotNull()).groupBy("workspaceId").agg(
+    rp = s.report_list(dedup=False).where(F.col("workspaceId").isNotNull()).groupBy("workspaceId").agg(
         F.countDistinct("reportId").alias("report_count")
     )
     out = s.workspaces().join(ds, "workspaceId", "left").join(rp, "workspaceId", "left")
@@ -78,7 +80,7 @@ def orphan_reports(s: Snapshot) -> DataFrame:
 
 def unused_datasets(s: Snapshot) -> DataFrame:
     used = s.report_items(dedup=False).where(F.col("datasetId").isNotNull()).select("datasetId").distinct()
-    ds = s.dataset_list().where(F.col("datasetId").isNotNull())
+    ds = s.dataset_list(dedup=False).where(F.col("datasetId").isNotNull())
     one = ds.groupBy("datasetId").agg(F.min(F.struct("datasetName", "workspaceId", "createdDate")).alias("d"))
     return one.join(used, "datasetId", "left_anti").select("datasetId", "d.datasetName", "d.workspaceId", "d.createdDate")
 
@@ -141,11 +143,11 @@ def report_lineage(s: Snapshot) -> DataFrame:
 
 
 def asset_catalog(s: Snapshot, schedule_bodies: DataFrame, refresh_history: DataFrame) -> DataFrame:
-    ds = s.dataset_list().where(F.col("datasetId").isNotNull())
+    ds = s.dataset_list(dedup=False).where(F.col("datasetId").isNotNull())
     one = ds.groupBy("datasetId").agg(F.min(F.struct("workspaceId", "datasetName")).alias("d")).select(
         "datasetId", "d.workspaceId", "d.datasetName"
     )
-    reports = s.report_list().where(F.col("datasetId").isNotNull()).groupBy("datasetId").agg(
+    reports = s.report_list(dedup=False).where(F.col("datasetId").isNotNull()).groupBy("datasetId").agg(
         F.countDistinct("reportId").alias("report_count")
     )
     sched = refresh_schedule(schedule_bodies)

@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inventa import schemas
 from inventa.config import fresh_dir
-from inventa.operators.envelope import response_rejects
-from inventa.plans.inventory import dataset_items, dataset_list, report_list, workspace_list
+from inventa.operators.envelope import PARSED, classify
+from inventa.plans.inventory import dataset_items, dataset_list, datasets_to_list, report_list, reports_to_list, workspace_list
 from inventa.sources.files import storage_inventory
 from inventa.sources.landed import latest_snapshots, read_table, resolve_snapshot, snapshot_literal
 
@@ -86,6 +88,25 @@ def filter_by_workspace(table: DataFrame, workspace_id: str) -> DataFrame:
 INVENTORY_TABLES = ("workspace_list", "dataset_list", "report_list")
 
 
+def _snapshot_parts(pages: DataFrame, item_schema: T.StructType, at) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Classify one snapshot's responses once; returns (classified, rejects, items).
+
+    The classified rows are persisted, so the rejects check and the list are
+    both built from a single parse of each body.
+    """
+    keys = ["snapshot_at", "workspace_id", "seq"]
+    if "workspace_id" not in pages.columns:
+        pages = pages.withColumn("workspace_id", F.lit(None).cast("string"))
+    cols = pages.where(F.col("snapshot_at") == at).select(*keys, "status_code", "body")
+    c = classify(cols, item_schema).persist(StorageLevel.MEMORY_AND_DISK)
+    rejects = c.where(F.col("reason").isNotNull()).select(*keys, "status_code", "reason").dropDuplicates(["seq"])
+    payloads = c.where(F.col("reason").isNull()).select(*keys, F.col(f"{PARSED}.value").alias("value")).dropDuplicates(["seq"])
+    items = payloads.select(*keys, F.posexplode("value").alias("pos", "item")).select(
+        *keys, "pos", *[F.col(f"item.{f}").alias(f) for f in item_schema.fieldNames()]
+    )
+    return c, rejects, items
+
+
 def inventory_snapshot(
     spark: SparkSession,
     workspace_pages: DataFrame,
@@ -101,45 +122,52 @@ def inventory_snapshot(
     their parent keys and seq.  When there is any, none of the three tables is
     touched.  Otherwise each list is written to a new folder and only then
     are the three tables pointed at their new folders, so a failed write never
-    leaves a half-replaced inventory.  Returns one summary row per list.
+    leaves a half-replaced inventory.  Each body is parsed once.  Returns one
+    summary row per list.
     """
     micros = resolve_snapshot(workspace_pages, snapshot)
     at = snapshot_literal(micros)
-    inputs = {
-        "workspace_list": (workspace_pages.select(F.lit(None).cast("string").alias("workspace_id"), "*"), workspace_list(workspace_pages, micros)),
-        "dataset_list": (dataset_pages, dataset_list(dataset_pages, micros)),
-        "report_list": (report_pages, report_list(report_pages, micros)),
+    ws_c, ws_rej, ws_items = _snapshot_parts(workspace_pages, schemas.WORKSPACE_ITEM, at)
+    ds_c, ds_rej, ds_items = _snapshot_parts(dataset_pages, schemas.DATASET_ITEM, at)
+    rp_c, rp_rej, rp_items = _snapshot_parts(report_pages, schemas.REPORT_ITEM, at)
+    lists = {
+        "workspace_list": ws_items.select(F.col("id").alias("workspaceId"), F.col("name").alias("workspaceName")),
+        "dataset_list": datasets_to_list(ds_items),
+        "report_list": reports_to_list(rp_items),
     }
-    keys = ["snapshot_at", "workspace_id", "seq"]
-    rejects = None
-    for name, (pages, _) in inputs.items():
-        r = response_rejects(pages.where(F.col("snapshot_at") == at).select(*keys, "status_code", "body"), keys)
-        r = r.withColumn("table_name", F.lit(name))
-        rejects = r if rejects is None else rejects.unionByName(r)
-    table_overwrite(rejects, f"{database}.response_rejects")
-    counts = {
-        r["table_name"]: r["n"]
-        for r in spark.table(f"{database}.response_rejects").groupBy("table_name").agg(F.count("*").alias("n")).collect()
-    }
-    clean = sum(counts.values()) == 0
-    row_counts = {}
-    if clean:
-        staged = {}
-        for name, (_, lst) in inputs.items():
-            path = fresh_dir(spark, name)
-            lst.repartition(files).write.parquet(path)
-            staged[name] = path
-            row_counts[name] = spark.read.parquet(path).count()
-        for name, path in staged.items():
-            full = f"{database}.{name}"
-            if spark.catalog.tableExists(full):
-                spark.sql(f"ALTER TABLE {quoted(full)} SET LOCATION '{path}'")
-                spark.catalog.refreshTable(full)
-            else:
-                spark.sql(f"CREATE TABLE {quoted(full)} USING parquet LOCATION '{path}'")
-    else:
-        for name, (_, lst) in inputs.items():
-            row_counts[name] = lst.count()
+    rejects = (
+        ws_rej.withColumn("table_name", F.lit("workspace_list"))
+        .unionByName(ds_rej.withColumn("table_name", F.lit("dataset_list")))
+        .unionByName(rp_rej.withColumn("table_name", F.lit("report_list")))
+    )
+    try:
+        table_overwrite(rejects, f"{database}.response_rejects")
+        counts = {
+            r["table_name"]: r["n"]
+            for r in spark.table(f"{database}.response_rejects").groupBy("table_name").agg(F.count("*").alias("n")).collect()
+        }
+        clean = sum(counts.values()) == 0
+        row_counts = {}
+        if clean:
+            staged = {}
+            for name, lst in lists.items():
+                path = fresh_dir(spark, name)
+                lst.repartition(files).write.parquet(path)
+                staged[name] = path
+                row_counts[name] = spark.read.parquet(path).count()
+            for name, path in staged.items():
+                full = f"{database}.{name}"
+                if spark.catalog.tableExists(full):
+                    spark.sql(f"ALTER TABLE {quoted(full)} SET LOCATION '{path}'")
+                    spark.catalog.refreshTable(full)
+                else:
+                    spark.sql(f"CREATE TABLE {quoted(full)} USING parquet LOCATION '{path}'")
+        else:
+            for name, lst in lists.items():
+                row_counts[name] = lst.count()
+    finally:
+        for c in (ws_c, ds_c, rp_c):
+            c.unpersist()
     rows = [(n, int(row_counts[n]), int(counts.get(n, 0)), clean) for n in INVENTORY_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, rejected bigint, written boolean")
 
