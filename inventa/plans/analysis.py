@@ -15,8 +15,13 @@ from inventa.functions.text import url_segment
 from inventa.operators.envelope import usable_payloads
 from inventa.operators.graph import connected_components
 from inventa.operators.relational import last_value_by_key, text_key
+from inventa.plans import sqltext as _q
 from inventa.plans.inventory import (
+    DATASET_LIST_SQL,
+    DISTINCT_WORKSPACES_SQL,
     PAGE_KEYS,
+    REPORT_LIST_SQL,
+    WORKSPACE_LIST_SQL,
     dataset_items,
     datasets_to_list,
     distinct_workspaces,
@@ -24,7 +29,7 @@ from inventa.plans.inventory import (
     reports_to_list,
     workspace_list,
 )
-from inventa.plans.refresh import latest_refresh, refresh_schedule
+from inventa.plans.refresh import LATEST_REFRESH_SQL, REFRESH_SCHEDULE_SQL, latest_refresh, refresh_schedule
 from inventa.sources.landed import at_snapshot, latest_snapshots, read_table, resolve_snapshot, snapshot_literal
 
 
@@ -301,3 +306,105 @@ def inventory_null_report_job(spark, root):
 
 def linked_workspace_groups_job(spark, root):
     return linked_groups(Snapshot(spark, root))
+
+
+# Reference SQL (DuckDB) stating what the snapshot questions return.
+
+_DS_ALL = _q.snapshot_items("dataset_pages", _q.DATASET_FIELDS, "workspace_id, seq", dedup=False)
+_RP_ALL = _q.snapshot_items("report_pages", _q.REPORT_FIELDS, "workspace_id, seq", dedup=False)
+_WS = f"({DISTINCT_WORKSPACES_SQL})"
+_DL = f"({DATASET_LIST_SQL})"
+_RL = f"({REPORT_LIST_SQL})"
+
+WORKSPACE_ASSET_COUNTS_SQL = f"""SELECT w."workspaceId", w."workspaceName", coalesce(d.n, 0) AS dataset_count, coalesce(r.n, 0) AS report_count
+  FROM {_WS} w
+  LEFT JOIN (SELECT "workspaceId", count(DISTINCT "datasetId") AS n FROM {_DL} l GROUP BY 1) d ON d."workspaceId" = w."workspaceId"
+  LEFT JOIN (SELECT "workspaceId", count(DISTINCT "reportId") AS n FROM {_RL} l GROUP BY 1) r ON r."workspaceId" = w."workspaceId\""""
+
+ORPHAN_REPORTS_SQL = f"""SELECT "reportId", "reportName", "datasetId", "workspaceId" FROM {_RL} r
+  WHERE "datasetId" IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ({_DS_ALL}) d WHERE d.id = r."datasetId")"""
+
+UNUSED_DATASETS_SQL = f"""SELECT "datasetId", d.v."datasetName", d.v."workspaceId", d.v."createdDate" FROM (
+  SELECT "datasetId", first(struct_pack("datasetName" := "datasetName", "workspaceId" := "workspaceId", "createdDate" := "createdDate")
+         ORDER BY "datasetName" NULLS FIRST, "workspaceId" NULLS FIRST, "createdDate" NULLS FIRST) AS v
+  FROM {_DL} l WHERE "datasetId" IS NOT NULL GROUP BY 1) d
+  WHERE NOT EXISTS (SELECT 1 FROM ({_RP_ALL}) r WHERE r."datasetId" = d."datasetId")"""
+
+_NO_ITEMS = """SELECT workspace_id FROM ({src}) u GROUP BY 1 HAVING sum(coalesce(json_array_length(j->'value'), 0)) = 0"""
+
+EMPTY_WORKSPACES_SQL = f"""SELECT w."workspaceId", w."workspaceName" FROM {_WS} w
+  WHERE w."workspaceId" IN ({_NO_ITEMS.format(src=_q.usable('dataset_pages', _q.latest('dataset_pages'), dedup=False))})
+    AND w."workspaceId" IN ({_NO_ITEMS.format(src=_q.usable('report_pages', _q.latest('report_pages'), dedup=False))})"""
+
+DUPLICATE_WORKSPACE_NAMES_SQL = f"""SELECT k AS name, count(DISTINCT id) AS workspace_count, list_sort(list(DISTINCT id)) AS workspace_ids FROM (
+  SELECT "workspaceId" AS id, lower(regexp_replace("workspaceName", '^\\s+|\\s+$', '', 'g')) AS k FROM {_WS} w) x
+  WHERE k IS NOT NULL AND k <> '' GROUP BY k HAVING count(DISTINCT id) >= 2"""
+
+CROSS_WORKSPACE_REPORTS_SQL = f"""SELECT DISTINCT r.id AS "reportId", r.workspace_id AS "reportWorkspaceId", r."datasetId",
+  d.workspace_id AS "datasetWorkspaceId"
+  FROM ({_RP_ALL}) r JOIN ({_DS_ALL}) d ON d.id = r."datasetId" WHERE r.workspace_id <> d.workspace_id"""
+
+DATASET_URL_MISMATCH_SQL = f"""SELECT DISTINCT id AS "datasetId", workspace_id AS "listedWorkspaceId", u AS "urlWorkspaceId" FROM (
+  SELECT id, workspace_id, {_q.url_piece('"webUrl"')} AS u FROM ({_DS_ALL}) d) x WHERE u IS NOT NULL AND u <> workspace_id"""
+
+_DATASET_NAMES = f"""SELECT id, arg_max_null(name, seq * 1000000 + pos) AS name FROM ({_DS_ALL}) d WHERE id IS NOT NULL GROUP BY id"""
+
+REPORT_LINEAGE_SQL = f"""SELECT r."reportId", r."reportName", r."webUrl", r."datasetId", r."workspaceId", n.name AS "datasetName", w."workspaceName"
+  FROM {_RL} r LEFT JOIN ({_DATASET_NAMES}) n ON n.id = r."datasetId" LEFT JOIN {_WS} w ON w."workspaceId" = r."workspaceId\""""
+
+ASSET_CATALOG_SQL = f"""SELECT d."datasetId", d.v."datasetName", d.v."workspaceId", w."workspaceName", coalesce(rc.n, 0) AS report_count,
+  s.days, s.times, lr.status AS last_status, lr."startTime" AS last_start FROM (
+  SELECT "datasetId", first(struct_pack("workspaceId" := "workspaceId", "datasetName" := "datasetName")
+         ORDER BY "workspaceId" NULLS FIRST, "datasetName" NULLS FIRST) AS v FROM {_DL} l WHERE "datasetId" IS NOT NULL GROUP BY 1) d
+  LEFT JOIN {_WS} w ON w."workspaceId" = d.v."workspaceId"
+  LEFT JOIN (SELECT "datasetId", count(DISTINCT "reportId") AS n FROM {_RL} l GROUP BY 1) rc ON rc."datasetId" = d."datasetId"
+  LEFT JOIN ({REFRESH_SCHEDULE_SQL}) s ON s."datasetId" = d."datasetId"
+  LEFT JOIN ({LATEST_REFRESH_SQL}) lr ON lr.dataset_id = d."datasetId\""""
+
+
+def _changes_items(table: str, fields: dict, kind: str, parent: str) -> str:
+    src = _q.usable(table, "snapshot_at IN (SELECT snap FROM snaps)", dedup=False, error_key_allowed=True)
+    keys = "snapshot_at, seq" + (", workspace_id" if parent != "NULL" else "")
+    return (
+        f"SELECT '{kind}' AS kind, snapshot_at, seq, pos, id, name, {parent}::VARCHAR AS parent "
+        f"FROM ({_q.items(src, keys, fields)}) i WHERE id IS NOT NULL"
+    )
+
+
+def _changes_fetched(table: str, kind: str) -> str:
+    src = _q.usable(table, "snapshot_at = (SELECT max(snap) FROM snaps)", dedup=False, error_key_allowed=True)
+    return f"SELECT DISTINCT '{kind}' AS kind, workspace_id AS parent FROM ({src}) u"
+
+
+INVENTORY_CHANGES_SQL = f"""WITH snaps AS (SELECT DISTINCT snapshot_at AS snap FROM workspace_pages ORDER BY snap DESC LIMIT 2),
+  it AS ({_changes_items('workspace_pages', _q.WORKSPACE_FIELDS, 'workspace', 'NULL')}
+         UNION ALL {_changes_items('dataset_pages', _q.DATASET_FIELDS, 'dataset', 'workspace_id')}
+         UNION ALL {_changes_items('report_pages', _q.REPORT_FIELDS, 'report', 'workspace_id')}),
+  per AS (SELECT kind, id,
+      count(*) FILTER (WHERE snapshot_at = (SELECT max(snap) FROM snaps)) > 0 AS has_n,
+      count(*) FILTER (WHERE snapshot_at = (SELECT min(snap) FROM snaps)) > 0 AS has_o,
+      arg_max_null(name, seq * 1000000 + pos) FILTER (WHERE snapshot_at = (SELECT max(snap) FROM snaps)) AS n_name,
+      arg_max_null(name, seq * 1000000 + pos) FILTER (WHERE snapshot_at = (SELECT min(snap) FROM snaps)) AS o_name,
+      arg_max_null(parent, seq * 1000000 + pos) FILTER (WHERE snapshot_at = (SELECT min(snap) FROM snaps)) AS o_parent
+    FROM it GROUP BY kind, id),
+  refetched AS ({_changes_fetched('dataset_pages', 'dataset')} UNION ALL {_changes_fetched('report_pages', 'report')})
+  SELECT kind, id, change, CASE WHEN has_o THEN o_name END AS old_name, CASE WHEN has_n THEN n_name END AS new_name FROM (
+    SELECT p.*, CASE WHEN NOT has_o THEN 'added'
+      WHEN NOT has_n AND (kind = 'workspace' OR EXISTS (SELECT 1 FROM refetched f WHERE f.kind = p.kind AND f.parent = p.o_parent)) THEN 'removed'
+      WHEN has_n AND has_o AND o_name IS DISTINCT FROM n_name THEN 'renamed' END AS change
+    FROM per p) x WHERE change IS NOT NULL"""
+
+
+def _null_counts(name: str, sql: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, '{c}' AS column_name, count(*) AS row_count,
+          count(*) FILTER (WHERE "{c}" IS NULL OR "{c}" = '') AS null_or_empty FROM ({sql}) l"""
+        for c in columns
+    )
+
+
+INVENTORY_NULL_REPORT_SQL = " UNION ALL ".join([
+    _null_counts("workspace_list", WORKSPACE_LIST_SQL, schemas.WORKSPACE_LIST_COLUMNS),
+    _null_counts("dataset_list", DATASET_LIST_SQL, schemas.DATASET_LIST_COLUMNS),
+    _null_counts("report_list", REPORT_LIST_SQL, schemas.REPORT_LIST_COLUMNS),
+])

@@ -369,3 +369,15 @@ REFRESH_GAPS_SQL = f"""SELECT dataset_id AS "datasetId", count(*) AS completed,
   SELECT dataset_id, epoch_us(t) - lag(epoch_us(t)) OVER (PARTITION BY dataset_id ORDER BY t) AS gap FROM (
   SELECT dataset_id, {_q.instant('"startTime"')} AS t FROM ({_R}) r WHERE status = 'Completed') x WHERE t IS NOT NULL) g
   GROUP BY dataset_id HAVING count(*) >= 2"""
+
+_REFRESH_TIMES = f"""SELECT {_q.instant('v.s')} AS s, {_q.instant('v.e')} AS e FROM (
+  SELECT dataset_id, "requestId", arg_max(struct_pack(s := "startTime", e := "endTime"), seq * 1000000 + pos) AS v
+  FROM ({_q.items(_q.usable('refresh_history', dedup=False, error_key_allowed=True), 'dataset_id, seq', _q.REFRESH_FIELDS)}) h
+  GROUP BY ALL) r"""
+
+PEAK_REFRESH_CONCURRENCY_SQL = f"""WITH iv AS (SELECT * FROM ({_REFRESH_TIMES}) t WHERE s IS NOT NULL AND e IS NOT NULL AND e > s),
+  days AS (SELECT s, e, unnest(generate_series(date_trunc('day', s), date_trunc('day', e - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS d FROM iv),
+  pieces AS (SELECT d, greatest(s, d) AS ps, least(e, d + INTERVAL 1 DAY) AS pe FROM days),
+  ev AS (SELECT d, ps AS t, 1 AS dv FROM pieces UNION ALL SELECT d, pe, -1 FROM pieces),
+  run AS (SELECT d, sum(dv) OVER (PARTITION BY d ORDER BY t, dv ROWS UNBOUNDED PRECEDING) AS n FROM ev)
+  SELECT d::DATE AS refresh_day, max(n) AS peak FROM run GROUP BY 1"""

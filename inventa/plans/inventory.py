@@ -251,3 +251,16 @@ JSON_RECORDS_SCAN_SQL = f"""SELECT dataset_id, seq, from_json(j->'days', '["VARC
   CASE json_type(j->'enabled') WHEN 'BOOLEAN' THEN (j->>'enabled')::BOOLEAN END AS enabled,
   j->>'localTimeZoneId' AS "localTimeZoneId", j->>'notifyOption' AS "notifyOption"
   FROM ({_q.usable('schedule_bodies', error_key_allowed=True)}) u"""
+
+FIRST_CHILD_PER_WORKSPACE_SQL = f"""WITH d AS (
+    SELECT workspace_id, arg_min(j, seq) AS j FROM ({_q.usable('dataset_pages', _q.latest('dataset_pages'), dedup=False, error_key_allowed=True)}) u
+    GROUP BY workspace_id),
+  r AS (
+    SELECT workspace_id, arg_min(j, seq) AS j FROM ({_q.usable('report_pages', _q.latest('report_pages'), dedup=False, error_key_allowed=True)}) u
+    GROUP BY workspace_id)
+  SELECT 'dataset' AS kind, workspace_id AS "parentWorkspaceId", it->>'id' AS id, it->>'name' AS name, it->>'webUrl' AS "webUrl",
+    it->>'createdDate' AS "createdDate", NULL::VARCHAR AS "datasetId", {_q.url_piece("it->>'webUrl'")} AS "workspaceId"
+  FROM (SELECT workspace_id, j->'value'->0 AS it FROM d) x WHERE it IS NOT NULL AND it->>'webUrl' IS NOT NULL
+  UNION ALL
+  SELECT 'report', workspace_id, it->>'id', it->>'name', it->>'webUrl', NULL, it->>'datasetId', {_q.url_piece("it->>'webUrl'")}
+  FROM (SELECT workspace_id, j->'value'->0 AS it FROM r) x WHERE it->>'reportType' = 'PowerBIReport'"""

@@ -460,3 +460,22 @@ REFRESH_RUN_STATUS_SQL = f"""WITH p AS (SELECT DISTINCT ON (seq) * FROM refresh_
         FROM i WHERE status IS NOT NULL GROUP BY ALL)
   SELECT c.dataset_id AS "datasetId", c.run_id AS "runId", polls, latest_status, latest_observed_at
   FROM c LEFT JOIN l USING (dataset_id, run_id)"""
+
+_TRIGGERS = """SELECT workspace_id, dataset_id, run_id,
+  arg_max(struct_pack(status_code := status_code, triggered_at := triggered_at, body := body), seq) AS x
+  FROM trigger_responses GROUP BY ALL"""
+
+_FIRST_TERMINAL = f"""SELECT dataset_id, run_id, it FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id, run_id ORDER BY observed_at, seq) AS rn FROM ({_POLLS}) p
+  WHERE run_id IS NOT NULL AND it->>'status' IN ('Completed', 'Failed')) x WHERE rn = 1"""
+
+_ATTEMPT_ERROR = """replace(CASE WHEN json_valid(c.it->'refreshAttempts'->0->>'serviceExceptionJson')
+  THEN json_extract_string(c.it->'refreshAttempts'->0->>'serviceExceptionJson', '$.errorDescription') END, '''', '')"""
+
+REFRESH_OUTCOME_SQL = f"""SELECT t.workspace_id AS "workspaceId", t.dataset_id AS "datasetId", t.run_id AS "runId",
+  CASE WHEN t.x.status_code = 202 THEN {_q.instant("c.it->>'startTime'")} ELSE t.x.triggered_at END AS start_time,
+  CASE WHEN t.x.status_code = 202 THEN {_q.instant("c.it->>'endTime'")} ELSE t.x.triggered_at END AS end_time,
+  CASE WHEN t.x.status_code = 202 THEN c.it->>'status' ELSE 'Failed' END AS status,
+  CASE WHEN t.x.status_code = 202 THEN (CASE WHEN c.it->>'status' = 'Completed' THEN '' WHEN c.it IS NOT NULL THEN {_ATTEMPT_ERROR} END)
+       ELSE (CASE WHEN json_valid(t.x.body) THEN json_extract_string(t.x.body, '$.error.message') END) END AS error
+  FROM ({_TRIGGERS}) t LEFT JOIN ({_FIRST_TERMINAL}) c ON c.dataset_id = t.dataset_id AND c.run_id = t.run_id"""

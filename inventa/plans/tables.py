@@ -20,7 +20,18 @@ from pyspark.sql import types as T
 from inventa import schemas
 from inventa.config import fresh_dir
 from inventa.operators.envelope import PARSED, classify
-from inventa.plans.inventory import dataset_items, dataset_list, datasets_to_list, report_list, reports_to_list, workspace_list
+from inventa.plans import sqltext as _q
+from inventa.plans.inventory import (
+    DATASET_LIST_SQL,
+    REPORT_LIST_SQL,
+    WORKSPACE_LIST_SQL,
+    dataset_items,
+    dataset_list,
+    datasets_to_list,
+    report_list,
+    reports_to_list,
+    workspace_list,
+)
 from inventa.sources.files import storage_inventory
 from inventa.sources.landed import latest_snapshots, read_table, resolve_snapshot, snapshot_literal
 
@@ -301,3 +312,26 @@ def workspace_links_job(spark: SparkSession, root: str, prefix: str = "https://a
 def dataset_history_merge_job(spark: SparkSession, root: str) -> DataFrame:
     db = create_database(spark)
     return dataset_history(spark, read_table(spark, root, "dataset_pages"), f"{db}.dataset_history")
+
+
+# Reference SQL (DuckDB).
+
+TABLE_OVERWRITE_SQL = DATASET_LIST_SQL
+COMPACT_WRITE_SQL = REPORT_LIST_SQL
+
+WORKSPACE_REPORTS_SQL = f"""SELECT * FROM ({REPORT_LIST_SQL}) r WHERE "workspaceId" = (
+  SELECT "workspaceId" FROM ({REPORT_LIST_SQL}) c WHERE "workspaceId" IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, "workspaceId" LIMIT 1)"""
+
+WORKSPACE_LINKS_SQL = f"""SELECT *, 'https://app.bi.example/groups/' AS "webUrl" FROM ({WORKSPACE_LIST_SQL}) w"""
+
+_ALL_DATASET_ITEMS = _q.items(
+    _q.usable("dataset_pages", dedup=False, error_key_allowed=True), "snapshot_at, workspace_id, seq", _q.DATASET_FIELDS
+)
+
+DATASET_HISTORY_MERGE_SQL = f"""SELECT id AS "datasetId",
+  arg_max_null(name, struct_pack(s := snapshot_at, q := seq, p := pos)) AS "datasetName",
+  arg_max_null(workspace_id, struct_pack(s := snapshot_at, q := seq, p := pos)) AS "listedWorkspaceId",
+  min(snapshot_at) AS first_seen, max(snapshot_at) AS last_seen,
+  max(snapshot_at) = (SELECT max(snapshot_at) FROM dataset_pages) AS is_current
+  FROM ({_ALL_DATASET_ITEMS}) i WHERE id IS NOT NULL GROUP BY id"""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from inventa import schemas
 from inventa.config import fresh_dir
 from inventa.functions.text import embedded_error_text
-from inventa.plans.refresh import completions, poll_first_items
+from inventa.plans.refresh import REFRESH_COMPLETION_SQL, completions, poll_first_items
 from inventa.streaming.sources import landed_stream, run_available
 
 LATENESS = "24 hours"
@@ -247,3 +247,24 @@ def refresh_failure_alerts_job(spark: SparkSession, root: str) -> DataFrame:
 def refresh_status_windows_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "refresh_status_windows")
     return run_status_windows(spark, root, out, f"{out}/checkpoint", file_glob="refresh_polls.parquet")
+
+
+# Reference SQL (DuckDB) for the final results of the streams over the whole table.
+
+REFRESH_STATUS_WINDOWS_SQL = """SELECT time_bucket(INTERVAL 1 HOUR, observed_at) AS window_start, window_start + INTERVAL 1 HOUR AS window_end,
+  status, count(*) AS polls, count(DISTINCT run_id) AS runs FROM (
+  SELECT observed_at, run_id, (body::JSON)->'value'->0->>'status' AS status
+  FROM (SELECT DISTINCT ON (seq) * FROM refresh_polls) p
+  WHERE status_code BETWEEN 200 AND 299 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)) x
+  WHERE status IS NOT NULL GROUP BY ALL"""
+
+REFRESH_FAILURE_ALERTS_SQL = f"""SELECT c."datasetId", c."runId", p.workspace_id AS "workspaceId", c."observedAt",
+  replace(CASE WHEN json_valid(e) THEN json_extract_string(e, '$.errorDescription') END, '''', '') AS "errorText"
+  FROM ({REFRESH_COMPLETION_SQL}) c
+  JOIN (SELECT DISTINCT ON (seq) *, json_extract_string(body, '$.value[0].refreshAttempts[0].serviceExceptionJson') AS e
+        FROM refresh_polls WHERE json_valid(body)) p
+    ON p.dataset_id = c."datasetId" AND p.run_id = c."runId" AND p.observed_at = c."observedAt"
+  WHERE c.status = 'Failed'
+  QUALIFY row_number() OVER (PARTITION BY c."datasetId", c."runId" ORDER BY p.seq) = 1"""
+
+

@@ -28,3 +28,8 @@ def roots():
     if os.path.isdir(f"{base}/odd"):
         out["odd"] = f"{base}/odd"
     return out
+
+
+@pytest.fixture(scope="session")
+def data_dir_all():
+    return data_dir()

@@ -2,10 +2,29 @@
 
 import pytest
 
-from inventa.plans import history, inventory, provisioning, quality, refresh
+from inventa.plans import analysis, history, inventory, provisioning, quality, refresh, tables
 from tests.oracle import assert_same
 
 CASES = {
+    "table_overwrite": (tables.table_overwrite_job, tables.TABLE_OVERWRITE_SQL),
+    "compact_write": (tables.compact_write_job, tables.COMPACT_WRITE_SQL),
+    "workspace_reports": (tables.workspace_reports_job, tables.WORKSPACE_REPORTS_SQL),
+    "workspace_links": (tables.workspace_links_job, tables.WORKSPACE_LINKS_SQL),
+    "dataset_history_merge": (tables.dataset_history_merge_job, tables.DATASET_HISTORY_MERGE_SQL),
+    "first_child_per_workspace": (inventory.first_child_per_workspace_job, inventory.FIRST_CHILD_PER_WORKSPACE_SQL),
+    "refresh_outcome": (refresh.refresh_outcome_job, refresh.REFRESH_OUTCOME_SQL),
+    "peak_refresh_concurrency": (history.peak_refresh_concurrency_job, history.PEAK_REFRESH_CONCURRENCY_SQL),
+    "workspace_asset_counts": (analysis.workspace_asset_counts_job, analysis.WORKSPACE_ASSET_COUNTS_SQL),
+    "orphan_reports": (analysis.orphan_reports_job, analysis.ORPHAN_REPORTS_SQL),
+    "unused_datasets": (analysis.unused_datasets_job, analysis.UNUSED_DATASETS_SQL),
+    "empty_workspaces": (analysis.empty_workspaces_job, analysis.EMPTY_WORKSPACES_SQL),
+    "duplicate_workspace_names": (analysis.duplicate_workspace_names_job, analysis.DUPLICATE_WORKSPACE_NAMES_SQL),
+    "cross_workspace_reports": (analysis.cross_workspace_reports_job, analysis.CROSS_WORKSPACE_REPORTS_SQL),
+    "dataset_url_mismatch": (analysis.dataset_url_mismatch_job, analysis.DATASET_URL_MISMATCH_SQL),
+    "report_lineage": (analysis.report_lineage_job, analysis.REPORT_LINEAGE_SQL),
+    "asset_catalog": (analysis.asset_catalog_job, analysis.ASSET_CATALOG_SQL),
+    "inventory_changes": (analysis.inventory_changes_job, analysis.INVENTORY_CHANGES_SQL),
+    "inventory_null_report": (analysis.inventory_null_report_job, analysis.INVENTORY_NULL_REPORT_SQL),
     "envelope_unnest": (inventory.envelope_unnest_job, inventory.ENVELOPE_UNNEST_SQL),
     "response_rejects": (inventory.response_rejects_job, inventory.RESPONSE_REJECTS_SQL),
     "json_records_scan": (inventory.json_records_scan_job, inventory.JSON_RECORDS_SCAN_SQL),

@@ -18,21 +18,8 @@ from inventa.streaming import ingest
 from inventa.streaming import refresh as stream_refresh
 from tests.oracle import assert_same
 
-WINDOWS_SQL = """SELECT time_bucket(INTERVAL 1 HOUR, observed_at) AS ws, ws + INTERVAL 1 HOUR, status, count(*),
-  count(DISTINCT run_id) FROM (
-  SELECT observed_at, run_id, (body::JSON)->'value'->0->>'status' AS status
-  FROM (SELECT DISTINCT ON (seq) * FROM refresh_polls) p
-  WHERE status_code BETWEEN 200 AND 299 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT') x
-  WHERE status IS NOT NULL GROUP BY ALL"""
-
-ALERTS_SQL = f"""SELECT c."datasetId", c."runId", p.workspace_id, c."observedAt",
-  replace(CASE WHEN json_valid(e) THEN json_extract_string(e, '$.errorDescription') END, '''', '') AS "errorText"
-  FROM ({refresh.REFRESH_COMPLETION_SQL}) c
-  JOIN (SELECT DISTINCT ON (seq) *, json_extract_string(body, '$.value[0].refreshAttempts[0].serviceExceptionJson') AS e
-        FROM refresh_polls WHERE json_valid(body)) p
-    ON p.dataset_id = c."datasetId" AND p.run_id = c."runId" AND p.observed_at = c."observedAt"
-  WHERE c.status = 'Failed'
-  QUALIFY row_number() OVER (PARTITION BY c."datasetId", c."runId" ORDER BY p.seq) = 1"""
+WINDOWS_SQL = stream_refresh.REFRESH_STATUS_WINDOWS_SQL
+ALERTS_SQL = stream_refresh.REFRESH_FAILURE_ALERTS_SQL
 
 
 def chunk(spark, root, table, folder, parts):
