@@ -259,11 +259,16 @@ def refresh_outcome(trigger_responses: DataFrame, completed: DataFrame) -> DataF
 
 
 def run_status(refresh_polls: DataFrame) -> DataFrame:
-    """Current status of every watched run, finished or not."""
+    """Current status of every watched run, finished or not.
+
+    Re-landed polls need no de-duplication here: ``polls`` counts distinct
+    ``seq`` and the latest status is a ``max``, which repeats cannot change.
+    So the raw poll bodies are never shuffled; only parsed, narrow rows are.
+    """
     polls = refresh_polls.where(F.col("run_id").isNotNull()).select(
         "workspace_id", "dataset_id", "run_id", "observed_at", "seq", "status_code", "body"
-    ).dropDuplicates(["seq"])
-    counts = polls.groupBy("dataset_id", "run_id").agg(F.count("*").alias("polls"))
+    )
+    counts = polls.groupBy("dataset_id", "run_id").agg(F.countDistinct("seq").alias("polls"))
     informative = poll_first_items(polls).where(F.col("item.status").isNotNull())
     latest = informative.groupBy("dataset_id", "run_id").agg(
         F.max(F.struct("observed_at", "seq", F.col("item.status").alias("status"))).alias("l")
@@ -277,51 +282,6 @@ def run_status(refresh_polls: DataFrame) -> DataFrame:
     )
 
 
-# Per-dataset fan-out and properties
-
-def dataset_fetch_requests(dataset_list: DataFrame) -> DataFrame:
-    """Two GET requests per distinct (workspaceId, datasetId): schedule and latest refresh.
-
-    Pairs with a NULL or empty id are left out, as their URL would not name a
-    resource.
-    """
-    pairs = (
-        dataset_list.select("workspaceId", "datasetId")
-        .where(
-            F.col("workspaceId").isNotNull() & (F.col("workspaceId") != "")
-            & F.col("datasetId").isNotNull() & (F.col("datasetId") != "")
-        )
-        .distinct()
-    )
-    kinds = F.explode(F.array(
-        F.struct(F.lit("schedule").alias("kind"), F.lit("/refreshSchedule").alias("suffix")),
-        F.struct(F.lit("latest_refresh").alias("kind"), F.lit("/refreshes?$top=1").alias("suffix")),
-    )).alias("k")
-    return pairs.select("workspaceId", "datasetId", kinds).select(
-        "workspaceId", "datasetId", F.col("k.kind").alias("kind"), F.lit("GET").alias("method"),
-        F.concat(endpoint_url("groups/{w}/datasets/{d}", w="workspaceId", d="datasetId"), F.col("k.suffix")).alias("url"),
-    )
-
-
-def dataset_refresh_properties(dataset_list: DataFrame, schedule_bodies: DataFrame, refresh_history: DataFrame) -> DataFrame:
-    """Every listed dataset with its refresh schedule and newest refresh.
-
-    All three inputs are keyed by dataset id, so the two left joins share one
-    partitioning of the keys.
-    """
-    datasets = (
-        dataset_list.where(F.col("datasetId").isNotNull())
-        .groupBy("datasetId")
-        .agg(F.max("workspaceId").alias("workspaceId"))
-    )
-    newest = latest_refresh(refresh_history).withColumnRenamed("dataset_id", "datasetId")
-    return (
-        datasets.join(refresh_schedule(schedule_bodies), "datasetId", "left")
-        .join(newest, "datasetId", "left")
-        .select("datasetId", "workspaceId", "days", "times", "startTime", "endTime", "refreshType", "status")
-    )
-
-
 # Entry points
 
 def dataset_fetch_requests_job(spark: SparkSession, root: str) -> DataFrame:

@@ -95,7 +95,7 @@ def scoring_rows(finished: DataFrame, props: DataFrame, at_column: str = "as_of"
         F.max(F.struct("t", "requestId", "failed")).alias("last"),
     )
     datasets = props.join(summary, "dataset_id", "full_outer")
-    as_of = F.max(F.col("last.t")).over(Window.partitionBy(F.lit(1)))
+    as_of = finished.select(F.max("t")).scalar()
     return datasets.select(
         "dataset_id", "workspaceId",
         F.coalesce("n", F.lit(0)).alias("finished_refreshes"),

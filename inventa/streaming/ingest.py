@@ -7,7 +7,8 @@ micro-batch exactly once, and its own checkpoint, so a restart neither loses
 nor repeats rows.  A response landed twice (same ``seq``) is dropped within
 the watermark on ``fetched_at``: copies share their ``fetched_at``, so a copy
 arriving after its original's state expired is behind the watermark and is
-dropped as late.
+dropped as late.  Bodies are parsed before that de-duplication, so its
+shuffle and state only hold narrow rows.
 """
 
 from __future__ import annotations
@@ -30,21 +31,29 @@ ITEM_SCHEMA = (
 REJECT_SCHEMA = "snapshot_at timestamp, workspace_id string, seq bigint, status_code int, reason string"
 
 
-def _once_per_seq(pages: DataFrame, lateness: str) -> DataFrame:
-    return pages.withWatermark("fetched_at", lateness).dropDuplicatesWithinWatermark(["seq"])
+def _classified(pages: DataFrame, lateness: str) -> DataFrame:
+    """Parsed and classified responses; bodies are dropped before any shuffle."""
+    watched = pages.withWatermark("fetched_at", lateness).select(*KEYS, "fetched_at", "status_code", "body")
+    return classify(watched, schemas.DATASET_ITEM)
 
 
 def item_stream(pages: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """One row per element of ``value`` of each usable response, with parent keys and position."""
-    c = classify(_once_per_seq(pages, lateness).select(*KEYS, "status_code", "body"), schemas.DATASET_ITEM)
-    usable = c.where(F.col("reason").isNull()).select(*KEYS, F.posexplode("_parsed.value").alias("pos", "item"))
+    """One row per element of ``value`` of each usable response, with parent keys and position.
+
+    A re-landed response is dropped within the watermark on its narrow parsed
+    form, so raw bodies are never shuffled.
+    """
+    c = _classified(pages, lateness).where(F.col("reason").isNull())
+    once = c.select(*KEYS, "fetched_at", F.col("_parsed.value").alias("value")).dropDuplicatesWithinWatermark(["seq"])
+    usable = once.select(*KEYS, F.posexplode("value").alias("pos", "item"))
     return usable.select(*KEYS, "pos", *[F.col(f"item.{f}").alias(f) for f in schemas.DATASET_ITEM.fieldNames()])
 
 
 def reject_stream(pages: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """One row per unusable response with its reason."""
-    c = classify(_once_per_seq(pages, lateness).select(*KEYS, "status_code", "body"), schemas.DATASET_ITEM)
-    return c.where(F.col("reason").isNotNull()).select(*KEYS, "status_code", "reason")
+    c = _classified(pages, lateness).where(F.col("reason").isNotNull())
+    once = c.select(*KEYS, "fetched_at", "status_code", "reason").dropDuplicatesWithinWatermark(["seq"])
+    return once.select(*KEYS, "status_code", "reason")
 
 
 def run_ingest(

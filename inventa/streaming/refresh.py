@@ -148,22 +148,23 @@ def run_completions(
 # Hourly status counts
 
 def informative_polls(polls: DataFrame) -> DataFrame:
-    """Polls with a 2xx answer whose first item has a status."""
+    """Polls with a 2xx answer whose first item has a status: seq, observed_at, run_id, status."""
     first = poll_first_items(polls)
     return first.where(F.col("item.status").isNotNull()).select(
-        "observed_at", "run_id", F.col("item.status").alias("status")
+        "seq", "observed_at", "run_id", F.col("item.status").alias("status")
     )
 
 
 def status_window_stream(polls: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Append-mode stream of hourly poll counts per status, each window emitted once final.
 
-    Copies of a poll (same ``seq``) are dropped within the watermark.  Distinct
-    runs are counted exactly with two chained aggregations: first per
-    (window, status, run), then per (window, status).
+    Copies of a poll (same ``seq``) are dropped within the watermark, after
+    parsing, so only narrow rows are shuffled.  Distinct runs are counted
+    exactly with two chained aggregations: first per (window, status, run),
+    then per (window, status).
     """
-    p = polls.withWatermark("observed_at", lateness).dropDuplicatesWithinWatermark(["seq"])
-    per_run = informative_polls(p).groupBy(F.window("observed_at", "1 hour").alias("w"), "status", "run_id").agg(
+    p = informative_polls(polls.withWatermark("observed_at", lateness)).dropDuplicatesWithinWatermark(["seq"])
+    per_run = p.groupBy(F.window("observed_at", "1 hour").alias("w"), "status", "run_id").agg(
         F.count("*").alias("n")
     )
     per_window = per_run.groupBy(F.window(F.window_time("w"), "1 hour").alias("w"), "status").agg(
@@ -177,8 +178,8 @@ def status_window_stream(polls: DataFrame, lateness: str = LATENESS) -> DataFram
 
 def status_windows(polls: DataFrame) -> DataFrame:
     """Batch form of :func:`status_window_stream`."""
-    p = polls.dropDuplicates(["seq"])
-    w = informative_polls(p).groupBy(F.window("observed_at", "1 hour").alias("w"), "status").agg(
+    p = informative_polls(polls).dropDuplicates(["seq"])
+    w = p.groupBy(F.window("observed_at", "1 hour").alias("w"), "status").agg(
         F.count("*").alias("polls"), F.countDistinct("run_id").alias("runs")
     )
     return w.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "status", "polls", "runs")
