@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inventa import schemas
-from inventa.functions.responses import parse_body, status_ok
 from inventa.functions.text import embedded_error_text, endpoint_url, join_array, parse_instant
-from inventa.operators.envelope import envelope_unnest, usable_payloads
+from inventa.operators.envelope import envelope_unnest, parse_once, usable_payloads
 from inventa.plans import sqltext as _q
 from inventa.plans.inventory import dataset_items, workspace_items
 from inventa.sources.landed import read_table
@@ -227,18 +226,21 @@ def refresh_outcome(trigger_responses: DataFrame, completed: DataFrame) -> DataF
     trig = trigger_responses.select(
         "workspace_id", "dataset_id", "run_id", "triggered_at", "seq", "status_code", "body"
     )
-    one = trig.groupBy("workspace_id", "dataset_id", "run_id").agg(
-        F.max(F.struct("seq", "status_code", "triggered_at", "body")).alias("t")
+    parsed = parse_once(trig, _ERROR_BODY, name="_p")
+    err_msg = F.when(F.col("_p._corrupt_record").isNull(), F.col("_p.error.message"))
+    narrow = parsed.select(
+        "workspace_id", "dataset_id", "run_id", "seq", "status_code", "triggered_at", err_msg.alias("trigger_error")
+    )
+    one = narrow.groupBy("workspace_id", "dataset_id", "run_id").agg(
+        F.max(F.struct("seq", "status_code", "triggered_at", "trigger_error")).alias("t")
     )
-    parsed = parse_body(F.col("t.body"), _ERROR_BODY)
-    err_msg = F.when(parsed["_corrupt_record"].isNull(), parsed["error"]["message"])
     trig_rows = one.select(
         F.col("workspace_id").alias("workspaceId"),
         F.col("dataset_id").alias("datasetId"),
         F.col("run_id").alias("runId"),
         (F.col("t.status_code") == 202).alias("accepted"),
         F.col("t.triggered_at").alias("triggered_at"),
-        err_msg.alias("trigger_error"),
+        F.col("t.trigger_error").alias("trigger_error"),
     )
     comp = completed.select(
         "datasetId", "runId",

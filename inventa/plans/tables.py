@@ -125,7 +125,7 @@ def inventory_snapshot(
     report_pages: DataFrame,
     database: str,
     snapshot=None,
-    files: int = 1,
+    files: int | None = None,
 ) -> DataFrame:
     """Build and overwrite the three inventory tables of one snapshot.
 
@@ -133,8 +133,11 @@ def inventory_snapshot(
     their parent keys and seq.  When there is any, none of the three tables is
     touched.  Otherwise each list is written to a new folder and only then
     are the three tables pointed at their new folders, so a failed write never
-    leaves a half-replaced inventory.  Each body is parsed once.  Returns one
-    summary row per list.
+    leaves a half-replaced inventory.  Each body is parsed once.  Each table
+    gets at most ``files`` data files; without a bound, Spark's adaptive
+    rebalancing cuts the list into files of the advisory partition size, so
+    no single task writes a whole large list.  Returns one summary row per
+    list.
     """
     micros = resolve_snapshot(workspace_pages, snapshot)
     at = snapshot_literal(micros)
@@ -163,7 +166,8 @@ def inventory_snapshot(
             staged = {}
             for name, lst in lists.items():
                 path = fresh_dir(spark, name)
-                lst.repartition(files).write.parquet(path)
+                sized = lst.repartition(files) if files else lst.hint("rebalance")
+                sized.write.parquet(path)
                 staged[name] = path
                 row_counts[name] = spark.read.parquet(path).count()
             for name, path in staged.items():

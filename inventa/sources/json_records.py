@@ -15,17 +15,19 @@ def json_records_scan(responses: DataFrame, schema: T.StructType, keys=("seq",),
 
     Columns: ``keys`` then the fields of ``schema``; absent keys and JSON null
     give NULL, and keys not in the schema are ignored.  With ``dedup`` a body
-    landed twice under one ``seq`` counts once.
+    landed twice under one ``seq`` counts once; repeats are dropped after
+    parsing, so only the narrow records are shuffled.
     """
     src = responses.select(*keys, "status_code", "body")
-    if dedup and "seq" in keys:
-        src = src.dropDuplicates(["seq"])
     parsed = parse_once(src.where(status_ok()), schema, name="_p")
     as_array = F.from_json(F.col("body"), T.ArrayType(schema))
     starts_array = F.ltrim(F.col("body")).startswith("[")
     obj = F.struct(*[F.col(f"_p.{f}").alias(f) for f in schema.fieldNames()])
     records = F.when(is_json_object("_p", "body"), F.array(obj)).when(starts_array, as_array)
-    rows = parsed.select(*keys, F.explode(records).alias("r"))
+    narrow = parsed.select(*keys, records.alias("_records"))
+    if dedup and "seq" in keys:
+        narrow = narrow.dropDuplicates(["seq"])
+    rows = narrow.select(*keys, F.explode("_records").alias("r"))
     return rows.where(F.col("r").isNotNull()).select(*keys, *[F.col(f"r.{f}").alias(f) for f in schema.fieldNames()])
 
 
