@@ -15,7 +15,7 @@ from inventa.functions.text import endpoint_url
 from inventa.operators.envelope import envelope_unnest, parse_once, usable_payloads
 from inventa.operators.relational import text_key
 from inventa.plans import sqltext as _q
-from inventa.sources.landed import read_table
+from inventa.sources.landed import at_snapshot, read_table
 
 
 def workspace_create_requests(creations: DataFrame) -> DataFrame:
@@ -130,6 +130,41 @@ def principal_summary(access: DataFrame) -> DataFrame:
 
 # Entry points
 
+def capacity_workspace_counts(workspace_pages: DataFrame, capacity_pages: DataFrame, snapshot=None) -> DataFrame:
+    """Per capacity, how many workspaces of a snapshot run on it.
+
+    A workspace's capacity is the ``capacityId`` of its last listing by
+    (seq, position); capacity ids are compared case-insensitively.  Every
+    listed capacity gets a row (``workspaces`` 0 when none runs on it), with
+    the name, sku and state of its last listing; capacity ids that workspaces
+    name but no capacity list holds get a row with ``listed`` false, so
+    assignments to unknown capacities stand out.
+    """
+    pages = at_snapshot(workspace_pages.select("snapshot_at", "seq", "status_code", "body"), snapshot)
+    items = envelope_unnest(pages, schemas.WORKSPACE_CAPACITY_ITEM, ("seq",), dedup=False).where(F.col("id").isNotNull())
+    last = items.groupBy("id").agg(F.max(F.struct("seq", "pos", "capacityId")).alias("l"))
+    on = last.where(F.col("l.capacityId").isNotNull()).groupBy(F.upper("l.capacityId").alias("key")).agg(
+        F.count("*").alias("workspaces")
+    )
+    caps = capacity_list(capacity_pages).where(F.col("capacityId").isNotNull())
+    listed = caps.groupBy(F.upper("capacityId").alias("key")).agg(
+        F.max(F.struct("seq", "pos", "capacityId", "displayName", "sku", "state")).alias("c")
+    )
+    j = listed.join(on, "key", "full_outer")
+    return j.select(
+        F.coalesce(F.col("c.capacityId"), F.col("key")).alias("capacityId"),
+        F.col("c.displayName").alias("displayName"),
+        F.col("c.sku").alias("sku"),
+        F.col("c.state").alias("state"),
+        F.coalesce("workspaces", F.lit(0)).alias("workspaces"),
+        F.col("c").isNotNull().alias("listed"),
+    )
+
+
+def capacity_workspace_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return capacity_workspace_counts(read_table(spark, root, "workspace_pages"), read_table(spark, root, "capacity_pages"))
+
+
 def workspace_create_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return workspace_create_requests(read_table(spark, root, "workspace_creations"))
 
@@ -209,3 +244,16 @@ MISSING_GRANTS_SQL = f"""SELECT "workspaceId", "principalType", principal, "acce
 PRINCIPAL_ACCESS_SUMMARY_SQL = f"""SELECT {_KEY.format('identifier')} AS principal, count(DISTINCT "workspaceId") AS workspaces,
   count(DISTINCT "workspaceId") FILTER (WHERE "groupUserAccessRight" = 'Admin') AS admin_workspaces
   FROM ({WORKSPACE_ACCESS_LIST_SQL}) a WHERE identifier IS NOT NULL GROUP BY 1"""
+
+_WS_CAP = _q.snapshot_items("workspace_pages", {"id": "text", "capacityId": "text"}, "seq", dedup=False)
+_CAPS = _q.items(_q.usable("capacity_pages", dedup=False), "seq", {"id": "text", "displayName": "text", "sku": "text", "state": "text"})
+
+CAPACITY_WORKSPACE_COUNTS_SQL = f"""WITH ws AS (SELECT id, arg_max_null("capacityId", seq * 1000000 + pos) AS cap FROM ({_WS_CAP}) w
+      WHERE id IS NOT NULL GROUP BY id),
+  used AS (SELECT upper(cap) AS key, count(*) AS n FROM ws WHERE cap IS NOT NULL GROUP BY 1),
+  caps AS (SELECT upper(id) AS key,
+      arg_max_null(struct_pack(id := id, d := "displayName", s := sku, st := state), seq * 1000000 + pos) AS c
+      FROM ({_CAPS}) c WHERE id IS NOT NULL GROUP BY 1)
+  SELECT coalesce(caps.c.id, used.key) AS "capacityId", caps.c.d AS "displayName", caps.c.s AS sku, caps.c.st AS state,
+    coalesce(used.n, 0) AS workspaces, caps.key IS NOT NULL AS listed
+  FROM caps FULL OUTER JOIN used ON caps.key = used.key"""

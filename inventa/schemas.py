@@ -27,6 +27,7 @@ REFRESH_ITEM = _struct(
 )
 ACCESS_ITEM = _struct("identifier", "emailAddress", "displayName", "principalType", "groupUserAccessRight")
 CAPACITY_ITEM = _struct("id", "displayName", "sku", "state")
+WORKSPACE_CAPACITY_ITEM = _struct("id", "capacityId", isOnDedicatedCapacity=T.BooleanType())
 APP_ITEM = _struct("id", "name", "description", "publishedBy", "lastUpdate")
 SCHEDULE_BODY = _struct(
     "localTimeZoneId",

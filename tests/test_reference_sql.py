@@ -6,6 +6,7 @@ from inventa.plans import analysis, history, inventory, provisioning, quality, r
 from tests.oracle import assert_same
 
 CASES = {
+    "capacity_workspace_counts": (provisioning.capacity_workspace_counts_job, provisioning.CAPACITY_WORKSPACE_COUNTS_SQL),
     "table_overwrite": (tables.table_overwrite_job, tables.TABLE_OVERWRITE_SQL),
     "compact_write": (tables.compact_write_job, tables.COMPACT_WRITE_SQL),
     "workspace_reports": (tables.workspace_reports_job, tables.WORKSPACE_REPORTS_SQL),
