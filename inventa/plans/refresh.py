@@ -91,6 +91,36 @@ def _targets(refresh_targets: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def resolve_workspaces(targets: DataFrame, workspace_ids: DataFrame) -> DataFrame:
+    """Adds ``resolvedWorkspaceId``: the target's ``workspaceId`` when it is a listed id, else NULL.
+
+    ``workspace_ids`` has a ``workspaceId`` column (repeats allowed).  Every
+    target row is kept; the ids are de-duplicated before the join, so a
+    repeated listing never multiplies targets.
+    """
+    ids = workspace_ids.select(F.col("workspaceId").alias("resolvedWorkspaceId")).where(
+        F.col("resolvedWorkspaceId").isNotNull()
+    ).distinct()
+    return targets.join(ids, targets["workspaceId"] == ids["resolvedWorkspaceId"], "left")
+
+
+def resolve_refreshable(targets: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Adds ``resolvedDatasetId``: the target's ``datasetId`` when a dataset item with that id and
+    ``isRefreshable`` true is listed under the target's workspace, else NULL.
+
+    ``datasets`` has ``workspace_id`` (the workspace asked for), ``id`` and
+    ``isRefreshable``, as unnested from dataset responses.  All datasets of
+    the workspace are searched, not only the first.
+    """
+    ok = (
+        datasets.where(F.col("isRefreshable") == F.lit(True))
+        .select(F.col("workspace_id").alias("_w"), F.col("id").alias("resolvedDatasetId"))
+        .distinct()
+    )
+    cond = (targets["workspaceId"] == ok["_w"]) & (targets["datasetId"] == ok["resolvedDatasetId"])
+    return targets.join(ok, cond, "left").drop("_w")
+
+
 def resolve_targets(refresh_targets: DataFrame, workspace_pages: DataFrame, dataset_pages: DataFrame) -> DataFrame:
     """Distinct targets with ``workspace_known`` and ``refreshable`` flags.
 
@@ -99,31 +129,12 @@ def resolve_targets(refresh_targets: DataFrame, workspace_pages: DataFrame, data
     ``isRefreshable`` true sits in a usable response asked for that workspace.
     Matching is exact text.
     """
-    ws = (
-        workspace_items(workspace_pages, dedup=False)
-        .where(F.col("id").isNotNull())
-        .select(F.col("id").alias("workspaceId"), F.lit(True).alias("workspace_known"))
-        .distinct()
-    )
-    pairs = (
-        dataset_items(dataset_pages, dedup=False)
-        .where(F.col("isRefreshable") == F.lit(True))
-        .select(
-            F.col("workspace_id").alias("workspaceId"),
-            F.col("id").alias("datasetId"),
-            F.lit(True).alias("refreshable"),
-        )
-        .distinct()
-    )
-    return (
-        _targets(refresh_targets)
-        .join(ws, "workspaceId", "left")
-        .join(pairs, ["workspaceId", "datasetId"], "left")
-        .select(
-            "workspaceId", "datasetId", "tableName",
-            F.coalesce("workspace_known", F.lit(False)).alias("workspace_known"),
-            F.coalesce("refreshable", F.lit(False)).alias("refreshable"),
-        )
+    ws = workspace_items(workspace_pages, dedup=False).select(F.col("id").alias("workspaceId"))
+    resolved = resolve_refreshable(resolve_workspaces(_targets(refresh_targets), ws), dataset_items(dataset_pages, dedup=False))
+    return resolved.select(
+        "workspaceId", "datasetId", "tableName",
+        F.col("resolvedWorkspaceId").isNotNull().alias("workspace_known"),
+        F.col("resolvedDatasetId").isNotNull().alias("refreshable"),
     )
 
 

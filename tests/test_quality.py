@@ -37,3 +37,13 @@ def test_duplicate_names_are_rejected(spark):
     df = spark.createDataFrame([(1, 2)], "x int, y int").toDF("x", "x")
     with pytest.raises(ValueError, match="duplicate"):
         check_columns(df)
+
+
+def test_inline_table_widens_mixed_columns(spark):
+    from inventa.sources.inline import inline_table
+
+    df = inline_table(spark, [("a", 1, None, 1), ("b", 2, 1.5, "x"), ("c", None, 2, None)], ["k", "n", "f", "mixed"])
+    assert df.dtypes == [("k", "string"), ("n", "bigint"), ("f", "double"), ("mixed", "string")]
+    assert [r["mixed"] for r in df.collect()] == ["1", "x", None]
+    with pytest.raises(ValueError, match="duplicate"):
+        inline_table(spark, [(1, 2)], ["x", "x"])
