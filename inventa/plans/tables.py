@@ -176,7 +176,8 @@ def inventory_snapshot(
                     spark.sql(f"ALTER TABLE {quoted(full)} SET LOCATION '{path}'")
                     spark.catalog.refreshTable(full)
                 else:
-                    spark.sql(f"CREATE TABLE {quoted(full)} USING parquet LOCATION '{path}'")
+                    cols = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in lists[name].schema.fields)
+                    spark.sql(f"CREATE TABLE {quoted(full)} ({cols}) USING parquet LOCATION '{path}'")
         else:
             for name, lst in lists.items():
                 row_counts[name] = lst.count()

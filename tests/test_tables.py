@@ -112,3 +112,26 @@ def test_workspace_reports_filter_reaches_the_scan(spark, roots):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(workspaceId), EqualTo(workspaceId," in plan
     assert out.where(F.col("workspaceId").isNull()).count() == 0
+
+
+def test_snapshot_of_empty_lists_gives_typed_empty_tables(spark):
+    import datetime as dt
+
+    at = dt.datetime(2026, 6, 1, 2, 0)
+    # made-up landed answers: every list is empty, one answer is the bare object {}
+    ws = spark.createDataFrame(
+        [(at, 1, at, 200, '{"value":[]}')],
+        "snapshot_at timestamp, seq bigint, fetched_at timestamp, status_code int, body string",
+    )
+    pages = spark.createDataFrame(
+        [(at, "w1", 2, at, 200, "{}"), (at, "w1", 3, at, 200, '{"value":[]}')],
+        "snapshot_at timestamp, workspace_id string, seq bigint, fetched_at timestamp, status_code int, body string",
+    )
+    db = tables.create_database(spark)
+    summary = {r["table_name"]: r for r in tables.inventory_snapshot(spark, ws, pages, pages, db).collect()}
+    assert all(r["written"] and r["row_count"] == 0 and r["rejected"] == 0 for r in summary.values())
+    for name, cols in (("workspace_list", schemas.WORKSPACE_LIST_COLUMNS), ("dataset_list", schemas.DATASET_LIST_COLUMNS),
+                       ("report_list", schemas.REPORT_LIST_COLUMNS)):
+        stored = spark.table(f"{db}.{name}")
+        assert stored.columns == cols and stored.count() == 0
+        assert all(t == "string" for _, t in stored.dtypes)
