@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,25 @@ def text_key(c: str | Column) -> Column:
     """Trimmed, Unicode lower-cased text used to compare names and principals."""
     col = F.col(c) if isinstance(c, str) else c
     return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+
+
+def running_total(df: DataFrame, order: Sequence[str], value: str, partitions: int, name: str = "running") -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over all rows up to this one in ``order`` (ties by an id).
+
+    A distributed prefix sum that no hot key can pile into one task: rows are
+    range-partitioned by ``order`` plus a unique id (so even one instant
+    holding a third of all rows is split), summed within each partition, and
+    shifted by the totals of the partitions before it.  The offsets table has
+    one row per partition, so broadcasting it is bounded by ``partitions``.
+    The range-partitioned rows are checkpointed, so both passes read the same
+    rows in the same partitions.
+    """
+    keyed = df.withColumn("_uid", F.monotonically_increasing_id())
+    ranged = keyed.repartitionByRange(int(partitions), *order, "_uid").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_pid").orderBy(*order, "_uid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum(value).over(within))
+    totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_total"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    out = local.join(F.broadcast(offsets), "_pid", "left")
+    return out.withColumn(name, F.col("_local") + F.coalesce("_offset", F.lit(0))).drop("_uid", "_pid", "_local", "_offset")

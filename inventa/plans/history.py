@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inventa.config import shared_dir
 from inventa.functions.text import embedded_error_text, parse_instant
+from inventa.operators.relational import running_total
 from inventa.plans import sqltext as _q
 from inventa.plans.inventory import dataset_items
 from inventa.plans.refresh import distinct_refreshes, history_items, latest_schedules, refresh_schedule
@@ -142,31 +144,36 @@ def slot_load(schedule_bodies: DataFrame) -> DataFrame:
     return schedule_slots(schedule_bodies).groupBy("slot_day", "slot_time").agg(F.count("*").alias("datasets"))
 
 
-def peak_concurrency(refreshes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def peak_concurrency(refreshes: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per UTC day, the most refreshes running at one instant.
 
-    Each interval ``[start, end)`` is cut at bucket boundaries (buckets divide a
-    day).  Concurrency inside a bucket only depends on that bucket's pieces, so
-    a running sum over each bucket (sorted by time, ends before starts) gives
-    its peak; a day's peak is the largest of its buckets.
+    Each interval ``[start, end)`` is cut at midnights, so every day it
+    overlaps has events of its own.  Starts count +1 and ends -1; ordered by
+    time with ends first at equal times, the running total after each event
+    is the number of intervals running there, and a day's peak is the largest
+    running total among its events.  The running total is a distributed
+    prefix sum (:func:`running_total`), so a busy hour or instant is spread
+    over many tasks instead of being sorted in one.
     """
-    b = int(bucket_seconds) * 1_000_000
+    spark = refreshes.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    day = 86_400_000_000
     t0, t1 = parse_instant("startTime"), parse_instant("endTime")
     iv = refreshes.select(_micros(t0).alias("s"), _micros(t1).alias("e")).where(
         F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("e") > F.col("s"))
     )
-    first, last = F.floor(F.col("s") / b), F.floor((F.col("e") - 1) / b)
-    pieces = iv.select("s", "e", F.explode(F.sequence(first, last)).alias("bucket"))
-    lo = F.greatest(F.col("s"), F.col("bucket") * b)
-    hi = F.least(F.col("e"), (F.col("bucket") + 1) * b)
+    first, last = F.floor(F.col("s") / day), F.floor((F.col("e") - 1) / day)
+    pieces = iv.select("s", "e", F.explode(F.sequence(first, last)).alias("d"))
+    lo = F.greatest(F.col("s"), F.col("d") * day)
+    hi = F.least(F.col("e"), (F.col("d") + 1) * day)
     events = pieces.select(
-        "bucket", F.explode(F.array(F.struct(lo.alias("t"), F.lit(1).alias("d")), F.struct(hi.alias("t"), F.lit(-1).alias("d")))).alias("ev")
-    ).select("bucket", "ev.t", "ev.d")
-    w = Window.partitionBy("bucket").orderBy("t", "d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = events.withColumn("n", F.sum("d").over(w))
-    per_bucket = running.groupBy("bucket").agg(F.max("n").alias("peak"))
-    day = F.to_date(F.timestamp_micros(F.col("bucket") * b))
-    return per_bucket.groupBy(day.alias("refresh_day")).agg(F.max("peak").cast("long").alias("peak"))
+        F.explode(F.array(F.struct(lo.alias("t"), F.lit(1).alias("delta")), F.struct(hi.alias("t"), F.lit(-1).alias("delta"))))
+        .alias("ev")
+    ).select("ev.t", "ev.delta")
+    running = running_total(events, ["t", "delta"], "delta", parts, "n")
+    refresh_day = F.to_date(F.timestamp_micros("t"))
+    return running.groupBy(refresh_day.alias("refresh_day")).agg(F.max("n").cast("long").alias("peak"))
 
 
 def refresh_gaps(refreshes: DataFrame) -> DataFrame:
