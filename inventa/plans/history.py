@@ -2,9 +2,11 @@
 
 Refreshes are de-duplicated by (dataset_id, requestId) with an aggregation,
 times are read with ``try_cast`` and every per-dataset measure is an
-aggregation with map-side combine.  The two order-dependent measures (gaps and
-concurrency) split work into time buckets so no single dataset or day has to
-be sorted in one task.
+aggregation with map-side combine.  The two order-dependent measures avoid
+sorting a whole dataset in one task: gaps sort one dataset's day at a time
+(the service caps how often a dataset can refresh in a day) and stitch days
+together, and peak concurrency runs a distributed prefix sum that splits
+even a single busy instant across tasks.
 """
 
 from __future__ import annotations
