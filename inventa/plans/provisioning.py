@@ -118,6 +118,31 @@ def missing_grants(requests: DataFrame, access_pages: DataFrame) -> DataFrame:
     )
 
 
+def grant_right_changes(requests: DataFrame, access_pages: DataFrame) -> DataFrame:
+    """Requested grants whose principal already holds another right on the workspace.
+
+    Principals match as in :func:`missing_grants` (identifier or e-mail,
+    trimmed and case-insensitive).  A request whose right is already held is
+    not a change and gives no row.  ``currentRights`` lists the rights the
+    principal holds there now, sorted; it has at most one entry per right.
+    """
+    latest = latest_access_payloads(access_pages)
+    held = latest.select("workspaceId", F.explode("value").alias("it")).select(
+        "workspaceId",
+        F.explode(F.array(text_key("it.identifier"), text_key("it.emailAddress"))).alias("key"),
+        F.col("it.groupUserAccessRight").alias("right"),
+    ).where(F.col("key").isNotNull() & F.col("right").isNotNull()).distinct()
+    req = requests.select("workspaceId", "principalType", "principal", "accessRight").withColumn("key", text_key("principal"))
+    matched = req.join(held, ["workspaceId", "key"])
+    per = matched.groupBy("workspaceId", "principalType", "principal", "accessRight").agg(
+        F.array_sort(F.collect_set("right")).alias("currentRights"),
+        F.max((F.col("right") == F.col("accessRight")).cast("int")).alias("_held"),
+    )
+    return per.where(F.col("_held") == 0).select(
+        "workspaceId", "principalType", "principal", F.col("accessRight").alias("requestedRight"), "currentRights"
+    )
+
+
 def principal_summary(access: DataFrame) -> DataFrame:
     a = access.where(F.col("identifier").isNotNull()).select(
         text_key("identifier").alias("principal"), "workspaceId", "groupUserAccessRight"
@@ -161,6 +186,11 @@ def capacity_workspace_counts(workspace_pages: DataFrame, capacity_pages: DataFr
     )
 
 
+def grant_right_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    requests = access_grant_requests(read_table(spark, root, "grant_requests"))
+    return grant_right_changes(requests, read_table(spark, root, "access_pages"))
+
+
 def capacity_workspace_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return capacity_workspace_counts(read_table(spark, root, "workspace_pages"), read_table(spark, root, "capacity_pages"))
 
@@ -257,3 +287,11 @@ CAPACITY_WORKSPACE_COUNTS_SQL = f"""WITH ws AS (SELECT id, arg_max_null("capacit
   SELECT coalesce(caps.c.id, used.key) AS "capacityId", caps.c.d AS "displayName", caps.c.s AS sku, caps.c.st AS state,
     coalesce(used.n, 0) AS workspaces, caps.key IS NOT NULL AS listed
   FROM caps FULL OUTER JOIN used ON caps.key = used.key"""
+
+GRANT_RIGHT_CHANGES_SQL = f"""WITH held AS (SELECT DISTINCT "workspaceId", k, r FROM (
+    SELECT "workspaceId", unnest([{_KEY.format('identifier')}, {_KEY.format('"emailAddress"')}]) AS k, "groupUserAccessRight" AS r
+    FROM ({WORKSPACE_ACCESS_LIST_SQL}) a) x WHERE k IS NOT NULL AND r IS NOT NULL)
+  SELECT q."workspaceId", q."principalType", q.principal, q."accessRight" AS "requestedRight", list_sort(list(DISTINCT h.r)) AS "currentRights"
+  FROM ({ACCESS_GRANT_REQUESTS_SQL}) q JOIN held h ON h."workspaceId" = q."workspaceId" AND h.k = {_KEY.format('q.principal')}
+  GROUP BY q."workspaceId", q."principalType", q.principal, q."accessRight"
+  HAVING NOT bool_or(h.r = q."accessRight")"""

@@ -181,6 +181,21 @@ def trigger_status(trigger_responses: DataFrame) -> DataFrame:
     )
 
 
+def trigger_failures(trigger_responses: DataFrame) -> DataFrame:
+    """Refresh triggers that were not accepted, counted by HTTP status and error code.
+
+    Each landed answer counts once (by ``seq``).  ``errorCode`` is the body's
+    ``error.code``, NULL when the body has none or cannot be read (a 200
+    answer, which carries the new refresh's id, is not an acceptance either).
+    """
+    rows = trigger_responses.where(F.col("status_code") != 202).select("seq", "dataset_id", "status_code", "body")
+    parsed = parse_once(rows, _ERROR_CODE, name="_p")
+    code = F.when(F.col("_p._corrupt_record").isNull(), F.col("_p.error.code"))
+    return parsed.select("seq", "dataset_id", "status_code", code.alias("errorCode")).groupBy("status_code", "errorCode").agg(
+        F.countDistinct("seq").alias("answers"), F.countDistinct("dataset_id").alias("datasets")
+    )
+
+
 # Polls and outcomes
 
 POLL_ITEM = schemas.REFRESH_ITEM
@@ -230,6 +245,7 @@ def completions(refresh_polls: DataFrame) -> DataFrame:
 COMPLETION_COLUMNS = ["datasetId", "runId", "observedAt", "status", "startTime", "endTime"]
 
 _ERROR_BODY = T.StructType([T.StructField("error", T.StructType([T.StructField("message", T.StringType())]))])
+_ERROR_CODE = T.StructType([T.StructField("error", T.StructType([T.StructField("code", T.StringType())]))])
 
 
 def refresh_outcome(trigger_responses: DataFrame, completed: DataFrame) -> DataFrame:
@@ -395,6 +411,10 @@ def refresh_outcome_job(spark: SparkSession, root: str) -> DataFrame:
     return refresh_outcome(read_table(spark, root, "trigger_responses"), done)
 
 
+def refresh_trigger_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    return trigger_failures(read_table(spark, root, "trigger_responses"))
+
+
 def refresh_run_status_job(spark: SparkSession, root: str) -> DataFrame:
     return run_status(read_table(spark, root, "refresh_polls"))
 
@@ -497,3 +517,7 @@ REFRESH_OUTCOME_SQL = f"""SELECT t.workspace_id AS "workspaceId", t.dataset_id A
   CASE WHEN t.x.status_code = 202 THEN (CASE WHEN c.it->>'status' = 'Completed' THEN '' WHEN c.it IS NOT NULL THEN {_ATTEMPT_ERROR} END)
        ELSE (CASE WHEN json_valid(t.x.body) THEN json_extract_string(t.x.body, '$.error.message') END) END AS error
   FROM ({_TRIGGERS}) t LEFT JOIN ({_FIRST_TERMINAL}) c ON c.dataset_id = t.dataset_id AND c.run_id = t.run_id"""
+
+REFRESH_TRIGGER_FAILURES_SQL = """SELECT status_code, CASE WHEN json_valid(body) THEN json_extract_string(body, '$.error.code') END AS "errorCode",
+  count(DISTINCT seq) AS answers, count(DISTINCT dataset_id) AS datasets
+  FROM trigger_responses WHERE status_code <> 202 GROUP BY ALL"""

@@ -6,6 +6,8 @@ from inventa.plans import analysis, history, inventory, provisioning, quality, r
 from tests.oracle import assert_same
 
 CASES = {
+    "grant_right_changes": (provisioning.grant_right_changes_job, provisioning.GRANT_RIGHT_CHANGES_SQL),
+    "refresh_trigger_failures": (refresh.refresh_trigger_failures_job, refresh.REFRESH_TRIGGER_FAILURES_SQL),
     "capacity_workspace_counts": (provisioning.capacity_workspace_counts_job, provisioning.CAPACITY_WORKSPACE_COUNTS_SQL),
     "table_overwrite": (tables.table_overwrite_job, tables.TABLE_OVERWRITE_SQL),
     "compact_write": (tables.compact_write_job, tables.COMPACT_WRITE_SQL),
