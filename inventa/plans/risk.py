@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inventa.config import shared_dir
 from inventa.functions.text import parse_instant
 from inventa.plans.history import schedule_slots
 from inventa.plans.inventory import dataset_items
@@ -124,8 +125,11 @@ def failure_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def refresh_failure_risk(refresh_history: DataFrame, dataset_pages: DataFrame, schedule_bodies: DataFrame) -> DataFrame:
     """Per dataset of the latest inventory (and any with history), the probability its next refresh fails."""
-    finished = finished_refreshes(refresh_history)
-    props = dataset_properties(dataset_pages, schedule_bodies)
+    shared_dir(refresh_history.sparkSession)
+    # Training and scoring both read these narrow tables; checkpointing them
+    # parses the landed bodies once and cuts the lineage before the fit.
+    finished = finished_refreshes(refresh_history).checkpoint()
+    props = dataset_properties(dataset_pages, schedule_bodies).checkpoint()
     model = fit_risk_model(training_examples(finished, props))
     scored = failure_probability(model, scoring_rows(finished, props))
     return scored.select(
