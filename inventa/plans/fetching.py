@@ -44,3 +44,48 @@ def usage_requests(subscriptions: DataFrame, api_version: str, column: str = "su
 def usage_details_scan(subscriptions: DataFrame, transport: Transport, api_version: str, concurrency: int = 8) -> DataFrame:
     """Raw usage answers, one row per subscription (no cost figure is computed)."""
     return fanout_fetch(usage_requests(subscriptions, api_version), transport, concurrency, keys=["subscriptionId"])
+
+
+def fetch_inventory(
+    spark,
+    transport: Transport,
+    landing: str,
+    database: str | None = None,
+    snapshot_at=None,
+    concurrency: int = 8,
+):
+    """Fetch one inventory snapshot and build the three lists from it.
+
+    Lists the workspaces (GET ``groups``), fans out to each distinct
+    workspace's datasets and reports, and lands both answer tables below
+    ``landing`` before anything reads them, so no request is sent twice.
+    With a ``database`` the three inventory tables are overwritten together
+    (or left untouched when any answer is bad) and the summary is returned;
+    without one nothing is written to the catalog and the three lists are
+    returned as ``(workspaces, datasets, reports)``.
+    """
+    import datetime as dt
+
+    from inventa.plans.inventory import child_fetch_requests, dataset_list, report_list, workspace_list
+    from inventa.plans.tables import inventory_snapshot
+    from inventa.sources.fetch import land_responses
+
+    at = snapshot_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = F.lit(at).cast("timestamp").alias("snapshot_at")
+    listing = spark.createDataFrame([("GET", "groups", None)], "method string, url string, body string").select(stamp, "*")
+    ws = land_responses(fanout_fetch(listing, transport, 1, keys=["snapshot_at"]), f"{landing}/workspace_pages")
+    ws_pages = ws.select("snapshot_at", "seq", "fetched_at", "status_code", "body")
+    requests = child_fetch_requests(ws_pages).select(stamp, "*")
+    children = land_responses(
+        fanout_fetch(requests, transport, concurrency, keys=["snapshot_at", "workspaceId"]), f"{landing}/child_pages"
+    )
+
+    def pages(kind: str) -> DataFrame:
+        return children.where(F.col("url").endswith(f"/{kind}")).select(
+            "snapshot_at", F.col("workspaceId").alias("workspace_id"), "seq", "fetched_at", "status_code", "body"
+        )
+
+    ds_pages, rp_pages = pages("datasets"), pages("reports")
+    if database:
+        return inventory_snapshot(spark, ws_pages, ds_pages, rp_pages, database)
+    return workspace_list(ws_pages), dataset_list(ds_pages), report_list(rp_pages)

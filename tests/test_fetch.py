@@ -57,3 +57,47 @@ def test_app_list_and_usage_scan(spark):
     got = {r["subscriptionId"]: r["status_code"] for r in usage.collect()}
     assert got == {"s1": 200, "s2": 404}
     assert usage.where(F.col("subscriptionId") == "s1").first()["body"] == '{"value":[]}'
+
+
+def _inventory_answers(bad: bool):
+    # made-up service answers for the test
+    rows = [
+        ("GET", "groups", 200, '{"value":[{"id":"w1","name":"Sales"},{"id":"w2","name":"Ops"},{"id":"w1","name":"Sales 2"}]}'),
+        ("GET", "groups/w1/datasets", 200,
+         '{"value":[{"id":"d1","name":"Orders","webUrl":"https://app.bi.example/groups/w1/datasets/d1"},{"id":"d2","name":"x"}]}'),
+        ("GET", "groups/w1/reports", 200,
+         '{"value":[{"id":"r1","name":"Board","reportType":"PowerBIReport","datasetId":"d1","webUrl":"https://app.bi.example/groups/w1/reports/r1"},'
+         '{"id":"r2","reportType":"PaginatedReport"}]}'),
+        ("GET", "groups/w2/reports", 200, '{"value":[]}'),
+    ]
+    rows.append(("GET", "groups/w2/datasets", 500, '{"error":{"code":"x","message":"down"}}') if bad
+                else ("GET", "groups/w2/datasets", 200, '{}'))
+    return rows
+
+
+def test_fetch_inventory_without_database_writes_nothing(spark):
+    import datetime as dt
+
+    from inventa.plans.fetching import fetch_inventory
+
+    transport = _recorded(spark, _inventory_answers(bad=False))
+    landing = tempfile.mkdtemp(prefix="run-") + "/landed"
+    ws, ds, rp = fetch_inventory(spark, transport, landing, snapshot_at=dt.datetime(2026, 6, 1, 2, 0), concurrency=3)
+    assert sorted(tuple(r) for r in ws.collect()) == [("w1", "Sales"), ("w1", "Sales 2"), ("w2", "Ops")]
+    assert [tuple(r) for r in ds.collect()] == [(None, "d1", "Orders", "https://app.bi.example/groups/w1/datasets/d1", "w1")]
+    assert [(r["reportId"], r["workspaceId"]) for r in rp.collect()] == [("r1", "w1")]
+    sent = spark.read.parquet(f"{landing}/child_pages")
+    assert sent.count() == 4 and sent.select("url").distinct().count() == 4
+
+
+@pytest.mark.parametrize("bad", [False, True])
+def test_fetch_inventory_into_tables_all_or_nothing(spark, bad):
+    from inventa.plans.fetching import fetch_inventory
+    from inventa.plans.tables import create_database
+
+    transport = _recorded(spark, _inventory_answers(bad=bad))
+    db = create_database(spark)
+    summary = {r["table_name"]: r for r in fetch_inventory(spark, transport, tempfile.mkdtemp(prefix="run-"), db).collect()}
+    assert summary["dataset_list"]["rejected"] == (1 if bad else 0)
+    assert all(r["written"] == (not bad) for r in summary.values())
+    assert spark.catalog.tableExists(f"{db}.dataset_list") == (not bad)
