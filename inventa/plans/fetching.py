@@ -89,3 +89,28 @@ def fetch_inventory(
     if database:
         return inventory_snapshot(spark, ws_pages, ds_pages, rp_pages, database)
     return workspace_list(ws_pages), dataset_list(ds_pages), report_list(rp_pages)
+
+
+def fetch_refresh_properties(dataset_list: DataFrame, transport: Transport, landing: str, concurrency: int = 8) -> DataFrame:
+    """Fetch every listed dataset's refresh schedule and latest refresh, then join them per dataset.
+
+    ``dataset_list`` is a stored dataset list (``workspaceId``, ``datasetId``, ...).
+    Two GET requests per dataset are sent from the executors and landed
+    below ``landing``; the answers are then read like landed schedule bodies
+    and refresh histories.  No dataset passes through the driver.
+    """
+    from inventa.plans.refresh import dataset_fetch_requests, dataset_refresh_properties
+    from inventa.sources.fetch import land_responses
+
+    requests = dataset_fetch_requests(dataset_list)
+    answers = land_responses(
+        fanout_fetch(requests, transport, concurrency, keys=["workspaceId", "datasetId", "kind"]), f"{landing}/dataset_answers"
+    )
+
+    def bodies(kind: str) -> DataFrame:
+        return answers.where(F.col("kind") == kind).select(
+            F.col("workspaceId").alias("workspace_id"), F.col("datasetId").alias("dataset_id"),
+            "seq", "fetched_at", "status_code", "body",
+        )
+
+    return dataset_refresh_properties(dataset_list, bodies("schedule"), bodies("latest_refresh"))

@@ -101,3 +101,24 @@ def test_fetch_inventory_into_tables_all_or_nothing(spark, bad):
     assert summary["dataset_list"]["rejected"] == (1 if bad else 0)
     assert all(r["written"] == (not bad) for r in summary.values())
     assert spark.catalog.tableExists(f"{db}.dataset_list") == (not bad)
+
+
+def test_fetch_refresh_properties_for_every_dataset(spark):
+    from inventa.plans.fetching import fetch_refresh_properties
+
+    # made-up service answers for the test; d2's schedule answer is a 404 and d3 has no answers at all
+    transport = _recorded(spark, [
+        ("GET", "groups/w1/datasets/d1/refreshSchedule", 200, '{"days":["Monday","Friday"],"times":["07:00"],"enabled":true}'),
+        ("GET", "groups/w1/datasets/d1/refreshes?$top=1", 200,
+         '{"value":[{"requestId":"q","refreshType":"Scheduled","startTime":"2026-06-01T07:00:00Z","endTime":"2026-06-01T07:05:00Z","status":"Completed"}]}'),
+        ("GET", "groups/w1/datasets/d2/refreshSchedule", 404, '{"error":{"code":"ItemNotFound","message":"no"}}'),
+        ("GET", "groups/w1/datasets/d2/refreshes?$top=1", 200, '{"value":[]}'),
+    ])
+    datasets = spark.createDataFrame(
+        [("w1", "d1"), ("w1", "d2"), ("w2", "d3"), ("w1", "d1"), ("", "d4"), (None, "d5")], "workspaceId string, datasetId string"
+    )
+    out = {r["datasetId"]: r for r in fetch_refresh_properties(datasets, transport, tempfile.mkdtemp(prefix="run-"), 2).collect()}
+    assert set(out) == {"d1", "d2", "d3", "d4", "d5"}
+    assert (out["d1"]["days"], out["d1"]["times"], out["d1"]["status"]) == ("Monday, Friday", "07:00", "Completed")
+    assert out["d2"]["days"] is None and out["d2"]["status"] is None
+    assert out["d3"]["workspaceId"] == "w2" and out["d3"]["startTime"] is None
