@@ -135,3 +135,50 @@ def test_snapshot_of_empty_lists_gives_typed_empty_tables(spark):
         stored = spark.table(f"{db}.{name}")
         assert stored.columns == cols and stored.count() == 0
         assert all(t == "string" for _, t in stored.dtypes)
+
+
+def test_json_files_scan_objects_and_arrays(spark):
+    import json as _json
+    import tempfile
+
+    from inventa.sources.json_records import json_files_scan
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    # made-up landed JSON files: an object, a top-level array, and objects with differing keys
+    with open(f"{folder}/a.json", "w") as fh:
+        _json.dump({"id": "w1", "name": "One"}, fh, indent=2)
+    with open(f"{folder}/b.json", "w") as fh:
+        _json.dump([{"id": "w2"}, {"id": "w3", "name": "Three", "extra": 1}], fh)
+    rows = {r["id"]: r.asDict() for r in json_files_scan(spark, folder).collect()}
+    assert set(rows) == {"w1", "w2", "w3"}
+    assert rows["w2"]["name"] is None and rows["w1"]["extra"] is None
+    typed = json_files_scan(spark, folder, schemas.WORKSPACE_ITEM)
+    assert typed.columns == ["id", "name"] and typed.count() == 3
+
+
+def test_table_scan_and_drop_keep_external_files(spark, roots):
+    pages = read_table(spark, roots["sf0.001"], "report_pages")
+    db = tables.create_database(spark)
+    name = f"{db}.report_list"
+    location = fresh_dir(spark, "report_list")
+    tables.table_overwrite(inventory.report_list(pages), name, location)
+    assert tables.table_scan(spark, name, ["reportId", "workspaceId"]).columns == ["reportId", "workspaceId"]
+    before = spark.read.parquet(location).count()
+    tables.table_drop(spark, name)
+    assert not spark.catalog.tableExists(name)
+    assert spark.read.parquet(location).count() == before
+    tables.table_drop(spark, name)
+
+
+def test_merging_a_snapshot_again_changes_nothing(spark, roots):
+    root = roots["sf0.001"]
+    pages = read_table(spark, root, "dataset_pages")
+    db = tables.create_database(spark)
+    name = f"{db}.dataset_history"
+    once = rows_of_spark(tables.dataset_history(spark, pages, name))
+    latest = latest_snapshots(pages, 1)[0]
+    tables.merge_snapshot(spark, name, pages, latest)
+    assert rows_of_spark(spark.table(name)) == once
+    oldest = sorted(latest_snapshots(pages, 10))[0]
+    tables.merge_snapshot(spark, name, pages, oldest)
+    assert rows_of_spark(spark.table(name)) == once
