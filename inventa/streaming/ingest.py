@@ -22,6 +22,8 @@ from inventa.operators.envelope import classify
 from inventa.streaming.sources import landed_stream, run_available
 
 LATENESS = "24 hours"
+# A backlog is processed in micro-batches of at most this many files.
+MAX_FILES_PER_TRIGGER = 1000
 KEYS = ("snapshot_at", "workspace_id", "seq")
 ITEM_COLUMNS = ["snapshot_at", "workspace_id", "seq", "pos", "id", "name", "createdDate", "webUrl", "isRefreshable"]
 ITEM_SCHEMA = (
@@ -64,7 +66,7 @@ def run_ingest(
     checkpoint: str,
     *,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     lateness: str = LATENESS,
 ) -> tuple[DataFrame, DataFrame]:
     """Append the available responses' items and rejects; returns both tables as read back."""

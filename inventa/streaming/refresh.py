@@ -26,6 +26,8 @@ from inventa.plans.refresh import REFRESH_COMPLETION_SQL, completions, poll_firs
 from inventa.streaming.sources import landed_stream, run_available
 
 LATENESS = "24 hours"
+# A backlog is processed in micro-batches of at most this many files.
+MAX_FILES_PER_TRIGGER = 1000
 TERMINAL = ("Completed", "Failed")
 
 COMPLETION_COLUMNS = ["datasetId", "runId", "observedAt", "status", "startTime", "endTime"]
@@ -104,7 +106,7 @@ def run_completions(
     checkpoint: str,
     *,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     lateness: str = LATENESS,
     finish: bool = True,
     status: str | None = None,
@@ -195,7 +197,7 @@ def run_status_windows(
     checkpoint: str,
     *,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     lateness: str = LATENESS,
     finish: bool = True,
     margin_hours: int = 48,
