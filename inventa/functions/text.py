@@ -86,3 +86,21 @@ def embedded_error_text(attempts: str | Column) -> Column:
     parsed = F.from_json(raw, _EXCEPTION, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     text = F.when(parsed["_corrupt_record"].isNull(), parsed["errorDescription"])
     return strip_quotes(text)
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def utc_date(instant: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(instant)) / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def utc_minute_of_day(instant: str | Column) -> Column:
+    """Minutes since UTC midnight of an instant (0 to 1439)."""
+    return F.floor(F.pmod(F.unix_micros(_col(instant)), F.lit(_DAY_MICROS)) / F.lit(60_000_000)).cast("int")
+
+
+def iso_weekday(day: str | Column) -> Column:
+    """Monday = 0 ... Sunday = 6 for a date (no time zone involved)."""
+    return F.pmod(F.unix_date(_col(day)) + F.lit(3), F.lit(7)).cast("int")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inventa.config import shared_dir
-from inventa.functions.text import embedded_error_text, parse_instant
+from inventa.functions.text import embedded_error_text, iso_weekday, parse_instant, utc_date, utc_minute_of_day
 from inventa.operators.relational import running_total
 from inventa.plans import sqltext as _q
 from inventa.plans.inventory import dataset_items
@@ -88,7 +88,7 @@ def daily_dataset_estimate(refreshes: DataFrame, rsd: float = 0.01) -> DataFrame
     """Per UTC day: exact refresh count and a HyperLogLog estimate of distinct datasets."""
     t = parse_instant("startTime")
     r = refreshes.select("dataset_id", t.alias("t")).where(F.col("t").isNotNull())
-    return r.groupBy(F.to_date("t").alias("refresh_day")).agg(
+    return r.groupBy(utc_date("t").alias("refresh_day")).agg(
         F.count("*").alias("refreshes"),
         F.approx_count_distinct("dataset_id", rsd).alias("datasets_estimate"),
     )
@@ -174,7 +174,7 @@ def peak_concurrency(refreshes: DataFrame, partitions: int | None = None) -> Dat
         .alias("ev")
     ).select("ev.t", "ev.delta")
     running = running_total(events, ["t", "delta"], "delta", parts, "n")
-    refresh_day = F.to_date(F.timestamp_micros("t"))
+    refresh_day = utc_date(F.timestamp_micros("t"))
     return running.groupBy(refresh_day.alias("refresh_day")).agg(F.max("n").cast("long").alias("peak"))
 
 
@@ -218,9 +218,10 @@ def schedule_adherence(schedule_bodies: DataFrame, refresh_history: DataFrame, t
     observed refresh start, so ``adherence`` is the fraction of occurrences
     with a fitting refresh.
     """
-    slots = schedule_slots(schedule_bodies).withColumn(
-        "slot_minute", F.try_to_timestamp(F.concat(F.lit("1970-01-01 "), F.col("slot_time")), F.lit("yyyy-MM-dd HH:mm"))
-    ).withColumn("slot_minute", (F.unix_seconds("slot_minute") / 60).cast("int"))
+    hh = F.regexp_extract("slot_time", r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$", 1)
+    mm = F.regexp_extract("slot_time", r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$", 2)
+    slot_minute = F.when(hh != "", hh.cast("int") * 60 + mm.cast("int"))
+    slots = schedule_slots(schedule_bodies).withColumn("slot_minute", slot_minute)
     day_names = F.array(*[F.lit(d) for d in WEEKDAYS])
     refreshes = distinct_refreshes(refresh_history)
     t = parse_instant("startTime")
@@ -228,9 +229,9 @@ def schedule_adherence(schedule_bodies: DataFrame, refresh_history: DataFrame, t
     span = starts.groupBy("dataset_id").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
     sched = starts.where(F.col("refreshType") == "Scheduled").select(
         "dataset_id",
-        F.get(day_names, F.weekday("t")).alias("slot_day"),
-        (F.hour("t") * 60 + F.minute("t")).alias("minute"),
-        F.to_date("t").alias("d"),
+        F.get(day_names, iso_weekday(utc_date("t"))).alias("slot_day"),
+        utc_minute_of_day("t").alias("minute"),
+        utc_date("t").alias("d"),
     )
     fits = slots.join(sched, ["dataset_id", "slot_day"], "inner").where(
         (F.col("minute") >= F.col("slot_minute")) & (F.col("minute") < F.col("slot_minute") + tolerance_minutes)
@@ -238,8 +239,8 @@ def schedule_adherence(schedule_bodies: DataFrame, refresh_history: DataFrame, t
     seen = fits.groupBy("dataset_id", "slot_day", "slot_time").agg(F.countDistinct("d").alias("runs_in_slot"))
     occ = F.size(
         F.filter(
-            F.sequence(F.to_date("first_t"), F.to_date("last_t")),
-            lambda d: F.get(day_names, F.weekday(d)) == F.col("slot_day"),
+            F.sequence(utc_date("first_t"), utc_date("last_t")),
+            lambda d: F.get(day_names, iso_weekday(d)) == F.col("slot_day"),
         )
     )
     out = slots.join(span, "dataset_id", "left").join(seen, ["dataset_id", "slot_day", "slot_time"], "left")
@@ -371,7 +372,7 @@ SCHEDULE_SLOT_LOAD_SQL = f"""SELECT slot_day, slot_time, count(DISTINCT dataset_
   SELECT dataset_id, unnest(from_json(j->'days', '["VARCHAR"]')) AS slot_day, from_json(j->'times', '["VARCHAR"]') AS ts FROM ({_SCHEDULE}) s) d,
   (SELECT unnest(ts) AS slot_time) t WHERE slot_day IS NOT NULL AND slot_time IS NOT NULL GROUP BY ALL"""
 
-DAILY_REFRESH_COUNTS_SQL = f"""SELECT {_q.instant('"startTime"')}::DATE AS refresh_day, count(*) AS refreshes, count(DISTINCT dataset_id) AS datasets_estimate
+DAILY_REFRESH_COUNTS_SQL = f"""SELECT timezone('UTC', {_q.instant('"startTime"')})::DATE AS refresh_day, count(*) AS refreshes, count(DISTINCT dataset_id) AS datasets_estimate
   FROM ({_R}) r WHERE {_q.instant('"startTime"')} IS NOT NULL GROUP BY ALL"""
 
 REFRESH_GAPS_SQL = f"""SELECT dataset_id AS "datasetId", count(*) AS completed, max(gap) / 3600000000.0 AS max_gap_hours FROM (
@@ -384,7 +385,8 @@ _REFRESH_TIMES = f"""SELECT {_q.instant('v.s')} AS s, {_q.instant('v.e')} AS e F
   FROM ({_q.items(_q.usable('refresh_history', dedup=False, error_key_allowed=True), 'dataset_id, seq', _q.REFRESH_FIELDS)}) h
   GROUP BY ALL) r"""
 
-PEAK_REFRESH_CONCURRENCY_SQL = f"""WITH iv AS (SELECT * FROM ({_REFRESH_TIMES}) t WHERE s IS NOT NULL AND e IS NOT NULL AND e > s),
+PEAK_REFRESH_CONCURRENCY_SQL = f"""WITH iv AS (SELECT timezone('UTC', s) AS s, timezone('UTC', e) AS e FROM ({_REFRESH_TIMES}) t
+    WHERE s IS NOT NULL AND e IS NOT NULL AND e > s),
   days AS (SELECT s, e, unnest(generate_series(date_trunc('day', s), date_trunc('day', e - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS d FROM iv),
   pieces AS (SELECT d, greatest(s, d) AS ps, least(e, d + INTERVAL 1 DAY) AS pe FROM days),
   ev AS (SELECT d, ps AS t, 1 AS dv FROM pieces UNION ALL SELECT d, pe, -1 FROM pieces),
