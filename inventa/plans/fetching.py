@@ -70,7 +70,7 @@ def fetch_inventory(
     from inventa.plans.tables import inventory_snapshot
     from inventa.sources.fetch import land_responses
 
-    at = snapshot_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = snapshot_at or dt.datetime.now(dt.timezone.utc)
     stamp = F.lit(at).cast("timestamp").alias("snapshot_at")
     listing = spark.createDataFrame([("GET", "groups", None)], "method string, url string, body string").select(stamp, "*")
     ws = land_responses(fanout_fetch(listing, transport, 1, keys=["snapshot_at"]), f"{landing}/workspace_pages")

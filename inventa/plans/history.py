@@ -372,7 +372,7 @@ SCHEDULE_SLOT_LOAD_SQL = f"""SELECT slot_day, slot_time, count(DISTINCT dataset_
   SELECT dataset_id, unnest(from_json(j->'days', '["VARCHAR"]')) AS slot_day, from_json(j->'times', '["VARCHAR"]') AS ts FROM ({_SCHEDULE}) s) d,
   (SELECT unnest(ts) AS slot_time) t WHERE slot_day IS NOT NULL AND slot_time IS NOT NULL GROUP BY ALL"""
 
-DAILY_REFRESH_COUNTS_SQL = f"""SELECT timezone('UTC', {_q.instant('"startTime"')})::DATE AS refresh_day, count(*) AS refreshes, count(DISTINCT dataset_id) AS datasets_estimate
+DAILY_REFRESH_COUNTS_SQL = f"""SELECT {_q.instant('"startTime"')}::DATE AS refresh_day, count(*) AS refreshes, count(DISTINCT dataset_id) AS datasets_estimate
   FROM ({_R}) r WHERE {_q.instant('"startTime"')} IS NOT NULL GROUP BY ALL"""
 
 REFRESH_GAPS_SQL = f"""SELECT dataset_id AS "datasetId", count(*) AS completed, max(gap) / 3600000000.0 AS max_gap_hours FROM (
@@ -385,7 +385,7 @@ _REFRESH_TIMES = f"""SELECT {_q.instant('v.s')} AS s, {_q.instant('v.e')} AS e F
   FROM ({_q.items(_q.usable('refresh_history', dedup=False, error_key_allowed=True), 'dataset_id, seq', _q.REFRESH_FIELDS)}) h
   GROUP BY ALL) r"""
 
-PEAK_REFRESH_CONCURRENCY_SQL = f"""WITH iv AS (SELECT timezone('UTC', s) AS s, timezone('UTC', e) AS e FROM ({_REFRESH_TIMES}) t
+PEAK_REFRESH_CONCURRENCY_SQL = f"""WITH iv AS (SELECT s, e FROM ({_REFRESH_TIMES}) t
     WHERE s IS NOT NULL AND e IS NOT NULL AND e > s),
   days AS (SELECT s, e, unnest(generate_series(date_trunc('day', s), date_trunc('day', e - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS d FROM iv),
   pieces AS (SELECT d, greatest(s, d) AS ps, least(e, d + INTERVAL 1 DAY) AS pe FROM days),

@@ -52,7 +52,8 @@ def items(source: str, keys: str, fields: dict[str, str], array: str = "value")
 
 
 def instant(expr: str) -> str:
-    return f"try_cast({expr} AS TIMESTAMPTZ)"
+    """ISO-8601 text as a UTC timestamp without zone; NULL when unreadable."""
+    return f"timezone('UTC', try_cast({expr} AS TIMESTAMPTZ))"
 
 
 def url_piece(expr: str) -> str:
