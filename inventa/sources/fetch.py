@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import random
 import sys
 import time
 import urllib.error
@@ -49,7 +50,8 @@ class HttpTransport:
 
     ``headers`` is called inside the task (for example to read a token from a
     secret store available on the executors).  429 and 5xx answers are retried
-    with exponential back-off, up to ``retries`` times.
+    up to ``retries`` times, waiting as the server's ``Retry-After`` asks or
+    with jittered exponential back-off, so many tasks do not retry in step.
     """
 
     def __init__(self, base_url: str, headers: Callable[[], dict] | None = None, timeout: float = 60.0,
@@ -71,12 +73,19 @@ class HttpTransport:
                     return resp.status, resp.read().decode("utf-8", "replace")
             except urllib.error.HTTPError as err:
                 status, text = err.code, err.read().decode("utf-8", "replace")
+                retry_after = err.headers.get("Retry-After") if err.headers else None
             if (status == 429 or status >= 500) and attempt < self.retries:
-                time.sleep(self.backoff ** attempt)
+                time.sleep(self._wait(attempt, retry_after))
                 attempt += 1
                 continue
             return status, text
 
+    def _wait(self, attempt: int, retry_after: str | None) -> float:
+        """Seconds to wait: the server's ``Retry-After`` when given, else back-off with jitter."""
+        if retry_after and retry_after.strip().isdigit():
+            return float(retry_after.strip())
+        return self.backoff ** attempt * (0.5 + random.random())
+
 
 class RecordedTransport:
     """Answers requests from recorded files, for offline replays and tests.

@@ -122,3 +122,12 @@ def test_fetch_refresh_properties_for_every_dataset(spark):
     assert (out["d1"]["days"], out["d1"]["times"], out["d1"]["status"]) == ("Monday, Friday", "07:00", "Completed")
     assert out["d2"]["days"] is None and out["d2"]["status"] is None
     assert out["d3"]["workspaceId"] == "w2" and out["d3"]["startTime"] is None
+
+
+def test_http_transport_waits_as_asked():
+    from inventa.sources.fetch import HttpTransport
+
+    transport = HttpTransport("https://api.example/v1.0/", backoff=2.0)
+    assert transport._wait(0, "7") == 7.0
+    assert 0.5 <= transport._wait(0, None) <= 1.5
+    assert 2.0 <= transport._wait(1, "soon") <= 6.0
