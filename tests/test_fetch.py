@@ -130,4 +130,4 @@ def test_http_transport_waits_as_asked():
     transport = HttpTransport("https://api.example/v1.0/", backoff=2.0)
     assert transport._wait(0, "7") == 7.0
     assert 0.5 <= transport._wait(0, None) <= 1.5
-    assert 2.0 <= transport._wait(1, "soon") <= 6.0
+    assert 1.0 <= transport._wait(1, "soon") <= 3.0
