@@ -88,3 +88,36 @@ def running_total(df: DataFrame, order: Sequence[str], value: str, partitions: i
     offsets = totals.select("_pid", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
     out = local.join(F.broadcast(offsets), "_pid", "left")
     return out.withColumn(name, F.col("_local") + F.coalesce("_offset", F.lit(0))).drop("_uid", "_pid", "_local", "_offset")
+
+
+def max_consecutive_gap(df: DataFrame, key: str, value: str, partitions: int) -> DataFrame:
+    """Per ``key``: ``n`` (rows) and ``max_gap``, the largest difference between consecutive ``value``s.
+
+    ``max_gap`` is NULL for keys with one row; equal values give a gap of 0.
+    Rows are range-partitioned by (key, value, unique id), so a key holding a
+    third of all rows is spread over many tasks.  Gaps inside a partition come
+    from a window over that partition only; gaps across a partition boundary
+    are stitched from each partition's first and last row, a table with one
+    row per partition.  The partitioned rows are checkpointed so every pass
+    reads the same rows in the same partitions.
+    """
+    keyed = df.select(key, value).where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    keyed = keyed.withColumn("_uid", F.monotonically_increasing_id())
+    ranged = keyed.repartitionByRange(int(partitions), key, value, "_uid").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    order = Window.partitionBy("_pid").orderBy(key, value, "_uid")
+    inside = (
+        ranged.select(key, value, F.lag(key).over(order).alias("_pk"), F.lag(value).over(order).alias("_pv"))
+        .where(F.col("_pk") == F.col(key))
+        .select(key, (F.col(value) - F.col("_pv")).alias("_gap"))
+    )
+    ends = ranged.groupBy("_pid").agg(
+        F.min(F.struct(key, value)).alias("_first"), F.max(F.struct(key, value)).alias("_last")
+    )
+    across = (
+        ends.select(F.lag("_last").over(Window.orderBy("_pid")).alias("_prev"), "_first")
+        .where(F.col("_prev")[key] == F.col("_first")[key])
+        .select(F.col("_first")[key].alias(key), (F.col("_first")[value] - F.col("_prev")[value]).alias("_gap"))
+    )
+    gaps = inside.unionByName(across).groupBy(key).agg(F.max("_gap").alias("max_gap"))
+    counts = ranged.groupBy(key).agg(F.count("*").alias("n"))
+    return counts.join(gaps, key, "left")

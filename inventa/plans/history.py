@@ -3,10 +3,10 @@
 Refreshes are de-duplicated by (dataset_id, requestId) with an aggregation,
 times are read with ``try_cast`` and every per-dataset measure is an
 aggregation with map-side combine.  The two order-dependent measures avoid
-sorting a whole dataset in one task: gaps sort one dataset's day at a time
-(the service caps how often a dataset can refresh in a day) and stitch days
-together, and peak concurrency runs a distributed prefix sum that splits
-even a single busy instant across tasks.
+sorting a whole dataset in one task: gaps compare neighbours in
+range-partitioned order and stitch partition boundaries, and peak
+concurrency runs a distributed prefix sum; both split even a single busy
+dataset or instant across tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from inventa.config import shared_dir
 from inventa.functions.text import embedded_error_text, iso_weekday, parse_instant, utc_date, utc_minute_of_day
-from inventa.operators.relational import running_total
+from inventa.operators.relational import max_consecutive_gap, running_total
 from inventa.plans import sqltext as _q
 from inventa.plans.inventory import dataset_items
 from inventa.plans.refresh import distinct_refreshes, history_items, latest_schedules, refresh_schedule
@@ -178,30 +178,22 @@ def peak_concurrency(refreshes: DataFrame, partitions: int | None = None) -> Dat
     return running.groupBy(refresh_day.alias("refresh_day")).agg(F.max("n").cast("long").alias("peak"))
 
 
-def refresh_gaps(refreshes: DataFrame) -> DataFrame:
+def refresh_gaps(refreshes: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per dataset with two or more completed refreshes, the longest gap between starts.
 
-    Gaps inside one (dataset, day) come from a window over that day only; gaps
-    across days join consecutive day summaries.  A dataset's rows are never
-    sorted in one piece.
+    Uses :func:`max_consecutive_gap`, which range-partitions the starts, so a
+    dataset holding a large share of all refreshes is never sorted in one task.
     """
+    spark = refreshes.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
     t = parse_instant("startTime")
-    r = refreshes.where(F.col("status") == "Completed").select("dataset_id", _micros(t).alias("t")).where(F.col("t").isNotNull())
-    r = r.withColumn("day", F.floor(F.col("t") / F.lit(86_400_000_000)))
-    w = Window.partitionBy("dataset_id", "day").orderBy("t")
-    inner = r.withColumn("gap", F.col("t") - F.lag("t").over(w)).groupBy("dataset_id", "day").agg(
-        F.count("*").alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi"), F.max("gap").alias("gap")
-    )
-    wd = Window.partitionBy("dataset_id").orderBy("day")
-    across = inner.withColumn("cross", F.col("lo") - F.lag("hi").over(wd))
-    agg = across.groupBy("dataset_id").agg(
-        F.sum("n").alias("completed"),
-        F.greatest(F.max("gap"), F.max("cross")).alias("g"),
-    )
-    return agg.where(F.col("completed") >= 2).select(
+    r = refreshes.where(F.col("status") == "Completed").select("dataset_id", _micros(t).alias("t"))
+    g = max_consecutive_gap(r, "dataset_id", "t", parts)
+    return g.where(F.col("n") >= 2).select(
         F.col("dataset_id").alias("datasetId"),
-        F.col("completed").cast("long").alias("completed"),
-        (F.col("g") / F.lit(3_600_000_000.0)).alias("max_gap_hours"),
+        F.col("n").cast("long").alias("completed"),
+        (F.col("max_gap") / F.lit(3_600_000_000.0)).alias("max_gap_hours"),
     )
 
 

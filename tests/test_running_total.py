@@ -25,3 +25,22 @@ def test_running_total_equals_prefix_sum(spark, partitions):
         total += d
         want.setdefault((t, d), []).append(total)
     assert {k: sorted(v) for k, v in by_t.items()} == {k: sorted(v) for k, v in want.items()}
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_max_consecutive_gap_equals_brute_force(spark, partitions):
+    from inventa.operators.relational import max_consecutive_gap
+
+    rnd = random.Random(10 + partitions)
+    # one hot key holds most rows; repeated values and single-row keys are included
+    rows = [("hot", rnd.randint(0, 10_000)) for _ in range(500)] + [("hot", 42), ("hot", 42)]
+    rows += [(f"k{i}", rnd.randint(0, 100)) for i in range(40) for _ in range(rnd.randint(1, 4))]
+    rows += [(None, 5), ("k0", None)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(4)
+    got = {r["k"]: (r["n"], r["max_gap"]) for r in max_consecutive_gap(df, "k", "v", partitions).collect()}
+    want = {}
+    for k in {k for k, v in rows if k is not None and v is not None}:
+        vals = sorted(v for kk, v in rows if kk == k and v is not None)
+        gaps = [b - a for a, b in zip(vals, vals[1:])]
+        want[k] = (len(vals), max(gaps) if gaps else None)
+    assert got == want
