@@ -121,3 +121,46 @@ def max_consecutive_gap(df: DataFrame, key: str, value: str, partitions: int) ->
     gaps = inside.unionByName(across).groupBy(key).agg(F.max("_gap").alias("max_gap"))
     counts = ranged.groupBy(key).agg(F.count("*").alias("n"))
     return counts.join(gaps, key, "left")
+
+
+def with_prior(df: DataFrame, key: str, order: str, value: str, partitions: int) -> DataFrame:
+    """Adds, per row, what came before it within its ``key`` in ``order`` (ties by a unique id).
+
+    New columns: ``prior_n`` (earlier rows), ``prior_sum`` (sum of their
+    ``value``), ``prev_order`` and ``prev_value`` (the row just before; NULL
+    for a key's first row).  Rows are range-partitioned by (key, order,
+    unique id), so a key holding a third of all rows is spread over many
+    tasks.  Each partition works out its own part; a key continuing from
+    earlier partitions is shifted by the totals and last row of those
+    partitions, taken from a table with one row per (partition, key).
+    """
+    keyed = df.withColumn("_uid", F.monotonically_increasing_id())
+    ranged = keyed.repartitionByRange(int(partitions), key, order, "_uid").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    w = Window.partitionBy("_pid", key).orderBy(order, "_uid")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select(
+        "*",
+        (F.row_number().over(w) - 1).alias("_ln"),
+        F.coalesce(F.sum(value).over(before), F.lit(0)).alias("_ls"),
+        F.lag(order).over(w).alias("_lo"),
+        F.lag(value).over(w).alias("_lv"),
+    )
+    totals = ranged.groupBy("_pid", key).agg(
+        F.count("*").alias("_n"), F.coalesce(F.sum(value), F.lit(0)).alias("_s"),
+        F.max(F.struct(order, "_uid", value)).alias("_last"),
+    )
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", key,
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_on"),
+        F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_os"),
+        F.lag("_last").over(Window.partitionBy(key).orderBy("_pid")).alias("_prev"),
+    )
+    j = local.join(offsets, ["_pid", key], "left")
+    return j.select(
+        *[c for c in df.columns],
+        (F.col("_ln") + F.coalesce("_on", F.lit(0))).alias("prior_n"),
+        (F.col("_ls") + F.coalesce("_os", F.lit(0))).alias("prior_sum"),
+        F.when(F.col("_ln") > 0, F.col("_lo")).otherwise(F.col("_prev")[order]).alias("prev_order"),
+        F.when(F.col("_ln") > 0, F.col("_lv")).otherwise(F.col("_prev")[value]).alias("prev_value"),
+    )

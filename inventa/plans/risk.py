@@ -10,9 +10,8 @@ failure probability from these examples.  Each dataset is then scored with
 the features it has *after* its newest refresh, which is the state its next
 refresh starts from.
 
-A dataset's history is bounded by the API (a history answer holds at most a
-page of refreshes), so ordering one dataset's refreshes in a window stays
-small even for a busy dataset.
+Each refresh's history features come from a range-partitioned prefix sum
+per dataset, so a busy dataset is never ordered in a single task.
 """
 
 from __future__ import annotations
@@ -21,11 +20,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventa.config import shared_dir
 from inventa.functions.text import parse_instant
+from inventa.operators.relational import with_prior
 from inventa.plans.history import schedule_slots
 from inventa.plans.inventory import dataset_items
 from inventa.plans.refresh import distinct_refreshes
@@ -70,20 +70,21 @@ def _prior_features(prior_n, prior_failed, last_failed, hours_since_last) -> lis
     ]
 
 
-def training_examples(finished: DataFrame, props: DataFrame) -> DataFrame:
-    """One example per finished refresh, with features from the refreshes before it."""
-    w = Window.partitionBy("dataset_id").orderBy("t", "requestId")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    ex = finished.select(
-        "dataset_id", "t", "failed",
-        F.count("*").over(before).alias("prior_n"),
-        F.coalesce(F.sum("failed").over(before), F.lit(0.0)).alias("prior_failed"),
-        F.lag("failed").over(w).alias("last_failed"),
-        ((F.unix_micros("t") - F.unix_micros(F.lag("t").over(w))) / F.lit(3.6e9)).alias("hours_since_last"),
-    )
+def training_examples(finished: DataFrame, props: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One example per finished refresh, with features from the refreshes before it.
+
+    The per-dataset history comes from :func:`with_prior`, which
+    range-partitions refreshes by (dataset, start), so a dataset holding a
+    large share of all refreshes is spread over many tasks.
+    """
+    spark = finished.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    ex = with_prior(finished.select("dataset_id", "t", "failed"), "dataset_id", "t", "failed", parts)
+    hours = (F.unix_micros("t") - F.unix_micros("prev_order")) / F.lit(3.6e9)
     ex = ex.select(
         "dataset_id", "t", F.col("failed").alias("label"),
-        *_prior_features(F.col("prior_n"), F.col("prior_failed"), F.col("last_failed"), F.col("hours_since_last")),
+        *_prior_features(F.col("prior_n"), F.col("prior_sum"), F.col("prev_value"), hours),
     )
     return ex.join(props.drop("workspaceId"), "dataset_id", "left").fillna(0.0, ["is_refreshable", "log_weekly_slots"])
 

@@ -44,3 +44,23 @@ def test_max_consecutive_gap_equals_brute_force(spark, partitions):
         gaps = [b - a for a, b in zip(vals, vals[1:])]
         want[k] = (len(vals), max(gaps) if gaps else None)
     assert got == want
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 7])
+def test_with_prior_equals_brute_force(spark, partitions):
+    from inventa.operators.relational import with_prior
+
+    rnd = random.Random(20 + partitions)
+    # one hot key holds most rows; order values are distinct within a key
+    rows = [("hot", t, float(rnd.random() < 0.3)) for t in rnd.sample(range(100_000), 400)]
+    rows += [(f"k{i}", t, float(rnd.random() < 0.5)) for i in range(30) for t in rnd.sample(range(1000), rnd.randint(1, 5))]
+    df = spark.createDataFrame(rows, "k string, t long, failed double").repartition(3)
+    got = {(r["k"], r["t"]): (r["prior_n"], r["prior_sum"], r["prev_order"], r["prev_value"])
+           for r in with_prior(df, "k", "t", "failed", partitions).collect()}
+    want = {}
+    for k in {k for k, _, _ in rows}:
+        seq = sorted((t, f) for kk, t, f in rows if kk == k)
+        for i, (t, f) in enumerate(seq):
+            prev = seq[i - 1] if i else (None, None)
+            want[(k, t)] = (i, float(sum(x for _, x in seq[:i])), prev[0], prev[1])
+    assert got == want
