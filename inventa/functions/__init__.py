@@ -11,18 +11,22 @@ from inventa.functions.responses import (
 from inventa.functions.text import (
     embedded_error_text,
     endpoint_url,
+    iso_weekday,
     join_array,
     json_encode,
     json_extract,
     parse_instant,
     strip_quotes,
     url_segment,
+    utc_date,
+    utc_minute_of_day,
 )
 
 __all__ = [
     "embedded_error_text",
     "endpoint_url",
     "envelope_schema",
+    "iso_weekday",
     "has_error_key",
     "is_json_object",
     "join_array",
@@ -34,4 +38,6 @@ __all__ = [
     "status_ok",
     "strip_quotes",
     "url_segment",
+    "utc_date",
+    "utc_minute_of_day",
 ]

@@ -2,9 +2,9 @@
 
 Tables are external Parquet tables in a database whose location is under the
 session's shared folder.  Overwrites use ``insertInto(overwrite=True)`` so an
-existing table keeps its location, and each table is written from a bounded
-number of tasks (``repartition``, not ``coalesce``, so the work before the
-write stays parallel).
+existing table keeps its location.  A file bound is applied with
+``repartition`` (not ``coalesce``, so the work before the write stays
+parallel); without one, adaptive rebalancing sizes the files.
 """
 
 from __future__ import annotations
