@@ -9,20 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inventa import schemas
 from inventa.functions.text import endpoint_url
 from inventa.operators.envelope import envelope_unnest
 from inventa.sources.fetch import Transport, fanout_fetch
+from inventa.sources.inline import inline_table
 
 # Relative path of the usage-details collection of a subscription (a public
 # cost-management REST endpoint); the API version is passed by the caller.
+_REQUEST = T.StructType([T.StructField(c, T.StringType()) for c in ("method", "url", "body")])
+_APP_REQUEST = T.StructType([T.StructField(c, T.StringType()) for c in ("collection", "method", "url", "body")])
+
 USAGE_DETAILS_PATH = "subscriptions/{s}/providers/Microsoft.Consumption/usageDetails?api-version={v}"
 
 
 def app_requests(spark) -> DataFrame:
     """The single tenant-level request listing the apps."""
-    return spark.createDataFrame([("apps", "GET", "apps", None)], "collection string, method string, url string, body string")
+    return inline_table(spark, [("apps", "GET", "apps", None)], _APP_REQUEST)
 
 
 def app_list(responses: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def fetch_inventory(
 
     at = snapshot_at or dt.datetime.now(dt.timezone.utc)
     stamp = F.lit(at).cast("timestamp").alias("snapshot_at")
-    listing = spark.createDataFrame([("GET", "groups", None)], "method string, url string, body string").select(stamp, "*")
+    listing = inline_table(spark, [("GET", "groups", None)], _REQUEST).select(stamp, "*")
     ws = land_responses(fanout_fetch(listing, transport, 1, keys=["snapshot_at"]), f"{landing}/workspace_pages")
     ws_pages = ws.select("snapshot_at", "seq", "fetched_at", "status_code", "body")
     requests = child_fetch_requests(ws_pages).select(stamp, "*")

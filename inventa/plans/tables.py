@@ -33,6 +33,7 @@ from inventa.plans.inventory import (
     workspace_list,
 )
 from inventa.sources.files import storage_inventory
+from inventa.sources.inline import inline_table
 from inventa.sources.landed import latest_snapshots, read_table, resolve_snapshot, snapshot_literal
 
 
@@ -57,7 +58,7 @@ def table_create(spark: SparkSession, name: str, schema: T.StructType, location:
     table_drop(spark, name)
     cols = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE {quoted(name)} ({cols}) USING {fmt} LOCATION '{location}'")
-    spark.createDataFrame([], schema).write.insertInto(name, overwrite=True)
+    inline_table(spark, [], schema).write.insertInto(name, overwrite=True)
 
 
 def table_overwrite(df: DataFrame, name: str, location: str | None = None, fmt: str = "parquet", files: int | None = None) -> None:
@@ -97,6 +98,12 @@ def filter_by_workspace(table: DataFrame, workspace_id: str) -> DataFrame:
 # Inventory snapshot
 
 INVENTORY_TABLES = ("workspace_list", "dataset_list", "report_list")
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("rejected", T.LongType()),
+    T.StructField("written", T.BooleanType()),
+])
 
 
 def _snapshot_parts(pages: DataFrame, item_schema: T.StructType, at) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -185,7 +192,7 @@ def inventory_snapshot(
         for c in (ws_c, ds_c, rp_c):
             c.unpersist()
     rows = [(n, int(row_counts[n]), int(counts.get(n, 0)), clean) for n in INVENTORY_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, rejected bigint, written boolean")
+    return inline_table(spark, rows, SUMMARY_SCHEMA)
 
 
 # Dataset history merge
