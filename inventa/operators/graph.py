@@ -65,7 +65,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     group.
     """
     shared_dir(nodes.sparkSession)
-    v = nodes.select("node").where(F.col("node").isNotNull()).distinct()
+    v = nodes.select("node").where(F.col("node").isNotNull()).distinct().checkpoint()
     pairs = edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
     pairs = pairs.join(v.withColumnRenamed("node", "u"), "u", "left_semi").join(v.withColumnRenamed("node", "v"), "v", "left_semi")
     e = _both_ways(pairs).checkpoint()
