@@ -217,19 +217,21 @@ def terminal_polls(refresh_polls: DataFrame) -> DataFrame:
 
 
 def completion_record() -> Column:
+    """The fields kept from a terminal poll; the error text is read before aggregating,
+    so only that short string (not the attempt list) is shuffled."""
     return F.struct(
         "observed_at", "seq", "workspace_id",
         F.col("item.status").alias("status"),
         F.col("item.startTime").alias("startTime"),
         F.col("item.endTime").alias("endTime"),
-        F.col("item.refreshAttempts").alias("refreshAttempts"),
+        embedded_error_text("item.refreshAttempts").alias("errorText"),
     )
 
 
 def completions(refresh_polls: DataFrame) -> DataFrame:
     """Batch form of the completion stream: first terminal poll per run.
 
-    Carries the terminal poll's workspace_id and refresh attempts for outcomes.
+    Carries the terminal poll's workspace_id and cleaned error text for outcomes.
     """
     first = terminal_polls(refresh_polls).groupBy("dataset_id", "run_id").agg(F.min(completion_record()).alias("c"))
     return first.select(
@@ -238,7 +240,7 @@ def completions(refresh_polls: DataFrame) -> DataFrame:
         F.col("c.observed_at").alias("observedAt"),
         "c.status", "c.startTime", "c.endTime",
         F.col("c.workspace_id").alias("workspaceId"),
-        "c.refreshAttempts",
+        "c.errorText",
     )
 
 
@@ -274,7 +276,7 @@ def refresh_outcome(trigger_responses: DataFrame, completed: DataFrame) -> DataF
         F.col("status").alias("c_status"),
         parse_instant("startTime").alias("c_start"),
         parse_instant("endTime").alias("c_end"),
-        F.when(F.col("status") == "Completed", F.lit("")).otherwise(embedded_error_text("refreshAttempts")).alias("c_error"),
+        F.when(F.col("status") == "Completed", F.lit("")).otherwise(F.col("errorText")).alias("c_error"),
     )
     j = trig_rows.join(comp, ["datasetId", "runId"], "left")
     acc = F.col("accepted")

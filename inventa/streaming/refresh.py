@@ -95,7 +95,7 @@ def finish_completions(polls: DataFrame, emitted: DataFrame, watermark: str | No
     rest = done.join(emitted.select("datasetId", "runId"), ["datasetId", "runId"], "left_anti")
     return rest.select(
         "datasetId", "runId", "observedAt", "status", "startTime", "endTime", "workspaceId",
-        embedded_error_text("refreshAttempts").alias("errorText"),
+        "errorText",
     )
 
 
