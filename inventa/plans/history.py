@@ -28,16 +28,19 @@ def _micros(c):
 
 
 def error_messages(refresh_history: DataFrame) -> DataFrame:
-    """Failed refreshes (one per dataset and requestId) with readable error text."""
+    """Failed refreshes (one per dataset and requestId) with readable error text.
+
+    The text is read from each copy before aggregating, so the shuffle
+    carries one short string per refresh instead of its attempt list.
+    """
     items = history_items(refresh_history).where(F.col("status") == "Failed")
-    best = items.groupBy("dataset_id", "requestId").agg(
-        F.max(F.struct("seq", "pos", "startTime", "refreshAttempts")).alias("b")
-    )
+    text = embedded_error_text("refreshAttempts").alias("errorText")
+    best = items.groupBy("dataset_id", "requestId").agg(F.max(F.struct("seq", "pos", "startTime", text)).alias("b"))
     return best.select(
         F.col("dataset_id").alias("datasetId"),
         "requestId",
         F.col("b.startTime").alias("startTime"),
-        embedded_error_text("b.refreshAttempts").alias("errorText"),
+        F.col("b.errorText").alias("errorText"),
     )
 
 
@@ -118,7 +121,7 @@ def stale(dataset_pages: DataFrame, refresh_history: DataFrame, at=None, days: i
     """Refreshable datasets with no completed refresh in the ``days`` before ``at``."""
     micros = resolve_snapshot(dataset_pages, at)
     cand = refreshable_candidates(dataset_pages, micros)
-    done = history_items(refresh_history).where(F.col("status") == "Completed")
+    done = history_items(refresh_history, attempts=False).where(F.col("status") == "Completed")
     last = done.groupBy(F.col("dataset_id").alias("datasetId")).agg(F.max(parse_instant("endTime")).alias("last_completed"))
     cutoff = snapshot_literal(micros) - F.expr(f"INTERVAL {int(days)} DAYS")
     j = cand.join(last, "datasetId", "left")

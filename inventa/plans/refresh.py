@@ -52,10 +52,14 @@ def latest_schedules(schedule_bodies: DataFrame) -> DataFrame:
 
 # Histories
 
-def history_items(refresh_history: DataFrame, dedup: bool = False) -> DataFrame:
-    """Refresh items of usable history responses with their dataset, seq and pos."""
+def history_items(refresh_history: DataFrame, dedup: bool = False, attempts: bool = True) -> DataFrame:
+    """Refresh items of usable history responses with their dataset, seq and pos.
+
+    With ``attempts=False`` the attempt lists are not parsed at all.
+    """
     cols = refresh_history.select(*DATASET_KEYS, "status_code", "body")
-    return envelope_unnest(cols, schemas.REFRESH_ITEM, DATASET_KEYS, dedup=dedup)
+    schema = schemas.REFRESH_ITEM if attempts else schemas.REFRESH_ITEM_BRIEF
+    return envelope_unnest(cols, schema, DATASET_KEYS, dedup=dedup)
 
 
 def latest_refresh(refresh_history: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def latest_refresh(refresh_history: DataFrame) -> DataFrame:
     Ranked by ``startTime`` read as an instant (unreadable last), then greater
     seq, then lower position.  Text fields are copied as landed.
     """
-    items = history_items(refresh_history).withColumn("_t", parse_instant("startTime"))
+    items = history_items(refresh_history, attempts=False).withColumn("_t", parse_instant("startTime"))
     rank = F.struct(
         F.col("_t").isNotNull().alias("has_t"), F.col("_t"), F.col("seq"), (-F.col("pos")).alias("npos"),
         "endTime", "refreshType", "startTime", "status",
@@ -75,8 +79,8 @@ def latest_refresh(refresh_history: DataFrame) -> DataFrame:
 
 def distinct_refreshes(refresh_history: DataFrame) -> DataFrame:
     """One row per (dataset_id, requestId): the copy from the latest response."""
-    items = history_items(refresh_history)
-    fields = ["workspace_id", "refreshType", "startTime", "endTime", "status", "refreshAttempts"]
+    items = history_items(refresh_history, attempts=False)
+    fields = ["workspace_id", "refreshType", "startTime", "endTime", "status"]
     best = items.groupBy("dataset_id", "requestId").agg(F.max(F.struct("seq", "pos", *fields)).alias("b"))
     return best.select("dataset_id", "requestId", *[F.col(f"b.{f}").alias(f) for f in fields])
 

@@ -25,6 +25,8 @@ ATTEMPT_ITEM = _struct("attemptId", "startTime", "endTime", "type", "serviceExce
 REFRESH_ITEM = _struct(
     "requestId", "refreshType", "startTime", "endTime", "status", refreshAttempts=T.ArrayType(ATTEMPT_ITEM)
 )
+# The same item without its attempt list, for jobs that never read errors.
+REFRESH_ITEM_BRIEF = _struct("requestId", "refreshType", "startTime", "endTime", "status")
 ACCESS_ITEM = _struct("identifier", "emailAddress", "displayName", "principalType", "groupUserAccessRight")
 CAPACITY_ITEM = _struct("id", "displayName", "sku", "state")
 WORKSPACE_CAPACITY_ITEM = _struct("id", "capacityId", isOnDedicatedCapacity=T.BooleanType())
