@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inventa.config import shared_dir
+
 
 def url_host(url: str | Column) -> Column:
     """After the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; empty without ``://``."""
@@ -54,6 +56,7 @@ def host_reputation(pages: DataFrame, long_suffixes: list[str] | None = None, wi
     host has mean 0.5.
     """
     long_suffixes = long_suffixes or ["co.uk", "org.uk", "com.au", "co.jp", "com.br", "co.nz", "co.in"]
+    shared_dir(pages.sparkSession)
     host = url_host("url")
     counts = pages.groupBy(host.alias("host")).agg(
         F.count("*").alias("pages"), F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0.0)).cast("double").alias("good")
