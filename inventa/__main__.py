@@ -22,6 +22,7 @@ _MODULES = [
     "inventa.plans.provisioning",
     "inventa.plans.quality",
     "inventa.plans.risk",
+    "inventa.plans.usage",
     "inventa.streaming.refresh",
     "inventa.streaming.ingest",
 ]

@@ -13,8 +13,6 @@ from inventa.functions.text import (
     endpoint_url,
     iso_weekday,
     join_array,
-    json_encode,
-    json_extract,
     parse_instant,
     strip_quotes,
     url_segment,
@@ -30,8 +28,6 @@ __all__ = [
     "has_error_key",
     "is_json_object",
     "join_array",
-    "json_encode",
-    "json_extract",
     "parse_body",
     "parse_instant",
     "reject_reason",

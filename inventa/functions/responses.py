@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 
 def _col(c: str | Column) -> Column:
@@ -50,16 +50,49 @@ def parse_body(body: str | Column, schema: T.StructType) -> Column:
     return F.from_json(_col(body), _with_control_fields(schema), _OPTIONS)
 
 
+def _document(body: str | Column) -> Column:
+    """The body as the only element of a JSON array; text after it, or single quotes, make this NULL or longer."""
+    return F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]")))
+
+
 def is_json_object(parsed: str | Column, body: str | Column) -> Column:
-    """True when the body is a JSON object (an empty object counts)."""
-    p = _col(parsed)
-    return p.isNotNull() & F.when(p[CORRUPT].isNull(), F.lit(True)).otherwise(
-        F.json_object_keys(_col(body)).isNotNull()
-    )
+    """True when the whole body is one JSON object (an empty object counts)."""
+    found = _document(body)
+    one = found.isNotNull() & F.try_variant_get(found, "$[1]", "variant").isNull()
+    return _col(parsed).isNotNull() & one & F.json_object_keys(_col(body)).isNotNull()
+
+
+def has_error_key(parsed: str | Column, body: str | Column) -> Column:
+    """True when the object has an ``error`` key, whatever its value."""
+    null_error = _col(body).contains('"error"') & F.array_contains(F.json_object_keys(_col(body)), "error")
+    return _col(parsed)["error"].isNotNull() | F.coalesce(null_error, F.lit(False))
+
+
+def strict_items(body: str | Column, parsed: Column, item_schema: T.StructType) -> Column:
+    """The envelope's items with declared types kept strictly.
+
+    The fast parser reads a number as text, and gives up a whole list for one item
+    that is not an object.  Bodies where either may have happened are read again item
+    by item: values of another type are NULL, and so are all fields of an item that is
+    not an object.
+    """
+    texts = [f.name for f in item_schema.fields if isinstance(f.dataType, T.StringType)]
+    other = F.lit(False)
+    if texts:
+        other = _col(body).rlike('"(' + "|".join(texts) + r')"\s*:\s*(?!null\b)[^"\s]')
+    item = lambda x: F.from_json(F.to_json(x), item_schema)
 
+    def strict(x: Column) -> Column:
+        fields = []
+        for f in item_schema.fields:
+            value = item(x)[f.name]
+            if f.name in texts:
+                value = F.when(F.schema_of_variant(F.try_variant_get(x, f"$.{f.name}", "variant")) == "STRING", value)
+            fields.append(value.alias(f.name))
+        return F.struct(*fields)
 
-def has_error_key(parsed: str | Column) -> Column:
-    return _col(parsed)["error"].isNotNull()
+    again = F.transform(F.try_variant_get(_document(body), "$[0].value", "array<variant>"), strict)
+    return F.when(parsed[CORRUPT].isNotNull() | other, again).otherwise(parsed["value"])
 
 
 def reject_reason(status: str | Column, body: str | Column, parsed: str | Column) -> Column:
@@ -73,5 +106,5 @@ def reject_reason(status: str | Column, body: str | Column, parsed: str | Column
         F.when(~status_ok(status), F.lit("http_status"))
         .when(_col(body).isNull() | p.isNull(), F.lit("empty_body"))
         .when(~is_json_object(p, body), F.lit("malformed"))
-        .when(has_error_key(p), F.lit("error_body"))
+        .when(has_error_key(p, body), F.lit("error_body"))
     )

@@ -47,16 +47,6 @@ def endpoint_url(template: str, **keys: str | Column) -> Column:
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
-def json_encode(**fields: str | Column) -> Column:
-    """A JSON object text from named columns; NULL fields are left out."""
-    return F.to_json(F.struct(*[_col(v).alias(k) for k, v in fields.items()]))
-
-
-def json_extract(body: str | Column, path: str) -> Column:
-    """A field or array element of JSON text, such as ``$.value[0].status``."""
-    return F.get_json_object(_col(body), path)
-
-
 def parse_instant(text: str | Column) -> Column:
     """ISO-8601 text read as a timestamp; NULL when it cannot be read.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inventa.functions.responses import envelope_schema, parse_body, reject_reason
+from inventa.functions.responses import envelope_schema, parse_body, reject_reason, strict_items
 
 PARSED = "_parsed"
 
@@ -33,7 +33,11 @@ def classify(responses: DataFrame, payload_schema: T.StructType, envelope: bool
     """Adds the parsed body (``_parsed``) and ``reason`` (NULL for usable responses); drops ``body``."""
     schema = envelope_schema(payload_schema) if envelope else payload_schema
     parsed = parse_once(responses, schema)
-    return parsed.withColumn("reason", reject_reason("status_code", "body", PARSED)).drop("body")
+    parsed = parsed.withColumn("reason", reject_reason("status_code", "body", PARSED))
+    if envelope:
+        items = F.when(F.col("reason").isNull() | (F.col("reason") == "error_body"), strict_items("body", F.col(PARSED), payload_schema))
+        parsed = parsed.withColumn(PARSED, F.struct(items.alias("value")))
+    return parsed.drop("body")
 
 
 def usable_payloads(
@@ -43,14 +47,17 @@ def usable_payloads(
     *,
     envelope: bool = True,
     dedup: bool = True,
+    error_key_allowed: bool = False,
 ) -> DataFrame:
     """One row per usable response: ``keys`` and the parsed payload fields.
 
     For envelopes the payload is the ``value`` array.  With ``dedup``, rows
-    landed more than once under the same ``seq`` count once.
+    landed more than once under the same ``seq`` count once.  With
+    ``error_key_allowed``, a 2xx object that also has an ``error`` key is usable.
     """
     ok = responses.where(F.col("status_code").between(200, 299))
-    c = classify(ok, payload_schema, envelope).where(F.col("reason").isNull())
+    fine = F.col("reason").isNull() | (F.lit(error_key_allowed) & (F.col("reason") == "error_body"))
+    c = classify(ok, payload_schema, envelope).where(fine)
     if envelope:
         out = c.select(*keys, F.col(f"{PARSED}.value").alias("value"))
     else:

@@ -73,5 +73,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         if _is_stars(e):
             break
         e = _small_star(_large_star(e)).checkpoint()
+    else:
+        if not _is_stars(e):
+            raise RuntimeError(f"groups not settled after {max_rounds} rounds")
     centre = e.where(F.col("v") < F.col("u")).select(F.col("u").alias("node"), F.col("v").alias("group_id"))
     return v.join(centre, "node", "left").select("node", F.coalesce("group_id", "node").alias("group_id"))

@@ -8,26 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Keep, order and rename columns: ``{source: target}`` in output order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows whose column is NULL; empty strings stay."""
-    return df.where(F.col(column).isNotNull())
-
-
-def filter_by_kind(df: DataFrame, column: str, value: str, keep: Sequence[str] | None = None) -> DataFrame:
-    """Case-sensitive equality on ``column``; NULL kinds drop.  ``keep`` projects afterwards."""
-    out = df.where(F.col(column) == F.lit(value))
-    return out.select(*keep) if keep else out
-
-
-def constant_column(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))
-
-
 def union_records(*frames: DataFrame) -> DataFrame:
     """UNION ALL by column name; absent columns are NULL and duplicates stay."""
     out = frames[0]
@@ -51,17 +31,6 @@ def last_value_by_key(df: DataFrame, key: str, values: Sequence[str], order: Seq
     )
 
 
-def first_value_by_key(df: DataFrame, key: str, values: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Like :func:`last_value_by_key`, taking the first row by ``order``."""
-    packed = F.min(F.struct(*[F.col(c) for c in order], *[F.col(v) for v in values])).alias("_first")
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(packed)
-        .select(key, *[F.col(f"_first.{v}").alias(v) for v in values])
-    )
-
-
 def text_key(c: str | Column) -> Column:
     """Trimmed, Unicode lower-cased text used to compare names and principals."""
     col = F.col(c) if isinstance(c, str) else c

@@ -186,7 +186,7 @@ def inventory_changes(spark: SparkSession, root: str) -> DataFrame:
     def named(pages, item_schema, kind, with_parent):
         keys = ("snapshot_at", "workspace_id", "seq") if with_parent else ("snapshot_at", "seq")
         cols = in_two(pages.select(*keys, "status_code", "body"))
-        p = usable_payloads(cols, item_schema, keys, dedup=False)
+        p = usable_payloads(cols, item_schema, keys, dedup=False, error_key_allowed=True)
         it = p.select(*keys, F.posexplode("value").alias("pos", "item")).select(
             *keys, "pos", F.col("item.id").alias("id"), F.col("item.name").alias("name")
         )

@@ -118,9 +118,12 @@ def refreshable_candidates(dataset_pages: DataFrame, snapshot=None) -> DataFrame
 
 
 def stale(dataset_pages: DataFrame, refresh_history: DataFrame, at=None, days: int = 7) -> DataFrame:
-    """Refreshable datasets with no completed refresh in the ``days`` before ``at``."""
+    """Refreshable datasets of the latest snapshot without a completed refresh in the ``days`` before ``at``.
+
+    ``at`` defaults to the time of that snapshot.
+    """
     micros = resolve_snapshot(dataset_pages, at)
-    cand = refreshable_candidates(dataset_pages, micros)
+    cand = refreshable_candidates(dataset_pages)
     done = history_items(refresh_history, attempts=False).where(F.col("status") == "Completed")
     last = done.groupBy(F.col("dataset_id").alias("datasetId")).agg(F.max(parse_instant("endTime")).alias("last_completed"))
     cutoff = snapshot_literal(micros) - F.expr(f"INTERVAL {int(days)} DAYS")
@@ -178,7 +181,8 @@ def peak_concurrency(refreshes: DataFrame, partitions: int | None = None) -> Dat
     ).select("ev.t", "ev.delta")
     running = running_total(events, ["t", "delta"], "delta", parts, "n")
     refresh_day = utc_date(F.timestamp_micros("t"))
-    return running.groupBy(refresh_day.alias("refresh_day")).agg(F.max("n").cast("long").alias("peak"))
+    # a peak is reached when a refresh starts; ends at midnight belong to the day before
+    return running.where("delta > 0").groupBy(refresh_day.alias("refresh_day")).agg(F.max("n").cast("long").alias("peak"))
 
 
 def refresh_gaps(refreshes: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -134,7 +134,7 @@ def first_children(dataset_pages: DataFrame, report_pages: DataFrame, snapshot=N
 
     def first_item(pages, item_schema):
         cols = at_snapshot(pages.select("snapshot_at", "workspace_id", "seq", "status_code", "body"), snapshot)
-        payloads = usable_payloads(cols, item_schema, PAGE_KEYS, dedup=False)
+        payloads = usable_payloads(cols, item_schema, PAGE_KEYS, dedup=False, error_key_allowed=True)
         first = payloads.groupBy("workspace_id").agg(F.min(F.struct("seq", F.get("value", 0).alias("item"))).alias("f"))
         return first.select(F.col("workspace_id").alias("parentWorkspaceId"), "f.item.*")
 

@@ -34,7 +34,7 @@ from inventa.plans.inventory import (
 )
 from inventa.sources.files import storage_inventory
 from inventa.sources.inline import inline_table
-from inventa.sources.landed import latest_snapshots, read_table, resolve_snapshot, snapshot_literal
+from inventa.sources.landed import all_snapshots, read_table, resolve_snapshot, snapshot_literal
 
 
 def quoted(name: str) -> str:
@@ -252,7 +252,7 @@ def dataset_history(spark: SparkSession, dataset_pages: DataFrame, table: str) -
     """Merge every snapshot, oldest first, into ``table`` (created empty if absent)."""
     if not spark.catalog.tableExists(table):
         table_create(spark, table, HISTORY_SCHEMA, fresh_dir(spark, "dataset_history"))
-    snaps = sorted(latest_snapshots(dataset_pages, 1_000_000))
+    snaps = all_snapshots(dataset_pages)
     for micros in snaps:
         merge_snapshot(spark, table, dataset_pages, micros)
     return spark.table(table)
@@ -273,7 +273,7 @@ def inventory_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 
 def table_overwrite_job(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "dataset_pages")
-    snaps = sorted(latest_snapshots(pages, 2))
+    snaps = all_snapshots(pages)[:2]
     db = create_database(spark)
     name = f"{db}.dataset_list"
     location = fresh_dir(spark, "dataset_list")
@@ -294,7 +294,7 @@ def storage_inventory_job(spark: SparkSession, root: str) -> DataFrame:
     """Writes the dataset lists of the snapshots below a fresh root and lists its data files."""
     pages = read_table(spark, root, "dataset_pages")
     store = fresh_dir(spark, "store")
-    for micros in sorted(latest_snapshots(pages, 2)):
+    for micros in all_snapshots(pages):
         dataset_list(pages, micros).repartition(2).write.parquet(f"{store}/dataset_list/snapshot={micros}")
     return storage_inventory(spark, store)
 

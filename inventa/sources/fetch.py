@@ -17,9 +17,8 @@ body_text)``.  Credentials stay inside it and never enter a column or plan.
 
 from __future__ import annotations
 
-import hashlib
+import http.client
 import json
-import os
 import random
 import sys
 import time
@@ -37,12 +36,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # Task code runs in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Transport = Callable[[str, str, "str | None"], "tuple[int, str | None]"]
-
+ANSWERS_HELD = 16
 
-def request_key(method: str, url: str) -> str:
-    """A stable file-safe key of a request (hex SHA-1 of method and URL)."""
-    return hashlib.sha1(f"{method.upper()} {url}".encode()).hexdigest()
+Transport = Callable[[str, str, "str | None"], "tuple[int, str | None]"]
 
 
 class HttpTransport:
@@ -74,6 +70,9 @@ class HttpTransport:
             except urllib.error.HTTPError as err:
                 status, text = err.code, err.read().decode("utf-8", "replace")
                 retry_after = err.headers.get("Retry-After") if err.headers else None
+            except (OSError, http.client.HTTPException) as err:  # no connection, a timeout, or a broken answer
+                status, retry_after = 504, None
+                text = json.dumps({"error": {"code": type(err).__name__, "message": str(err)}})
             if (status == 429 or status >= 500) and attempt < self.retries:
                 time.sleep(self._wait(attempt, retry_after))
                 attempt += 1
@@ -87,41 +86,10 @@ class HttpTransport:
         return self.backoff ** attempt * (0.5 + random.random())
 
 
-class RecordedTransport:
-    """Answers requests from recorded files, for offline replays and tests.
-
-    Answers live under ``root/bucket=<first two hex digits of the request
-    key>/`` as text files whose lines are JSON objects ``{"key": str,
-    "status": int, "body": str|null}``; a request reads only its bucket and
-    the last matching line wins.  An unrecorded request answers 404.  The
-    folder must be readable by plain file I/O on every executor.
-    """
-
-    def __init__(self, root: str):
-        self.root = root[len("file:"):] if root.startswith("file:") else root
-
-    def __call__(self, method: str, url: str, body: str | None) -> tuple[int, str | None]:
-        key = request_key(method, url)
-        folder = os.path.join(self.root, f"bucket={key[:2]}")
-        answer = None
-        if os.path.isdir(folder):
-            for name in sorted(os.listdir(folder)):
-                if name.startswith((".", "_")):
-                    continue
-                with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                    for line in fh:
-                        if key in line:
-                            row = json.loads(line)
-                            if row.get("key") == key:
-                                answer = row
-        if answer is None:
-            return 404, '{"error":{"code":"NotRecorded","message":"no recorded answer"}}'
-        return int(answer["status"]), answer.get("body")
-
-
 def _fetch_batches(transport: Transport, keys: Sequence[str], arrow_schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # a few answers at a time, so a task never holds many bodies
+        for batch in (b.slice(i, ANSWERS_HELD) for b in batches for i in range(0, b.num_rows, ANSWERS_HELD)):
             rows = batch.to_pylist()
             out = {k: [] for k in keys}
             out.update(method=[], url=[], status_code=[], body=[], fetched_us=[])
@@ -172,18 +140,3 @@ def land_responses(responses: DataFrame, path: str) -> DataFrame:
     """Write fetched responses once and read them back, so later actions never fetch again."""
     responses.write.mode("errorifexists").parquet(path)
     return responses.sparkSession.read.parquet(path)
-
-
-def record_answers(answers: DataFrame, root: str) -> None:
-    """Write recorded answers for :class:`RecordedTransport`.
-
-    ``answers`` has ``method``, ``url``, ``status_code`` and ``body``, one
-    row per request.  Answers are spread over at most 256 bucket folders by
-    the first two hex digits of the request key.
-    """
-    key = F.sha1(F.concat(F.upper(F.coalesce("method", F.lit("GET"))), F.lit(" "), F.col("url")))
-    keyed = answers.select(key.alias("key"), "status_code", "body")
-    line = F.to_json(F.struct("key", F.col("status_code").alias("status"), "body"))
-    keyed.select(F.substring("key", 1, 2).alias("bucket"), line.alias("value")).write.partitionBy("bucket").mode(
-        "errorifexists"
-    ).text(root)

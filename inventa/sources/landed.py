@@ -16,6 +16,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A path that a stream accepts whether the landed table is one file or a folder of part files."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A landed table by name; columns are pruned by the queries that use it."""
     return spark.read.parquet(table_path(root, name))
@@ -44,6 +49,12 @@ def latest_snapshots(pages: DataFrame, n: int = 1) -> list[int]:
     return [r["s"] for r in rows]
 
 
+def all_snapshots(pages: DataFrame) -> list[int]:
+    """Every distinct ``snapshot_at``, oldest first, as epoch micros; one small value per inventory run."""
+    rows = pages.select(F.unix_micros("snapshot_at").alias("s")).where(F.col("s").isNotNull()).distinct().collect()
+    return sorted(r["s"] for r in rows)
+
+
 def resolve_snapshot(pages: DataFrame, snapshot=None) -> int | None:
     """Epoch micros of the requested snapshot, or of the latest one when not given."""
     if snapshot is None:

@@ -1,14 +1,10 @@
 """Ingesting landed dataset responses as they arrive.
 
-Two append-only streams read the same landed files: one unnests usable
-responses into item rows, the other writes unusable responses to a
-quarantine table.  Each uses Spark's file sink, which commits every
-micro-batch exactly once, and its own checkpoint, so a restart neither loses
-nor repeats rows.  A response landed twice (same ``seq``) is dropped within
-the watermark on ``fetched_at``: copies share their ``fetched_at``, so a copy
-arriving after its original's state expired is behind the watermark and is
-dropped as late.  Bodies are parsed before that de-duplication, so its
-shuffle and state only hold narrow rows.
+One stream reads the landed files and appends to two tables: items of usable
+responses, and the unusable responses with their reason.  A response landed twice
+(same ``seq``), in one micro-batch or in different ones, counts once, however late it
+lands: each micro-batch is compared with the responses stored before it.  That also
+makes a micro-batch that is repeated after a failure harmless.
 """
 
 from __future__ import annotations
@@ -19,11 +15,9 @@ from pyspark.sql import functions as F
 from inventa import schemas
 from inventa.config import fresh_dir
 from inventa.operators.envelope import classify
+from inventa.sources.landed import stream_path
 from inventa.streaming.sources import landed_stream, run_available
 
-LATENESS = "24 hours"
-# A backlog is processed in micro-batches of at most this many files.
-MAX_FILES_PER_TRIGGER = 1000
 KEYS = ("snapshot_at", "workspace_id", "seq")
 ITEM_COLUMNS = ["snapshot_at", "workspace_id", "seq", "pos", "id", "name", "createdDate", "webUrl", "isRefreshable"]
 ITEM_SCHEMA = (
@@ -33,29 +27,18 @@ ITEM_SCHEMA = (
 REJECT_SCHEMA = "snapshot_at timestamp, workspace_id string, seq bigint, status_code int, reason string"
 
 
-def _classified(pages: DataFrame, lateness: str) -> DataFrame:
-    """Parsed and classified responses; bodies are dropped before any shuffle."""
-    watched = pages.withWatermark("fetched_at", lateness).select(*KEYS, "fetched_at", "status_code", "body")
-    return classify(watched, schemas.DATASET_ITEM)
-
-
-def item_stream(pages: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """One row per element of ``value`` of each usable response, with parent keys and position.
-
-    A re-landed response is dropped within the watermark on its narrow parsed
-    form, so raw bodies are never shuffled.
-    """
-    c = _classified(pages, lateness).where(F.col("reason").isNull())
-    once = c.select(*KEYS, "fetched_at", F.col("_parsed.value").alias("value")).dropDuplicatesWithinWatermark(["seq"])
-    usable = once.select(*KEYS, F.posexplode("value").alias("pos", "item"))
-    return usable.select(*KEYS, "pos", *[F.col(f"item.{f}").alias(f) for f in schemas.DATASET_ITEM.fieldNames()])
-
-
-def reject_stream(pages: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """One row per unusable response with its reason."""
-    c = _classified(pages, lateness).where(F.col("reason").isNotNull())
-    once = c.select(*KEYS, "fetched_at", "status_code", "reason").dropDuplicatesWithinWatermark(["seq"])
-    return once.select(*KEYS, "status_code", "reason")
+def _store(batch: DataFrame, items_path: str, rejects_path: str) -> None:
+    """Append a micro-batch's responses that are not stored yet; only parsed rows are shuffled."""
+    spark = batch.sparkSession
+    found = classify(batch.select(*KEYS, "status_code", "body"), schemas.DATASET_ITEM).persist()
+    stored = lambda path, schema: spark.read.schema(schema).parquet(path).select("seq")
+    usable = found.where(F.col("reason").isNull()).select(*KEYS, F.col("_parsed.value").alias("value")).dropDuplicates(["seq"])
+    new = usable.join(stored(items_path, ITEM_SCHEMA), "seq", "left_anti").select(*KEYS, F.posexplode("value").alias("pos", "item"))
+    fields = [F.col(f"item.{f}").alias(f) for f in schemas.DATASET_ITEM.fieldNames()]
+    new.select(*KEYS, "pos", *fields).write.mode("append").parquet(items_path)
+    bad = found.where(F.col("reason").isNotNull()).select(*KEYS, "status_code", "reason").dropDuplicates(["seq"])
+    bad.join(stored(rejects_path, REJECT_SCHEMA), "seq", "left_anti").select(*KEYS, "status_code", "reason").write.mode("append").parquet(rejects_path)
+    found.unpersist()
 
 
 def run_ingest(
@@ -66,30 +49,21 @@ def run_ingest(
     checkpoint: str,
     *,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
-    lateness: str = LATENESS,
+    max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Append the available responses' items and rejects; returns both tables as read back."""
-    queries = []
-    for name, build, path in (("items", item_stream, items_path), ("rejects", reject_stream, rejects_path)):
-        pages = landed_stream(spark, source, schemas.DATASET_PAGES, file_glob, max_files_per_trigger)
-        queries.append(
-            build(pages, lateness)
-            .writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
-    for q in queries:
-        run_available(q)
+    spark.createDataFrame([], ITEM_SCHEMA).write.mode("ignore").parquet(items_path)
+    spark.createDataFrame([], REJECT_SCHEMA).write.mode("ignore").parquet(rejects_path)
+    pages = landed_stream(spark, source, schemas.DATASET_PAGES, file_glob, max_files_per_trigger)
+    writer = pages.writeStream.foreachBatch(lambda batch, _: _store(batch, items_path, rejects_path))
+    run_available(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return spark.read.schema(ITEM_SCHEMA).parquet(items_path), spark.read.schema(REJECT_SCHEMA).parquet(rejects_path)
 
 
-def response_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_dir(spark, "response_ingest")
+def response_stream_ingest_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Ingest the dataset responses; with the ``output`` of an earlier run, only those landed since."""
+    out = output or fresh_dir(spark, "response_ingest")
     items, _ = run_ingest(
-        spark, root, f"{out}/items", f"{out}/rejects", f"{out}/checkpoint", file_glob="dataset_pages.parquet"
+        spark, stream_path(root, "dataset_pages"), f"{out}/items", f"{out}/rejects", f"{out}/checkpoint"
     )
     return items.select(*ITEM_COLUMNS)

@@ -9,9 +9,9 @@ watermark.  Only terminal polls reach the state store, so runs that never
 finish hold no state.  Everything runs in the JVM; no Python worker is
 involved.
 
-A bounded replay (``availableNow``) stops with the watermark still behind the
-newest polls; :func:`finish_completions` then settles the runs still held,
-from the newest slice of the polls only.
+What the stream emits serves readers that follow it.  Once the input is complete,
+the runs are settled from the whole table, so polls that landed later than the
+allowed lateness count as well, and runs still held by the watermark appear.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ from inventa import schemas
 from inventa.config import fresh_dir
 from inventa.functions.text import embedded_error_text
 from inventa.plans.refresh import REFRESH_COMPLETION_SQL, completions, poll_first_items
-from inventa.streaming.sources import landed_stream, run_available
+from inventa.sources.landed import stream_path
+from inventa.streaming.sources import landed_files, landed_stream, run_available, settle
 
 LATENESS = "24 hours"
-# A backlog is processed in micro-batches of at most this many files.
-MAX_FILES_PER_TRIGGER = 1000
 TERMINAL = ("Completed", "Failed")
 
 COMPLETION_COLUMNS = ["datasetId", "runId", "observedAt", "status", "startTime", "endTime"]
@@ -81,22 +80,13 @@ def completion_stream(polls: DataFrame, lateness: str = LATENESS) -> DataFrame:
     )
 
 
-def finish_completions(polls: DataFrame, emitted: DataFrame, watermark: str | None, margin_hours: int = 48) -> DataFrame:
-    """Runs a bounded replay left in state: first terminal polls of runs not yet emitted.
-
-    Only polls observed at most ``margin_hours`` before the final watermark are
-    read (a pushed-down filter), because every older run was already emitted.
-    """
-    recent = polls
-    if watermark:
-        bound = F.to_timestamp(F.lit(watermark)) - F.expr(f"INTERVAL {int(margin_hours)} HOURS")
-        recent = polls.where(F.col("observed_at") >= bound)
-    done = completions(recent)
-    rest = done.join(emitted.select("datasetId", "runId"), ["datasetId", "runId"], "left_anti")
-    return rest.select(
-        "datasetId", "runId", "observedAt", "status", "startTime", "endTime", "workspaceId",
-        "errorText",
-    )
+def _append_once(batch: DataFrame, table: str) -> None:
+    """Append the runs that ``table`` does not hold yet, so each stands once whatever is polled or run again."""
+    spark = batch.sparkSession
+    fields = [c for c in batch.columns if c not in ("datasetId", "runId")]
+    first = batch.groupBy("datasetId", "runId").agg(F.min(F.struct("observedAt", *[c for c in fields if c != "observedAt"])).alias("f"))
+    new = first.join(spark.read.schema(OUTPUT_SCHEMA).parquet(table).select("datasetId", "runId"), ["datasetId", "runId"], "left_anti")
+    new.select("datasetId", "runId", *[f"f.{c}" for c in fields]).select(*batch.columns).write.mode("append").parquet(table)
 
 
 def run_completions(
@@ -106,45 +96,34 @@ def run_completions(
     checkpoint: str,
     *,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
     lateness: str = LATENESS,
     finish: bool = True,
     status: str | None = None,
 ) -> DataFrame:
     """Process the poll files available in ``source``; returns every run emitted so far.
 
-    Emitted runs are appended to the Parquet table at ``output/emitted`` (the
-    file sink commits each micro-batch exactly once, and the checkpoint makes a
-    restart resume where it stopped).  With ``finish`` the input is treated as
-    complete: runs still waiting for the watermark are settled from the
-    newest polls and written to ``output/finished``.  With ``status`` only
-    runs ending in that status are kept (alerts on ``'Failed'``).
+    Runs are appended to the Parquet table at ``output/emitted``, each once: a
+    run that is there already is not appended again, and the checkpoint makes a
+    restart resume where it stopped.  With ``finish`` the input is treated as
+    complete: the result is settled from the whole table, written below
+    ``output/settled`` and returned.  With ``status`` only runs ending in that
+    status are kept (alerts on ``'Failed'``).  ``max_files_per_trigger`` bounds a
+    micro-batch; rows older than the allowed lateness then wait for the settlement.
     """
-    polls = landed_stream(spark, source, schemas.REFRESH_POLLS, file_glob, max_files_per_trigger)
-    runs = completion_stream(polls, lateness)
+    emitted = f"{output}/emitted"
+    spark.createDataFrame([], OUTPUT_SCHEMA).write.mode("ignore").parquet(emitted)
+    runs = completion_stream(landed_stream(spark, source, schemas.REFRESH_POLLS, file_glob, max_files_per_trigger), lateness)
     if status is not None:
         runs = runs.where(F.col("status") == F.lit(status))
-    query = (
-        runs
-        .writeStream.format("parquet")
-        .option("path", f"{output}/emitted")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    watermark = run_available(query)
-    emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{output}/emitted")
+    writer = runs.writeStream.foreachBatch(lambda batch, _: _append_once(batch, emitted))
+    run_available(writer.option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
     if not finish:
-        return emitted
-    reader = spark.read.schema(schemas.REFRESH_POLLS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    rest = finish_completions(reader.parquet(source), emitted, watermark)
+        return spark.read.schema(OUTPUT_SCHEMA).parquet(emitted)
+    done = completions(landed_files(spark, source, schemas.REFRESH_POLLS, file_glob))
     if status is not None:
-        rest = rest.where(F.col("status") == F.lit(status))
-    rest.select(*emitted.columns).write.mode("errorifexists").parquet(f"{output}/finished")
-    return emitted.unionByName(spark.read.schema(OUTPUT_SCHEMA).parquet(f"{output}/finished"))
+        done = done.where(F.col("status") == F.lit(status))
+    return settle(done, output)
 
 
 # Hourly status counts
@@ -197,15 +176,14 @@ def run_status_windows(
     checkpoint: str,
     *,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
     lateness: str = LATENESS,
     finish: bool = True,
-    margin_hours: int = 48,
 ) -> DataFrame:
     """Process the available poll files; returns every window emitted so far.
 
-    With ``finish`` the input is treated as complete and the windows still
-    open are computed from the newest polls (``output/finished``).
+    With ``finish`` the input is treated as complete: all windows are settled from
+    the whole table, written below ``output/settled`` and returned.
     """
     polls = landed_stream(spark, source, schemas.REFRESH_POLLS, file_glob, max_files_per_trigger)
     query = (
@@ -217,39 +195,29 @@ def run_status_windows(
         .trigger(availableNow=True)
         .start()
     )
-    watermark = run_available(query)
-    emitted = spark.read.schema(WINDOW_SCHEMA).parquet(f"{output}/emitted")
+    run_available(query)
     if not finish:
-        return emitted
-    reader = spark.read.schema(schemas.REFRESH_POLLS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    polls_now = reader.parquet(source)
-    if watermark:
-        bound = F.to_timestamp(F.lit(watermark)) - F.expr(f"INTERVAL {int(margin_hours)} HOURS")
-        polls_now = polls_now.where(F.col("observed_at") >= bound)
-    rest = status_windows(polls_now).join(emitted.select("window_start", "status"), ["window_start", "status"], "left_anti")
-    rest.write.mode("errorifexists").parquet(f"{output}/finished")
-    return emitted.unionByName(spark.read.schema(WINDOW_SCHEMA).parquet(f"{output}/finished"))
-
-
-# Entry points over a folder of landed tables
-
-def refresh_completion_job(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_dir(spark, "refresh_completion")
-    runs = run_completions(spark, root, out, f"{out}/checkpoint", file_glob="refresh_polls.parquet")
+        return spark.read.schema(WINDOW_SCHEMA).parquet(f"{output}/emitted")
+    return settle(status_windows(landed_files(spark, source, schemas.REFRESH_POLLS, file_glob)), output)
+
+
+# Entry points over a folder of landed tables.  A run with the ``output`` of an earlier one resumes it.
+
+def refresh_completion_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    out = output or fresh_dir(spark, "refresh_completion")
+    runs = run_completions(spark, stream_path(root, "refresh_polls"), out, f"{out}/checkpoint")
     return runs.select(*COMPLETION_COLUMNS)
 
 
-def refresh_failure_alerts_job(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_dir(spark, "refresh_alerts")
-    alerts = run_completions(spark, root, out, f"{out}/checkpoint", file_glob="refresh_polls.parquet", status="Failed")
+def refresh_failure_alerts_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    out = output or fresh_dir(spark, "refresh_alerts")
+    alerts = run_completions(spark, stream_path(root, "refresh_polls"), out, f"{out}/checkpoint", status="Failed")
     return alerts.select(*ALERT_COLUMNS)
 
 
-def refresh_status_windows_job(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_dir(spark, "refresh_status_windows")
-    return run_status_windows(spark, root, out, f"{out}/checkpoint", file_glob="refresh_polls.parquet")
+def refresh_status_windows_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    out = output or fresh_dir(spark, "refresh_status_windows")
+    return run_status_windows(spark, stream_path(root, "refresh_polls"), out, f"{out}/checkpoint")
 
 
 # Reference SQL (DuckDB) for the final results of the streams over the whole table.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,19 @@ def landed_stream(
     return reader.parquet(folder)
 
 
+def landed_files(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None) -> DataFrame:
+    """The files that :func:`landed_stream` reads, as a batch."""
+    reader = spark.read.schema(schema)
+    return (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(folder)
+
+
+def settle(result: DataFrame, output: str) -> DataFrame:
+    """Write a final result to a new folder below ``output/settled`` and read it back."""
+    path = f"{output}/settled/{uuid.uuid4().hex[:12]}"
+    result.write.parquet(path)
+    return result.sparkSession.read.schema(result.schema).parquet(path)
+
+
 def run_available(query: StreamingQuery) -> str | None:
     """Wait for an ``availableNow`` query to finish; returns its last event-time watermark.
 

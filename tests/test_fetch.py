@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from inventa.plans import fetching
-from inventa.sources.fetch import RecordedTransport, fanout_fetch, land_responses, record_answers
+from inventa.sources.fetch import fanout_fetch, land_responses
+from tests.recorded_transport import RecordedTransport, record_answers
 
 
 def _recorded(spark, rows):

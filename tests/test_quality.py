@@ -6,31 +6,27 @@ from inventa.operators.quality import check_columns, null_or_empty_check
 
 
 @pytest.fixture()
-def sample(spark):
+def orders(spark):
+    """Made-up orders: an empty and a blank note, a zero amount, and nulls."""
     return spark.createDataFrame(
-        [("a", "1", None, "1"), ("b", "2", 1, "2"), ("c", None, 2, "3"), ("d", "4", 3, None), ("e", "", None, "abcd"),
-         ("f", "  ", 0, "False")],
-        "col_name string, col_1 string, col_2 long, col_3 string",
+        [(10, "fragile", 2.5), (11, "", 0.0), (12, " ", None), (13, None, None)], "order_no int, note string, amount double"
     )
 
 
-def test_one_column(sample):
-    got = {r["col_name"]: r["col_1_check"] for r in null_or_empty_check(sample, "col_1").collect()}
-    assert got == {"a": None, "b": None, "c": "column col_1 is null or empty", "d": None,
-                   "e": "column col_1 is null or empty", "f": None}
+def test_one_column(orders):
+    found = {r["order_no"]: r["note_check"] for r in null_or_empty_check(orders, "note").collect()}
+    flag = "column note is null or empty"
+    assert found == {10: None, 11: flag, 12: None, 13: flag}
 
 
-def test_all_columns_by_default_and_by_position(sample):
-    out = check_columns(sample)
-    assert out.columns == sample.columns + [f"{c}_check" for c in sample.columns]
-    rows = {r["col_name"]: r for r in out.collect()}
-    assert rows["a"]["col_2_check"] == "column col_2 is null or empty"
-    assert rows["f"]["col_2_check"] is None and rows["f"]["col_3_check"] is None
-    assert rows["d"]["col_3_check"] == "column col_3 is null or empty"
-    by_position = check_columns(sample, [1, "col_3"])
-    assert by_position.columns == sample.columns + ["col_1_check", "col_3_check"]
-    plan = by_position._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+def test_all_columns_by_default_and_by_position(orders):
+    out = check_columns(orders)
+    assert out.columns == orders.columns + [f"{c}_check" for c in orders.columns]
+    flagged = {r["order_no"]: [c for c in orders.columns if r[f"{c}_check"]] for r in out.collect()}
+    assert flagged == {10: [], 11: ["note"], 12: ["amount"], 13: ["note", "amount"]}
+    chosen = check_columns(orders, [0, "amount"])
+    assert chosen.columns == orders.columns + ["order_no_check", "amount_check"]
+    assert "EvalPython" not in chosen._jdf.queryExecution().executedPlan().toString()
 
 
 def test_duplicate_names_are_rejected(spark):

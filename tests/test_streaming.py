@@ -124,3 +124,33 @@ def test_ingest_equals_unnest_after_restart_and_relanding(spark, roots, scratch,
     items, rejects = ingest.run_ingest(spark, source, *args, file_glob="part*.parquet", max_files_per_trigger=2)
     assert_same(items.select(*ingest.ITEM_COLUMNS), root, inventory.ENVELOPE_UNNEST_SQL)
     assert_same(rejects, root, inventory.RESPONSE_REJECTS_SQL)
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_jobs_read_files_and_folders_alike_and_resume(spark, roots, scratch, parts):
+    root = roots["sf0.001"]
+    for table in ("refresh_polls", "dataset_pages"):
+        rows = spark.read.parquet(f"{root}/{table}.parquet")
+        if parts == 1:
+            os.makedirs(f"{scratch}/in", exist_ok=True)
+            shutil.copy(f"{root}/{table}.parquet", f"{scratch}/in/{table}.parquet")
+        else:
+            rows.repartition(parts).write.parquet(f"{scratch}/in/{table}.parquet")
+    for _ in range(2):  # the second run finds nothing new
+        runs = stream_refresh.refresh_completion_job(spark, f"{scratch}/in", f"{scratch}/runs")
+        assert_same(runs, root, refresh.REFRESH_COMPLETION_SQL)
+        items = ingest.response_stream_ingest_job(spark, f"{scratch}/in", f"{scratch}/items")
+        assert_same(items, root, inventory.ENVELOPE_UNNEST_SQL)
+
+
+def test_run_polled_again_much_later_is_emitted_once(spark, scratch):
+    """Made-up polls: one run seen completed twice, 30 hours apart, then another run days later."""
+    body = '{"value":[{"status":"Completed","startTime":"2026-05-01T00:00:00Z"}]}'
+    landed = [("r1", 1), ("r1", 31), ("r2", 200), ("r3", 400)]
+    for i, (run, hour) in enumerate(landed):
+        row = [("w", "d", run, i, 200, body, hour * 3600)]
+        df = spark.createDataFrame(row, "workspace_id string, dataset_id string, run_id string, seq long, status_code int, body string, s long")
+        df = df.select("workspace_id", "dataset_id", "run_id", F.timestamp_seconds("s").alias("observed_at"), "seq", "status_code", "body")
+        df.write.mode("append").parquet(f"{scratch}/polls")
+        emitted = stream_refresh.run_completions(spark, f"{scratch}/polls", f"{scratch}/out", f"{scratch}/ck", finish=False)
+    assert sorted(r.runId for r in emitted.collect()) == ["r1", "r2"]
