@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventa import schemas
+from inventa.config import shared_dir
 from inventa.functions.text import url_segment
 from inventa.operators.envelope import usable_payloads
 from inventa.operators.graph import connected_components
@@ -77,10 +78,19 @@ def asset_counts(s: Snapshot) -> DataFrame:
     )
 
 
+def own_shuffle(once: DataFrame) -> DataFrame:
+    """Rows just made unique on a key, stored before a join on that key.
+
+    Spark splits a hot key only if both sides are shuffled for the join itself.
+    """
+    shared_dir(once.sparkSession)
+    return once.checkpoint()
+
+
 def orphan_reports(s: Snapshot) -> DataFrame:
     listed = s.dataset_items(dedup=False).where(F.col("id").isNotNull()).select(F.col("id").alias("datasetId")).distinct()
     reports = s.report_list().where(F.col("datasetId").isNotNull())
-    return reports.join(listed, "datasetId", "left_anti").select("reportId", "reportName", "datasetId", "workspaceId")
+    return reports.join(own_shuffle(listed), "datasetId", "left_anti").select("reportId", "reportName", "datasetId", "workspaceId")
 
 
 def unused_datasets(s: Snapshot) -> DataFrame:
@@ -141,8 +151,8 @@ def dataset_names(s: Snapshot) -> DataFrame:
 
 
 def report_lineage(s: Snapshot) -> DataFrame:
-    names = s.workspaces()
-    return s.report_list().join(dataset_names(s), "datasetId", "left").join(names, "workspaceId", "left").select(
+    names = own_shuffle(s.workspaces())
+    return s.report_list().join(own_shuffle(dataset_names(s)), "datasetId", "left").join(names, "workspaceId", "left").select(
         "reportId", "reportName", "webUrl", "datasetId", "workspaceId", "datasetName", "workspaceName"
     )
 

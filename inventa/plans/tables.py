@@ -240,11 +240,14 @@ def merge_snapshot(spark: SparkSession, table: str, dataset_pages: DataFrame, mi
         F.least("c.first_seen", "n.seen").alias("first_seen"),
         F.greatest("c.last_seen", "n.seen").alias("last_seen"),
     )
-    newest = F.greatest(spark.table(table).select(F.max("last_seen")).scalar(), snapshot_literal(micros))
-    final = merged.withColumn("is_current", F.col("last_seen") == newest)
+    # kept with the table, because a snapshot that lists nothing leaves no trace in its rows
+    kept = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quoted(table)}").collect()}
+    newest = max(int(kept.get("newest_snapshot", micros)), micros)
+    final = merged.withColumn("is_current", F.col("last_seen") == snapshot_literal(newest))
     final_path = fresh_dir(spark, "dataset_history")
     final.write.parquet(final_path)
     spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION '{final_path}'")
+    spark.sql(f"ALTER TABLE {quoted(table)} SET TBLPROPERTIES ('newest_snapshot' = '{newest}')")
     spark.catalog.refreshTable(table)
 
 
