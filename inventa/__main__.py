@@ -1,9 +1,10 @@
 """Run one job over a folder of landed tables and write its result.
 
-    spark-submit --py-files inventa.zip -m inventa JOB ROOT OUTPUT [--format parquet] [--files N]
+    spark-submit --py-files inventa.zip -m inventa JOB ROOT OUTPUT [--format parquet] [--files N] [--set NAME=VALUE]
 
 ``JOB`` is a job name such as ``dataset_list`` or ``refresh_failure_risk``
-(``--list`` prints them all).  The session comes from ``spark-submit`` or the
+(``--list`` prints them all).  Jobs that keep tables or stream checkpoints continue
+from an earlier run when ``--set`` names the same place again.  The session comes from ``spark-submit`` or the
 environment; set ``spark.checkpoint.dir`` to a shared folder on a cluster.
 """
 
@@ -21,6 +22,9 @@ _MODULES = [
     "inventa.plans.history",
     "inventa.plans.provisioning",
     "inventa.plans.quality",
+    "inventa.plans.adherence",
+    "inventa.plans.capacity",
+    "inventa.plans.followup",
     "inventa.plans.risk",
     "inventa.plans.usage",
     "inventa.streaming.refresh",
@@ -47,6 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--files", type=int, default=None, help="bound on the number of output files")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE",
+        help="a further argument of the job, for example database=inventory or output=/data/streams/completion",
+    )
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list:
@@ -59,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"inventa-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.root)
+    result = registry[args.job](spark, args.root, **dict(pair.split("=", 1) for pair in args.set))
     out = result.repartition(args.files) if args.files else result
     out.write.format(args.format).mode("errorifexists").save(args.output)
     return 0

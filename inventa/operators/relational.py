@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inventa.config import shared_dir
+
 
 def union_records(*frames: DataFrame) -> DataFrame:
     """UNION ALL by column name; absent columns are NULL and duplicates stay."""
@@ -37,6 +39,15 @@ def text_key(c: str | Column) -> Column:
     return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
+def own_shuffle(once: DataFrame) -> DataFrame:
+    """Rows just made unique on a key, stored before a join on that key.
+
+    Spark splits a hot key only if both sides are shuffled for the join itself.
+    """
+    shared_dir(once.sparkSession)
+    return once.checkpoint()
+
+
 def running_total(df: DataFrame, order: Sequence[str], value: str, partitions: int, name: str = "running") -> DataFrame:
     """Adds ``name``: the sum of ``value`` over all rows up to this one in ``order`` (ties by an id).
 
@@ -133,3 +144,33 @@ def with_prior(df: DataFrame, key: str, order: str, value: str, partitions: int)
         F.when(F.col("_ln") > 0, F.col("_lo")).otherwise(F.col("_prev")[order]).alias("prev_order"),
         F.when(F.col("_ln") > 0, F.col("_lv")).otherwise(F.col("_prev")[value]).alias("prev_value"),
     )
+
+
+def with_next(df: DataFrame, key: str, order: Sequence[str], value: str, partitions: int, name: str = "next") -> DataFrame:
+    """Adds ``name``: the first non-NULL ``value`` at or after each row within its ``key`` in ``order``.
+
+    ``key`` is a text column without NULLs.  Rows are range-partitioned by (key, order,
+    unique id), so a key holding a third of all rows is spread over many tasks.  Only the
+    last key of a partition can go on in the next ones; what it finds there is read from a
+    table with one row per partition, whose size ``partitions`` bounds.  The partitioned
+    rows are checkpointed so every pass reads the same rows in the same partitions.
+    """
+    shared_dir(df.sparkSession)
+    keyed = df.withColumn("_uid", F.monotonically_increasing_id())
+    ranged = keyed.repartitionByRange(int(partitions), key, *order, "_uid").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    back = [F.col(c).desc() for c in (*order, "_uid")]
+    upward = Window.partitionBy("_pid", key).orderBy(*back).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_here", F.last(value, ignorenulls=True).over(upward))
+
+    earliest = F.min(F.when(F.col(value).isNotNull(), F.struct(*order, "_uid", value))).alias("_v")
+    heads = ranged.groupBy("_pid", key).agg(earliest).groupBy("_pid").agg(
+        F.min_by("_v", key).alias("_v"), F.min(key).alias("_first"), F.max(key).alias("_last_key")
+    )
+    # per partition, what its first key finds from there on; the partition before hands it to its last key
+    onward = Window.partitionBy("_first").orderBy(F.col("_pid").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    heads = heads.withColumn("_found", F.last(f"_v.{value}", ignorenulls=True).over(onward))
+    after = F.lead(F.struct("_first", "_found")).over(Window.orderBy("_pid"))
+    carried = heads.select("_pid", F.col("_last_key").alias("_k"), after.alias("_a")).where("_a._first = _k")
+    carried = carried.select("_pid", "_k", F.col("_a._found").alias("_later"))
+    out = local.join(F.broadcast(carried), (local["_pid"] == carried["_pid"]) & (local[key] == carried["_k"]), "left")
+    return out.select(*df.columns, F.coalesce("_here", "_later").alias(name))

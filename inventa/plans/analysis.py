@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventa import schemas
-from inventa.config import shared_dir
 from inventa.functions.text import url_segment
 from inventa.operators.envelope import usable_payloads
 from inventa.operators.graph import connected_components
-from inventa.operators.relational import last_value_by_key, text_key
+from inventa.operators.relational import last_value_by_key, own_shuffle, text_key
 from inventa.plans import sqltext as _q
 from inventa.plans.inventory import (
     DATASET_LIST_SQL,
@@ -78,15 +77,6 @@ def asset_counts(s: Snapshot) -> DataFrame:
     )
 
 
-def own_shuffle(once: DataFrame) -> DataFrame:
-    """Rows just made unique on a key, stored before a join on that key.
-
-    Spark splits a hot key only if both sides are shuffled for the join itself.
-    """
-    shared_dir(once.sparkSession)
-    return once.checkpoint()
-
-
 def orphan_reports(s: Snapshot) -> DataFrame:
     listed = s.dataset_items(dedup=False).where(F.col("id").isNotNull()).select(F.col("id").alias("datasetId")).distinct()
     reports = s.report_list().where(F.col("datasetId").isNotNull())
@@ -170,7 +160,7 @@ def asset_catalog(s: Snapshot, schedule_bodies: DataFrame, refresh_history: Data
         F.col("dataset_id").alias("datasetId"), F.col("status").alias("last_status"), F.col("startTime").alias("last_start")
     )
     out = (
-        one.join(s.workspaces(), "workspaceId", "left")
+        one.join(own_shuffle(s.workspaces()), "workspaceId", "left")
         .join(reports, "datasetId", "left")
         .join(sched, "datasetId", "left")
         .join(latest, "datasetId", "left")
@@ -224,7 +214,7 @@ def inventory_changes(spark: SparkSession, root: str) -> DataFrame:
         return p.select(F.lit(kind).alias("kind"), F.col("workspace_id").alias("parent"), F.lit(True).alias("refetched")).distinct()
 
     refetched = fetched(ds_pages, "dataset").unionByName(fetched(rp_pages, "report"))
-    per = per.withColumn("parent", F.col("o.parent")).join(refetched, ["kind", "parent"], "left")
+    per = per.withColumn("parent", F.col("o.parent")).join(own_shuffle(refetched), ["kind", "parent"], "left")
     change = (
         F.when(F.col("o").isNull(), F.lit("added"))
         .when(F.col("n").isNull() & ((F.col("kind") == "workspace") | F.col("refetched").isNotNull()), F.lit("removed"))
@@ -258,10 +248,23 @@ def null_report(s: Snapshot) -> DataFrame:
     return out
 
 
+def workspace_ties(s: Snapshot, nodes: DataFrame) -> DataFrame:
+    """Workspace pairs ``a, b`` that connect the same workspaces as all pairs of report and dataset home.
+
+    The workspaces among ``nodes`` that list or use a dataset are all connected as soon as one of
+    them lists it and one uses it, so each is tied to the dataset's smallest home only.
+    """
+    homes = s.dataset_items(dedup=False).select(F.col("id").alias("datasetId"), F.col("workspace_id").alias("node"), F.lit(True).alias("home"))
+    users = s.report_items(dedup=False).select("datasetId", F.col("workspace_id").alias("node"), F.lit(False).alias("home"))
+    touches = homes.unionByName(users).where(F.col("datasetId").isNotNull()).distinct().join(nodes, "node", "left_semi")
+    centres = touches.groupBy("datasetId").agg(F.min(F.when(F.col("home"), F.col("node"))).alias("b"), F.bool_and("home").alias("unused"))
+    centres = centres.where(F.col("b").isNotNull() & ~F.col("unused")).select("datasetId", "b")
+    return touches.join(own_shuffle(centres), "datasetId").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+
+
 def linked_groups(s: Snapshot) -> DataFrame:
-    nodes = s.workspaces().select(F.col("workspaceId").alias("node"))
-    edges = cross_workspace(s).select(F.col("reportWorkspaceId").alias("a"), F.col("datasetWorkspaceId").alias("b"))
-    comp = connected_components(nodes, edges)
+    nodes = own_shuffle(s.workspaces().select(F.col("workspaceId").alias("node")))
+    comp = connected_components(nodes, workspace_ties(s, nodes))
     size = comp.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return comp.join(size, "group_id").select(F.col("node").alias("workspaceId"), "group_id", "group_size")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inventa.config import shared_dir
-from inventa.functions.text import embedded_error_text, iso_weekday, parse_instant, utc_date, utc_minute_of_day
+from inventa.functions.text import embedded_error_text, parse_instant, utc_date
 from inventa.operators.relational import max_consecutive_gap, running_total
 from inventa.plans import sqltext as _q
 from inventa.plans.inventory import dataset_items
@@ -204,55 +204,6 @@ def refresh_gaps(refreshes: DataFrame, partitions: int | None = None) -> DataFra
     )
 
 
-WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
-
-
-def schedule_adherence(schedule_bodies: DataFrame, refresh_history: DataFrame, tolerance_minutes: int = 60) -> DataFrame:
-    """For each scheduled slot of a dataset, the scheduled refreshes that started in it.
-
-    A refresh of type ``Scheduled`` fits a slot when it starts on the slot's
-    weekday within ``tolerance_minutes`` after the slot time.  Schedule times
-    are read as UTC; time-zone names are not translated.  ``expected_runs`` is
-    the number of times the slot occurred between the dataset's first and last
-    observed refresh start, so ``adherence`` is the fraction of occurrences
-    with a fitting refresh.
-    """
-    hh = F.regexp_extract("slot_time", r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$", 1)
-    mm = F.regexp_extract("slot_time", r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$", 2)
-    slot_minute = F.when(hh != "", hh.cast("int") * 60 + mm.cast("int"))
-    slots = schedule_slots(schedule_bodies).withColumn("slot_minute", slot_minute)
-    day_names = F.array(*[F.lit(d) for d in WEEKDAYS])
-    refreshes = distinct_refreshes(refresh_history)
-    t = parse_instant("startTime")
-    starts = refreshes.select("dataset_id", "refreshType", t.alias("t")).where(F.col("t").isNotNull())
-    span = starts.groupBy("dataset_id").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
-    sched = starts.where(F.col("refreshType") == "Scheduled").select(
-        "dataset_id",
-        F.get(day_names, iso_weekday(utc_date("t"))).alias("slot_day"),
-        utc_minute_of_day("t").alias("minute"),
-        utc_date("t").alias("d"),
-    )
-    fits = slots.join(sched, ["dataset_id", "slot_day"], "inner").where(
-        (F.col("minute") >= F.col("slot_minute")) & (F.col("minute") < F.col("slot_minute") + tolerance_minutes)
-    )
-    seen = fits.groupBy("dataset_id", "slot_day", "slot_time").agg(F.countDistinct("d").alias("runs_in_slot"))
-    occ = F.size(
-        F.filter(
-            F.sequence(utc_date("first_t"), utc_date("last_t")),
-            lambda d: F.get(day_names, iso_weekday(d)) == F.col("slot_day"),
-        )
-    )
-    out = slots.join(span, "dataset_id", "left").join(seen, ["dataset_id", "slot_day", "slot_time"], "left")
-    out = out.select(
-        F.col("dataset_id").alias("datasetId"), "slot_day", "slot_time",
-        F.coalesce(occ, F.lit(0)).cast("long").alias("expected_runs"),
-        F.coalesce("runs_in_slot", F.lit(0)).cast("long").alias("runs_in_slot"),
-    )
-    return out.withColumn(
-        "adherence", F.when(F.col("expected_runs") > 0, F.least(F.lit(1.0), F.col("runs_in_slot") / F.col("expected_runs")))
-    )
-
-
 # Entry points
 
 def _refreshes(spark: SparkSession, root: str) -> DataFrame:
@@ -307,10 +258,6 @@ def refresh_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return refresh_gaps(_refreshes(spark, root))
 
 
-def schedule_adherence_job(spark: SparkSession, root: str) -> DataFrame:
-    return schedule_adherence(read_table(spark, root, "schedule_bodies"), read_table(spark, root, "refresh_history"))
-
-
 # Reference SQL (DuckDB).
 
 _H = _q.items(_q.usable("refresh_history", dedup=False), "workspace_id, dataset_id, seq", {**_q.REFRESH_FIELDS})

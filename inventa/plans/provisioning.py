@@ -13,7 +13,7 @@ from inventa import schemas
 from inventa.functions.responses import is_json_object, status_ok
 from inventa.functions.text import endpoint_url
 from inventa.operators.envelope import envelope_unnest, parse_once, usable_payloads
-from inventa.operators.relational import text_key
+from inventa.operators.relational import own_shuffle, text_key
 from inventa.plans import sqltext as _q
 from inventa.sources.landed import at_snapshot, read_table
 
@@ -112,8 +112,8 @@ def missing_grants(requests: DataFrame, access_pages: DataFrame) -> DataFrame:
     listed = latest.select("workspaceId")
     req = requests.select("workspaceId", "principalType", "principal", "accessRight").withColumn("key", text_key("principal"))
     return (
-        req.join(listed, "workspaceId", "left_semi")
-        .join(present, ["workspaceId", "key", "accessRight"], "left_anti")
+        req.join(own_shuffle(listed), "workspaceId", "left_semi")
+        .join(own_shuffle(present), ["workspaceId", "key", "accessRight"], "left_anti")
         .select("workspaceId", "principalType", "principal", "accessRight")
     )
 

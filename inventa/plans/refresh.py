@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from inventa import schemas
 from inventa.functions.text import embedded_error_text, endpoint_url, join_array, parse_instant
 from inventa.operators.envelope import envelope_unnest, parse_once, usable_payloads
+from inventa.operators.relational import own_shuffle
 from inventa.plans import sqltext as _q
 from inventa.plans.inventory import dataset_items, workspace_items
 from inventa.sources.landed import read_table
@@ -41,13 +42,13 @@ def refresh_schedule(schedule_bodies: DataFrame) -> DataFrame:
 
 
 def latest_schedules(schedule_bodies: DataFrame) -> DataFrame:
-    """dataset_id with the days and times arrays of its latest usable schedule."""
+    """dataset_id with the days, times, enabled flag and time zone of its latest usable schedule."""
     bodies = usable_payloads(
         schedule_bodies.select(*DATASET_KEYS, "status_code", "body"),
         schemas.SCHEDULE_BODY, DATASET_KEYS, envelope=False, dedup=False,
     )
-    last = bodies.groupBy("dataset_id").agg(F.max(F.struct("seq", "days", "times")).alias("s"))
-    return last.select("dataset_id", F.col("s.days").alias("days"), F.col("s.times").alias("times"))
+    last = bodies.groupBy("dataset_id").agg(F.max(F.struct("seq", "days", "times", "enabled", "localTimeZoneId")).alias("s"))
+    return last.select("dataset_id", "s.days", "s.times", "s.enabled", "s.localTimeZoneId")
 
 
 # Histories
@@ -105,6 +106,7 @@ def resolve_workspaces(targets: DataFrame, workspace_ids: DataFrame) -> DataFram
     ids = workspace_ids.select(F.col("workspaceId").alias("resolvedWorkspaceId")).where(
         F.col("resolvedWorkspaceId").isNotNull()
     ).distinct()
+    ids = own_shuffle(ids)
     return targets.join(ids, targets["workspaceId"] == ids["resolvedWorkspaceId"], "left")
 
 
@@ -121,12 +123,13 @@ def resolve_refreshable(targets: DataFrame, datasets: DataFrame) -> DataFrame:
         .select(F.col("workspace_id").alias("_w"), F.col("id").alias("resolvedDatasetId"))
         .distinct()
     )
+    ok = own_shuffle(ok)
     cond = (targets["workspaceId"] == ok["_w"]) & (targets["datasetId"] == ok["resolvedDatasetId"])
     return targets.join(ok, cond, "left").drop("_w")
 
 
-def resolve_targets(refresh_targets: DataFrame, workspace_pages: DataFrame, dataset_pages: DataFrame) -> DataFrame:
-    """Distinct targets with ``workspace_known`` and ``refreshable`` flags.
+def with_target_flags(targets: DataFrame, workspace_pages: DataFrame, dataset_pages: DataFrame) -> DataFrame:
+    """Adds ``workspace_known`` and ``refreshable`` to rows with a ``workspaceId`` and a ``datasetId``.
 
     A workspace is known when a workspace item of the latest snapshot has its
     id; a dataset is refreshable there when an item with its id and
@@ -134,14 +137,26 @@ def resolve_targets(refresh_targets: DataFrame, workspace_pages: DataFrame, data
     Matching is exact text.
     """
     ws = workspace_items(workspace_pages, dedup=False).select(F.col("id").alias("workspaceId"))
-    resolved = resolve_refreshable(resolve_workspaces(_targets(refresh_targets), ws), dataset_items(dataset_pages, dedup=False))
+    resolved = resolve_refreshable(resolve_workspaces(targets, ws), dataset_items(dataset_pages, dedup=False))
     return resolved.select(
-        "workspaceId", "datasetId", "tableName",
+        *targets.columns,
         F.col("resolvedWorkspaceId").isNotNull().alias("workspace_known"),
         F.col("resolvedDatasetId").isNotNull().alias("refreshable"),
     )
 
 
+def resolve_targets(refresh_targets: DataFrame, workspace_pages: DataFrame, dataset_pages: DataFrame) -> DataFrame:
+    """Distinct targets with the flags of :func:`with_target_flags`."""
+    return with_target_flags(_targets(refresh_targets), workspace_pages, dataset_pages)
+
+
+def unresolved_reason() -> Column:
+    """Why a flagged target cannot be refreshed; NULL when it can."""
+    return F.when(~F.col("workspace_known"), F.lit("unknown_workspace")).when(
+        ~F.col("refreshable"), F.lit("dataset_not_refreshable_in_workspace")
+    )
+
+
 def refresh_body(table: str | Column) -> Column:
     """NULL for a whole-dataset refresh, else a full refresh of one table."""
     t = F.col(table) if isinstance(table, str) else table
@@ -160,11 +175,8 @@ def refresh_requests(resolved: DataFrame) -> DataFrame:
 
 
 def unresolved_targets(resolved: DataFrame) -> DataFrame:
-    bad = resolved.where(~(F.col("workspace_known") & F.col("refreshable")))
-    reason = F.when(~F.col("workspace_known"), F.lit("unknown_workspace")).otherwise(
-        F.lit("dataset_not_refreshable_in_workspace")
-    )
-    return bad.select("workspaceId", "datasetId", "tableName", reason.alias("reason"))
+    reasons = resolved.select("workspaceId", "datasetId", "tableName", unresolved_reason().alias("reason"))
+    return reasons.where(F.col("reason").isNotNull())
 
 
 def trigger_status(trigger_responses: DataFrame) -> DataFrame:

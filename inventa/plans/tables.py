@@ -19,13 +19,12 @@ from pyspark.sql import types as T
 
 from inventa import schemas
 from inventa.config import fresh_dir
-from inventa.operators.envelope import PARSED, classify
+from inventa.operators.envelope import PARSED, classify, usable_payloads
 from inventa.plans import sqltext as _q
 from inventa.plans.inventory import (
     DATASET_LIST_SQL,
     REPORT_LIST_SQL,
     WORKSPACE_LIST_SQL,
-    dataset_items,
     dataset_list,
     datasets_to_list,
     report_list,
@@ -34,17 +33,18 @@ from inventa.plans.inventory import (
 )
 from inventa.sources.files import storage_inventory
 from inventa.sources.inline import inline_table
-from inventa.sources.landed import all_snapshots, read_table, resolve_snapshot, snapshot_literal
+from inventa.sources.landed import all_snapshots, latest_snapshots, read_table, resolve_snapshot, snapshot_literal
 
 
 def quoted(name: str) -> str:
     return ".".join(f"`{p.replace('`', '``')}`" for p in name.split("."))
 
 
-def create_database(spark: SparkSession, label: str = "inventory") -> str:
-    """A new database located under the shared folder; returns its name."""
-    name = f"{label}_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE DATABASE {quoted(name)} LOCATION '{fresh_dir(spark, name)}'")
+def create_database(spark: SparkSession, name: str | None = None) -> str:
+    """The database ``name``, created below the shared folder if absent; without a name, a new one.  Returns its name."""
+    name = name or f"inventory_{uuid.uuid4().hex[:10]}"
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE {quoted(name)} LOCATION '{fresh_dir(spark, name)}'")
     return name
 
 
@@ -125,28 +125,16 @@ def _snapshot_parts(pages: DataFrame, item_schema: T.StructType, at) -> tuple[Da
     return c, rejects, items
 
 
-def inventory_snapshot(
-    spark: SparkSession,
-    workspace_pages: DataFrame,
-    dataset_pages: DataFrame,
-    report_pages: DataFrame,
-    database: str,
-    snapshot=None,
-    files: int | None = None,
-) -> DataFrame:
-    """Build and overwrite the three inventory tables of one snapshot.
+def stage_snapshot(
+    workspace_pages: DataFrame, dataset_pages: DataFrame, report_pages: DataFrame, micros: int | None, new_path, files: int | None = None
+) -> tuple[dict[str, tuple[int, int]], dict[str, str], str]:
+    """Write one snapshot's rejects and, if there are none, its three lists to new folders.
 
-    Bad responses of the snapshot go to ``<database>.response_rejects`` with
-    their parent keys and seq.  When there is any, none of the three tables is
-    touched.  Otherwise each list is written to a new folder and only then
-    are the three tables pointed at their new folders, so a failed write never
-    leaves a half-replaced inventory.  Each body is parsed once.  Each table
-    gets at most ``files`` data files; without a bound, Spark's adaptive
-    rebalancing cuts the list into files of the advisory partition size, so
-    no single task writes a whole large list.  Returns one summary row per
-    list.
+    ``new_path(name)`` gives an unused folder.  Returns the rows and rejects of each list,
+    the folders of the lists (none when any response was rejected) and that of the
+    rejects.  Each body is parsed once.  Without a bound on ``files``, adaptive
+    rebalancing sizes the files, so no single task writes a whole large list.
     """
-    micros = resolve_snapshot(workspace_pages, snapshot)
     at = snapshot_literal(micros)
     ws_c, ws_rej, ws_items = _snapshot_parts(workspace_pages, schemas.WORKSPACE_ITEM, at)
     ds_c, ds_rej, ds_items = _snapshot_parts(dataset_pages, schemas.DATASET_ITEM, at)
@@ -161,38 +149,112 @@ def inventory_snapshot(
         .unionByName(ds_rej.withColumn("table_name", F.lit("dataset_list")))
         .unionByName(rp_rej.withColumn("table_name", F.lit("report_list")))
     )
+    spark = workspace_pages.sparkSession
     try:
-        table_overwrite(rejects, f"{database}.response_rejects")
-        counts = {
-            r["table_name"]: r["n"]
-            for r in spark.table(f"{database}.response_rejects").groupBy("table_name").agg(F.count("*").alias("n")).collect()
-        }
-        clean = sum(counts.values()) == 0
-        row_counts = {}
-        if clean:
-            staged = {}
-            for name, lst in lists.items():
-                path = fresh_dir(spark, name)
-                sized = lst.repartition(files) if files else lst.hint("rebalance")
-                sized.write.parquet(path)
-                staged[name] = path
-                row_counts[name] = spark.read.parquet(path).count()
-            for name, path in staged.items():
-                full = f"{database}.{name}"
-                if spark.catalog.tableExists(full):
-                    spark.sql(f"ALTER TABLE {quoted(full)} SET LOCATION '{path}'")
-                    spark.catalog.refreshTable(full)
-                else:
-                    cols = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in lists[name].schema.fields)
-                    spark.sql(f"CREATE TABLE {quoted(full)} ({cols}) USING parquet LOCATION '{path}'")
-        else:
-            for name, lst in lists.items():
-                row_counts[name] = lst.count()
+        rejects.write.parquet(rejects_path := new_path("response_rejects"))
+        found = spark.read.schema(rejects.schema).parquet(rejects_path).groupBy("table_name").count().collect()
+        rejected = {r["table_name"]: r["count"] for r in found}
+        staged, rows = {}, {}
+        for name, lst in lists.items():
+            if rejected:
+                rows[name] = lst.count()
+                continue
+            staged[name] = new_path(name)
+            sized = lst.repartition(files) if files else lst.hint("rebalance")
+            sized.write.parquet(staged[name])
+            rows[name] = spark.read.schema(lst.schema).parquet(staged[name]).count()
     finally:
         for c in (ws_c, ds_c, rp_c):
             c.unpersist()
-    rows = [(n, int(row_counts[n]), int(counts.get(n, 0)), clean) for n in INVENTORY_TABLES]
-    return inline_table(spark, rows, SUMMARY_SCHEMA)
+    return {n: (rows[n], rejected.get(n, 0)) for n in INVENTORY_TABLES}, staged, rejects_path
+
+
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make ``name`` the table of the Parquet files at ``path``, creating it if absent."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {quoted(name)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return
+    cols = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
+    spark.sql(f"CREATE TABLE {quoted(name)} ({cols}) USING parquet LOCATION '{path}'")
+
+
+def inventory_snapshot(
+    spark: SparkSession,
+    workspace_pages: DataFrame,
+    dataset_pages: DataFrame,
+    report_pages: DataFrame,
+    database: str,
+    snapshot=None,
+    files: int | None = None,
+) -> DataFrame:
+    """Build and overwrite the three inventory tables of one snapshot.
+
+    Bad responses of the snapshot go to ``<database>.response_rejects`` with
+    their parent keys and seq.  When there is any, none of the three tables is
+    touched.  Otherwise each list is written to a new folder and only then
+    are the three tables pointed at their new folders, so a failed write never
+    leaves a half-replaced inventory.  Each table gets at most ``files`` data
+    files.  Returns one summary row per list.
+    """
+    micros = resolve_snapshot(workspace_pages, snapshot)
+    counts, staged, rejects = stage_snapshot(
+        workspace_pages, dataset_pages, report_pages, micros, lambda name: fresh_dir(spark, name), files
+    )
+    for name, path in {"response_rejects": rejects, **staged}.items():
+        point_table(spark, f"{database}.{name}", path)
+    return inline_table(spark, [(n, *counts[n], bool(staged)) for n in INVENTORY_TABLES], SUMMARY_SCHEMA)
+
+
+# Kept inventory: loads every new snapshot once
+
+LOAD_LOG = T.StructType([
+    T.StructField("snapshot_at", T.TimestampType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("rejected", T.LongType()),
+    T.StructField("written", T.BooleanType()),
+    T.StructField("stored_rows", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("rejects_path", T.StringType()),
+])
+
+
+def load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The loads of a kept inventory, one row per snapshot and list; ``path`` holds the list's rows after that load."""
+    log = f"{folder.rstrip('/')}/log"
+    spark.createDataFrame([], LOAD_LOG).write.mode("ignore").parquet(log)
+    return spark.read.schema(LOAD_LOG).parquet(log)
+
+
+def kept_list(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """``workspace_list``, ``dataset_list`` or ``report_list`` as last loaded; None before the first good load."""
+    last = load_log(spark, folder).where(F.col("table_name") == name).orderBy(F.col("snapshot_at").desc()).first()
+    return spark.read.parquet(last["path"]) if last and last["path"] else None
+
+
+def inventory_catch_up(spark: SparkSession, workspace_pages: DataFrame, dataset_pages: DataFrame, report_pages: DataFrame, folder: str) -> DataFrame:
+    """Load every landed snapshot that ``folder`` has not loaded yet, oldest first; returns the log of all loads.
+
+    Each snapshot is written to new folders.  One row per list, added to the log in a single
+    file, then makes its three lists the kept ones together, or keeps the earlier ones if
+    any response was rejected.  A run that is stopped before that leaves no trace in the
+    log, so the next one loads the snapshot again.  Read the tables with :func:`kept_list`.
+    Folders of earlier loads stay until their owner removes them.
+    """
+    folder = folder.rstrip("/")
+    pages = (workspace_pages, dataset_pages, report_pages)
+    log = load_log(spark, folder)
+    done = set(all_snapshots(log))
+    for micros in sorted({m for p in pages for m in all_snapshots(p)} - done):
+        before = {r["table_name"]: r for r in load_log(spark, folder).orderBy("snapshot_at").collect()}
+        counts, staged, rejects = stage_snapshot(*pages, micros, lambda name: f"{folder}/{name}/{micros}-{uuid.uuid4().hex[:12]}")
+        rows = []
+        for name, (row_count, rejected) in counts.items():
+            kept = (row_count, staged[name]) if staged else (before[name]["stored_rows"], before[name]["path"]) if before else (0, None)
+            rows.append((name, rejected, bool(staged), *kept, rejects))
+        entry = inline_table(spark, rows, T.StructType(LOAD_LOG.fields[1:])).withColumn("snapshot_at", snapshot_literal(micros))
+        entry.select(LOAD_LOG.fieldNames()).coalesce(1).write.mode("append").parquet(f"{folder}/log")
+    return load_log(spark, folder)
 
 
 # Dataset history merge
@@ -207,64 +269,64 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def snapshot_datasets(dataset_pages: DataFrame, micros: int) -> DataFrame:
-    """One row per dataset id listed in a snapshot, with its last listing's name and workspace."""
-    items = dataset_items(dataset_pages, micros, dedup=False).where(F.col("id").isNotNull())
-    last = items.groupBy("id").agg(F.max(F.struct("seq", "pos", "name", "workspace_id")).alias("l"))
-    return last.select(
-        F.col("id").alias("datasetId"),
-        F.col("l.name").alias("datasetName"),
-        F.col("l.workspace_id").alias("listedWorkspaceId"),
-        snapshot_literal(micros).alias("seen"),
+def seen_datasets(dataset_pages: DataFrame) -> DataFrame:
+    """One row per dataset id listed in any snapshot given: when first and last, with its last listing's name and workspace."""
+    pages = dataset_pages.where(F.col("snapshot_at").isNotNull()).select("snapshot_at", "workspace_id", "seq", "status_code", "body")
+    items = usable_payloads(pages, schemas.WORKSPACE_ITEM, ("snapshot_at", "workspace_id", "seq"), dedup=False, error_key_allowed=True)
+    items = items.select("snapshot_at", "workspace_id", "seq", F.posexplode("value").alias("pos", "item")).where("item.id is not null")
+    return items.groupBy(F.col("item.id").alias("datasetId")).agg(
+        F.min("snapshot_at").alias("first_seen"),
+        F.max(F.struct("snapshot_at", "seq", "pos", F.col("item.name").alias("name"), "workspace_id")).alias("l"),
     )
 
 
-def merge_snapshot(spark: SparkSession, table: str, dataset_pages: DataFrame, micros: int) -> None:
-    """Upsert one snapshot into the history table keyed by datasetId.
+def merge_snapshots(spark: SparkSession, table: str, dataset_pages: DataFrame) -> None:
+    """Upsert the snapshots of ``dataset_pages`` into the history table keyed by datasetId, all in one pass.
 
-    Matches update last/first seen and, when the snapshot is not older than
+    Matches update last/first seen and, when the listing is not older than
     the stored last sighting, name and workspace; new ids are inserted; ids not
     listed stay.  ``is_current`` marks rows seen in the newest merged snapshot.
     Re-merging a snapshot gives the same table.  The new state is written to a
     fresh folder and the table is pointed at it, so the table is never read
     and overwritten by the same plan.
     """
-    cur = spark.table(table).alias("c")
-    new = snapshot_datasets(dataset_pages, micros).alias("n")
+    snapshots = latest_snapshots(dataset_pages)
+    if not snapshots:
+        return
+    cur, new = spark.table(table).alias("c"), seen_datasets(dataset_pages).alias("n")
     j = cur.join(new, F.col("c.datasetId") == F.col("n.datasetId"), "full_outer")
-    newer = F.col("n.seen").isNotNull() & (F.col("c.last_seen").isNull() | (F.col("n.seen") >= F.col("c.last_seen")))
+    seen = F.col("n.l.snapshot_at")
+    newer = seen.isNotNull() & (F.col("c.last_seen").isNull() | (seen >= F.col("c.last_seen")))
     merged = j.select(
         F.coalesce("n.datasetId", "c.datasetId").alias("datasetId"),
-        F.when(newer, F.col("n.datasetName")).otherwise(F.col("c.datasetName")).alias("datasetName"),
-        F.when(newer, F.col("n.listedWorkspaceId")).otherwise(F.col("c.listedWorkspaceId")).alias("listedWorkspaceId"),
-        F.least("c.first_seen", "n.seen").alias("first_seen"),
-        F.greatest("c.last_seen", "n.seen").alias("last_seen"),
+        F.when(newer, F.col("n.l.name")).otherwise(F.col("c.datasetName")).alias("datasetName"),
+        F.when(newer, F.col("n.l.workspace_id")).otherwise(F.col("c.listedWorkspaceId")).alias("listedWorkspaceId"),
+        F.least("c.first_seen", "n.first_seen").alias("first_seen"),
+        F.greatest("c.last_seen", seen).alias("last_seen"),
     )
     # kept with the table, because a snapshot that lists nothing leaves no trace in its rows
     kept = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quoted(table)}").collect()}
-    newest = max(int(kept.get("newest_snapshot", micros)), micros)
+    newest = max(int(kept.get("newest_snapshot", snapshots[0])), snapshots[0])
     final = merged.withColumn("is_current", F.col("last_seen") == snapshot_literal(newest))
-    final_path = fresh_dir(spark, "dataset_history")
-    final.write.parquet(final_path)
-    spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION '{final_path}'")
+    final.write.parquet(path := fresh_dir(spark, "dataset_history"))
     spark.sql(f"ALTER TABLE {quoted(table)} SET TBLPROPERTIES ('newest_snapshot' = '{newest}')")
-    spark.catalog.refreshTable(table)
+    point_table(spark, table, path)
 
 
 def dataset_history(spark: SparkSession, dataset_pages: DataFrame, table: str) -> DataFrame:
-    """Merge every snapshot, oldest first, into ``table`` (created empty if absent)."""
+    """Merge every snapshot into ``table`` (created empty if absent)."""
     if not spark.catalog.tableExists(table):
         table_create(spark, table, HISTORY_SCHEMA, fresh_dir(spark, "dataset_history"))
-    snaps = all_snapshots(dataset_pages)
-    for micros in snaps:
-        merge_snapshot(spark, table, dataset_pages, micros)
+    merge_snapshots(spark, table, dataset_pages)
     return spark.table(table)
 
 
 # Entry points
 
-def inventory_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    db = create_database(spark)
+# Jobs that keep tables take the name of a ``database``: called again with it, they overwrite or merge its tables.
+
+def inventory_snapshot_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    db = create_database(spark, database)
     return inventory_snapshot(
         spark,
         read_table(spark, root, "workspace_pages"),
@@ -274,13 +336,19 @@ def inventory_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def table_overwrite_job(spark: SparkSession, root: str) -> DataFrame:
+def inventory_catch_up_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The log of all loads into ``folder`` (default a new one), after loading what is new."""
+    pages = [read_table(spark, root, n) for n in ("workspace_pages", "dataset_pages", "report_pages")]
+    log = inventory_catch_up(spark, *pages, folder or fresh_dir(spark, "kept_inventory"))
+    return log.drop("path", "rejects_path")
+
+
+def table_overwrite_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     pages = read_table(spark, root, "dataset_pages")
     snaps = all_snapshots(pages)[:2]
-    db = create_database(spark)
-    name = f"{db}.dataset_list"
-    location = fresh_dir(spark, "dataset_list")
-    table_create(spark, name, schemas.string_schema(schemas.DATASET_LIST_COLUMNS), location)
+    name = f"{create_database(spark, database)}.dataset_list"
+    if not spark.catalog.tableExists(name):
+        table_create(spark, name, schemas.string_schema(schemas.DATASET_LIST_COLUMNS), fresh_dir(spark, "dataset_list"))
     for micros in snaps:
         table_overwrite(dataset_list(pages, micros), name)
     return spark.table(name)
@@ -324,8 +392,8 @@ def workspace_links_job(spark: SparkSession, root: str, prefix: str = "https://a
     return workspace_list(read_table(spark, root, "workspace_pages")).withColumn("webUrl", F.lit(prefix))
 
 
-def dataset_history_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    db = create_database(spark)
+def dataset_history_merge_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    db = create_database(spark, database)
     return dataset_history(spark, read_table(spark, root, "dataset_pages"), f"{db}.dataset_history")
 
 

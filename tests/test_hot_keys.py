@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from inventa.plans.analysis import own_shuffle
+from inventa.operators.relational import own_shuffle
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",

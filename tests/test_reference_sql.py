@@ -2,10 +2,12 @@
 
 import pytest
 
-from inventa.plans import analysis, history, inventory, provisioning, quality, refresh, tables
+from inventa.plans import analysis, capacity, followup, history, inventory, provisioning, quality, refresh, tables
 from tests.oracle import assert_same
 
 CASES = {
+    "capacity_refresh_load": (capacity.capacity_refresh_load_job, capacity.CAPACITY_REFRESH_LOAD_SQL),
+    "refresh_request_followup": (followup.refresh_request_followup_job, followup.REFRESH_REQUEST_FOLLOWUP_SQL),
     "grant_right_changes": (provisioning.grant_right_changes_job, provisioning.GRANT_RIGHT_CHANGES_SQL),
     "refresh_trigger_failures": (refresh.refresh_trigger_failures_job, refresh.REFRESH_TRIGGER_FAILURES_SQL),
     "capacity_workspace_counts": (provisioning.capacity_workspace_counts_job, provisioning.CAPACITY_WORKSPACE_COUNTS_SQL),

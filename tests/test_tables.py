@@ -170,15 +170,58 @@ def test_table_scan_and_drop_keep_external_files(spark, roots):
     tables.table_drop(spark, name)
 
 
+def _at(pages, micros):
+    return pages.where(F.unix_micros("snapshot_at") == micros)
+
+
 def test_merging_a_snapshot_again_changes_nothing(spark, roots):
-    root = roots["sf0.001"]
-    pages = read_table(spark, root, "dataset_pages")
-    db = tables.create_database(spark)
-    name = f"{db}.dataset_history"
+    pages = read_table(spark, roots["sf0.001"], "dataset_pages")
+    newest, oldest = latest_snapshots(pages, 2)
+    name = f"{tables.create_database(spark)}.dataset_history"
     once = rows_of_spark(tables.dataset_history(spark, pages, name))
-    latest = latest_snapshots(pages, 1)[0]
-    tables.merge_snapshot(spark, name, pages, latest)
-    assert rows_of_spark(spark.table(name)) == once
-    oldest = sorted(latest_snapshots(pages, 10))[0]
-    tables.merge_snapshot(spark, name, pages, oldest)
-    assert rows_of_spark(spark.table(name)) == once
+    for micros in (newest, oldest):
+        assert rows_of_spark(tables.dataset_history(spark, _at(pages, micros), name)) == once
+    one_by_one = f"{tables.create_database(spark)}.dataset_history"
+    for micros in (oldest, newest):
+        tables.dataset_history(spark, _at(pages, micros), one_by_one)
+    assert rows_of_spark(spark.table(one_by_one)) == once
+
+
+def test_jobs_continue_in_a_named_database(spark, roots):
+    root = roots["sf0.001"]
+    name = "kept_" + fresh_dir(spark, "x")[-12:]
+    first = rows_of_spark(tables.dataset_history_merge_job(spark, root, name))
+    assert rows_of_spark(tables.dataset_history_merge_job(spark, root, name)) == first
+    summary = rows_of_spark(tables.inventory_snapshot_job(spark, root, name))
+    assert rows_of_spark(tables.inventory_snapshot_job(spark, root, name)) == summary
+    assert rows_of_spark(tables.table_overwrite_job(spark, root, name)) == rows_of_spark(tables.table_overwrite_job(spark, root))
+
+
+def test_catch_up_loads_each_snapshot_once(spark):
+    import datetime as dt
+
+    days = [dt.datetime(2026, 6, d, 2, 0) for d in (1, 2, 3, 4)]
+    columns = "snapshot_at timestamp, workspace_id string, seq bigint, status_code int, body string"
+
+    # made-up landed answers: the first and third snapshot have a failed response, the fourth lists nothing
+    def pages(count, kind, bad=()):
+        item = '{"id":"%s%d","name":"n","webUrl":"https://h/groups/w/x","reportType":"PowerBIReport"}'
+        rows = []
+        for i, day in enumerate(days[:count]):
+            body = ",".join(item % (kind, k) for k in range(i if i < 3 else 0))
+            rows.append((day, "w", i, 500 if i in bad else 200, '{"value":[%s]}' % body))
+        return spark.createDataFrame(rows, columns)
+
+    folder = fresh_dir(spark, "kept")
+    run = lambda n: tables.inventory_catch_up(spark, pages(n, "w").drop("workspace_id"), pages(n, "d", (0, 2)), pages(n, "r"), folder)
+    log = lambda df: sorted((r["snapshot_at"].day, r["table_name"], r["rejected"], r["written"], r["stored_rows"]) for r in df.collect())
+    first = log(run(1))
+    assert first == [(1, "dataset_list", 1, False, 0), (1, "report_list", 0, False, 0), (1, "workspace_list", 0, False, 0)]
+    assert tables.kept_list(spark, folder, "dataset_list") is None
+    third = log(run(3))
+    assert third == first + [(d, n, int(d == 3 and n == "dataset_list"), d == 2, 1) for d in (2, 3)
+                             for n in ("dataset_list", "report_list", "workspace_list")]
+    assert log(run(3)) == third
+    assert [r["datasetId"] for r in tables.kept_list(spark, folder, "dataset_list").collect()] == ["d0"]
+    assert log(run(4))[-3:] == [(4, n, 0, True, 0) for n in ("dataset_list", "report_list", "workspace_list")]
+    assert tables.kept_list(spark, folder, "report_list").count() == 0

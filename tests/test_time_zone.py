@@ -2,14 +2,14 @@
 
 import pytest
 
-from inventa.plans import history, refresh
+from inventa.plans import adherence, history, refresh
 from inventa.streaming import refresh as stream_refresh
 from tests.oracle import rows_of_spark
 
 JOBS = [
     history.daily_refreshed_datasets_estimate_job,
     history.peak_refresh_concurrency_job,
-    history.schedule_adherence_job,
+    adherence.schedule_adherence_job,
     history.refresh_gaps_job,
     history.stale_datasets_job,
     refresh.refresh_outcome_job,
