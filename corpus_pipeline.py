@@ -7,6 +7,7 @@ reads all that the one before kept; models learn from the folder's own tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inventa.config import fresh_dir
 from inventa.llm.decontamination import drop_contaminated
@@ -17,18 +18,24 @@ from inventa.llm.tokens import default_tokenizer
 from inventa.llm.toxicity import fit_toxicity_index, score_toxicity
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``text``, and all columns in ``row``, so that none of them can clash with an operator's own."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with an identifiable language, whose ``lang`` is filled in where it was null."""
     network = fit_language_network(spark.read.parquet(f"{sf_dir}/documents.parquet").where(~held_out()))
-    found = identify_language(docs, network, keep=docs.columns, text_column="text").where("lang_pred != 'und'")
-    return found.selectExpr(*["coalesce(lang, lang_pred) as lang" if c == "lang" else f"`{c}`" for c in docs.columns])
+    found = identify_language(whole_rows(docs), network, keep=["row"]).where("lang_pred != 'und'")
+    filled = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return found.select(*[filled if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely not toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
     index = fit_toxicity_index(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
-    return score_toxicity(docs, index, keep=docs.columns).where("score < 0.5").select(*docs.columns)
+    return score_toxicity(whole_rows(docs), index, keep=["row"]).where("score < 0.5").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Bytes in a window; the last window of a text is padded with zero bytes.
 WINDOW = 256
@@ -163,8 +164,8 @@ def identify_language(documents: DataFrame, network: ByteNetwork | None, text_co
     keep = keep or ["doc_id"]
     letters = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("_letters")
     rows = documents.select(*keep, F.col(text_column).alias("_text"), letters)
-    schema = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in keep)
-    return rows.mapInArrow(lambda b: _predict(b, network, "_text"), f"{schema}, lang_pred string, score double")
+    schema = T.StructType([documents.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(lambda b: _predict(b, network, "_text"), schema)
 
 
 def held_out(id_column: str = "doc_id") -> Column:

@@ -180,7 +180,7 @@ def near_duplicate_classes(
     ``threshold`` or more; ``links`` counts them, copies included.  Linked documents,
     directly or through others, share a ``class_id``, the smallest id among them.
     Texts without words, null ones too, link to nothing.  Repeated rows are copies.
-    Ids are whole numbers.
+    Ids are whole numbers; rows without one are linked to exact copies only.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
@@ -196,7 +196,7 @@ def near_duplicate_classes(
     )
     single = stored(single, "distinct")
     # stored tables on both sides let Spark split a bucket that holds a large part of the rows
-    banded = single.select("rep", "n", F.explode("bands").alias("band"))
+    banded = single.where("rep is not null").select("rep", "n", F.explode("bands").alias("band"))
     rank = F.struct(F.xxhash64("rep").alias("h"), F.col("rep").alias("rep"))
     buckets = stored(banded.groupBy("band").agg(F.min(rank).alias("low"), F.count("*").alias("size")).where("size > 1").select("band", F.col("low.rep").alias("pivot")), "buckets")
     members = stored(banded.join(buckets, "band").groupBy("rep").agg(F.first("n").alias("n"), F.collect_set("pivot").alias("pivots")), "members")
@@ -229,9 +229,14 @@ def near_duplicate_classes(
 
 
 def keep_one_of_each_class(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents, all columns, without those that are near copies of one with a smaller ``doc_id``."""
-    kept = near_duplicate_classes(documents, threshold).where("doc_id = class_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
+    """The documents, all columns, without those that are near copies of one with a smaller ``doc_id``.
+
+    Of rows that repeat an id one stays.  Rows without an id cannot be told apart and all stay.
+    """
+    known = documents.where("doc_id is not null")
+    kept = near_duplicate_classes(known, threshold).where("doc_id = class_id").select("doc_id")
+    one = known.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return one.unionByName(documents.where("doc_id is null")).select(*documents.columns)
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

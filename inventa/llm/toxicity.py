@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inventa.llm.language import held_out
 
@@ -195,9 +196,9 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, text_column: str =
             out = {n: batch.column(n) for n in batch.schema.names if n != "_text"}
             yield pa.record_batch(out | {"score": pa.array(scores, pa.float64()), "evidence": pa.array(evidence, kind)})
 
-    schema = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in keep)
-    rows = documents.select(*keep, F.col(text_column).alias("_text"))
-    return rows.mapInArrow(scored, f"{schema}, score double, evidence array<struct<example: bigint, cosine: double, toxic: int>>")
+    found = T.StructType.fromDDL("score double, evidence array<struct<example: bigint, cosine: double, toxic: int>>")
+    schema = T.StructType([*(documents.schema[c] for c in keep), *found])
+    return documents.select(*keep, F.col(text_column).alias("_text")).mapInArrow(scored, schema)
 
 
 def document_toxicity_job(spark: SparkSession, root: str) -> DataFrame:

@@ -69,6 +69,12 @@ def test_one_document_of_each_class_stays(spark):
     assert near_duplicate_classes(df.limit(0)).count() == 0
 
 
+def test_rows_without_an_id(spark):
+    docs = [(None, "a b c d e f g h i j k l"), (None, "a b c d e f g h i j k l"), (1, "a b c d e f g h i j k l m"), (2, "a b c d e f g h i j k l m n"), (None, None)]
+    rows = near_duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0, r.links) for r in rows) == [(0, 0, 0), (0, 0, 1), (0, 0, 1), (1, 1, 1), (2, 1, 1)]
+
+
 def test_job_over_the_tables(spark, roots):
     docs = [tuple(r) for r in spark.read.parquet(f"{roots['sf0.001']}/documents.parquet").select("doc_id", "text").collect()]
     assert {r.doc_id: (r.class_id, r.links) for r in near_duplicates_job(spark, roots["sf0.001"]).collect()} == brute_force(docs)
