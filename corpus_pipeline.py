@@ -18,24 +18,28 @@ from inventa.llm.tokens import default_tokenizer
 from inventa.llm.toxicity import fit_toxicity_index, score_toxicity
 
 
-def whole_rows(docs: DataFrame) -> DataFrame:
-    """``text``, and all columns in ``row``, so that none of them can clash with an operator's own."""
-    return docs.select(F.struct("*").alias("row"), "text")
+def plain_names(docs: DataFrame) -> dict[str, str]:
+    """Each column's name while an operator works on the rows, so that none can clash with the operator's own."""
+    return {c: f"column_{i}" for i, c in enumerate(docs.columns)}
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with an identifiable language, whose ``lang`` is filled in where it was null."""
     network = fit_language_network(spark.read.parquet(f"{sf_dir}/documents.parquet").where(~held_out()))
-    found = identify_language(whole_rows(docs), network, keep=["row"]).where("lang_pred != 'und'")
-    filled = F.coalesce("row.lang", "lang_pred").alias("lang")
-    return found.select(*[filled if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
+    names = plain_names(docs)
+    rows = docs.toDF(*names.values())
+    found = identify_language(rows, network, text_column=names["text"], keep=rows.columns).where("lang_pred != 'und'")
+    return found.select(*[(F.coalesce(n, "lang_pred") if c == "lang" else F.col(n)).alias(c) for c, n in names.items()])
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely not toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
     index = fit_toxicity_index(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
-    return score_toxicity(whole_rows(docs), index, keep=["row"]).where("score < 0.5").select("row.*")
+    names = plain_names(docs)
+    rows = docs.toDF(*names.values())
+    found = score_toxicity(rows, index, text_column=names["text"], keep=rows.columns).where("score < 0.5")
+    return found.select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
