@@ -1,17 +1,17 @@
 """Toxicity scores by vote of the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that speak for the label: words, and word
-beginnings, found far more often in toxic examples than in others.  A text's
-nearest examples by exact cosine come from an inverted index whose examples lie in
-blocks.  The largest weight of each term in each block bounds what a block can
-reach, so blocks are read from the highest bound down until none can improve on
-the neighbours found.  Neighbours vote with their cosine, and a logistic curve
-fitted on the examples (each judged by the others) turns votes into probabilities.
+Texts are TF-IDF vectors over all their words and word beginnings.  Terms found far
+more often in toxic examples than in others weigh more, but every term counts, so a
+text without any of them still has neighbours.  Cosines with all examples are exact:
+common terms are multiplied as a matrix, the others come from an inverted index.
+Neighbours vote with their cosine, and a logistic curve fitted on the examples (each
+judged by the others) turns votes into probabilities.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,77 +25,124 @@ from inventa.llm.language import held_out
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNING = 4
-_BLOCK = 64
+#: Texts compared with the examples at once.
+_BATCH = 64
+#: Terms in a larger share of the examples are multiplied as a matrix.
+_COMMON = 0.05
+#: Weight of a term that does not speak for the label; one that surely does has 1 more.
+_PLAIN = 0.05
 
 
-def terms(text: str | None, known: frozenset[str] | None = None) -> Counter:
+def terms(text: str | None) -> Counter:
     """Counts of a text's lower-case words and, marked by ``*``, of their first letters."""
-    words = _WORD.findall(text.lower()) if text else []
-    if known is not None:
-        distinct = set(words)
-        found = distinct & known
-        begun = {w for w in distinct if len(w) > _BEGINNING and w[:_BEGINNING] + "*" in known}
-        if not found and not begun:
-            return Counter()
-        words = [w for w in words if w in found or w in begun]
-    out = Counter(words)
+    out = Counter(_WORD.findall(text.lower()) if text else [])
     for word, n in list(out.items()):
         if len(word) > _BEGINNING:
             out[word[:_BEGINNING] + "*"] += n
-    return out if known is None else Counter({t: n for t, n in out.items() if t in known})
+    return out
 
 
 class ExampleIndex:
-    """Labelled example vectors in blocks, with the largest weight of each term in each block."""
-
-    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, float, dict[str, int]]], neighbours: int = 15):
-        self.idf, self.neighbours, self.known = idf, neighbours, frozenset(idf)
-        self.column = {t: i for i, t in enumerate(sorted(idf))}
-        vectors = [self.vector(x[3]) for x in examples]
-        # examples with the same strongest term lie together, which keeps the bounds of other blocks low
-        order = sorted(range(len(examples)), key=lambda i: (max(vectors[i], key=lambda c: (vectors[i][c], c), default=-1), examples[i][0]))
-        self.ids = np.array([examples[i][0] for i in order], np.int64)
-        self.labels = np.array([examples[i][1] for i in order], np.float64)
-        self.weights = np.array([examples[i][2] for i in order], np.float64)
-        self.vectors = [vectors[i] for i in order]
-        self.most = np.zeros((len(idf), -(-len(order) // _BLOCK)), np.float32)
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for row, v in enumerate(self.vectors):
-            for c, w in v.items():
-                lists.setdefault((c, row // _BLOCK), []).append((row % _BLOCK, w))
-                self.most[c, row // _BLOCK] = max(self.most[c, row // _BLOCK], w * 1.000001)
-        self.lists = {k: (np.array([r for r, _ in x]), np.array([w for _, w in x])) for k, x in lists.items()}
+    """Labelled example vectors, by example and by term.
+
+    ``weight`` is that of each term of ``vocabulary``.  The examples' terms lie one
+    after the other in ``columns`` (places in the vocabulary) and ``counts``, and
+    ``sizes`` says how many each example has.
+    """
+
+    def __init__(
+        self, vocabulary: list[str], weight: np.ndarray, ids: np.ndarray, labels: np.ndarray, weights: np.ndarray,
+        sizes: np.ndarray, columns: np.ndarray, counts: np.ndarray, neighbours: int = 15,
+    ):
+        self.vocabulary, self.weight, self.neighbours = vocabulary, weight, neighbours
+        self.ids, self.labels, self.weights, self.sizes = ids, labels.astype(np.float64), weights, sizes
+        self.columns, self.counts = columns.astype(np.int32), counts.astype(np.min_scalar_type(counts.max(initial=0)))
         self.curve = (0.0, 0.0)
-        self._calibrate()
+        self._calibrate(*self._arrange())
+
+    def __getstate__(self) -> dict:
+        """What the index is made from; its lists are several times as large and made again where it arrives."""
+        made = ("column", "place_weight", "matrix", "rows", "values", "starts")
+        return {k: v for k, v in self.__dict__.items() if k not in made}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._arrange()
+
+    def _arrange(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Build the matrix and the lists, and return the examples' vectors as (example, column, value)."""
+        found = np.bincount(self.columns, minlength=len(self.vocabulary))
+        order = np.argsort(-found, kind="stable")
+        self.column = {self.vocabulary[t]: i for i, t in enumerate(order.tolist())}
+        self.place_weight, found = self.weight[order], found[order]
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        owners, columns = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes), place[self.columns]
+        values = self._unit(len(self.ids), owners, columns, self.counts)
+        common = int((found > _COMMON * len(self.ids)).sum())
+        self.matrix = np.zeros((common, len(self.ids)))
+        dense = columns < common
+        self.matrix[columns[dense], owners[dense]] = values[dense]
+        by_term = np.flatnonzero(~dense)
+        by_term = by_term[np.argsort(columns[by_term], kind="stable")]
+        self.rows, self.values = owners[by_term], values[by_term]
+        self.starts = np.concatenate([[0], np.cumsum(np.where(np.arange(len(found)) < common, 0, found))])
+        return owners, columns, values
 
-    def vector(self, counts: dict[str, int]) -> dict[int, float]:
-        """The unit vector of term counts, by column."""
-        v = {self.column[t]: (1 + np.log(n)) * self.idf[t] for t, n in counts.items()}
-        norm = sum(w * w for w in v.values()) ** 0.5
-        return {c: float(w / norm) for c, w in v.items()}
+    def _unit(self, n: int, owners: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Values of the unit vectors of ``n`` texts from their term counts."""
+        values = (1 + np.log(counts, dtype=np.float64)) * self.place_weight[columns]
+        return values / np.sqrt(np.bincount(owners, values**2, n))[owners]
+
+    @property
+    def vectors(self) -> list[dict[int, float]]:
+        """Each example's vector, by column."""
+        out: list[dict[int, float]] = [{} for _ in self.ids]
+        for column, row in zip(*np.nonzero(self.matrix)):
+            out[row][int(column)] = float(self.matrix[column, row])
+        for column, row, value in zip(np.repeat(np.arange(len(self.weight)), np.diff(self.starts)), self.rows, self.values):
+            out[row][int(column)] = float(value)
+        return out
 
     def nearest(self, vector: dict[int, float], but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the nearest examples with a cosine above 0, ties by row."""
-        if not vector or not len(self.ids):
-            return np.zeros(0, np.int64), np.zeros(0)
-        bounds = np.array(list(vector.values())) @ self.most[list(vector)]
-        rows, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] < least:
-                break
-            score = np.zeros(_BLOCK)
-            for c, w in vector.items():
-                if (c, block) in self.lists:
-                    at, weight = self.lists[c, block]
-                    score[at] += w * weight
-            if 0 <= but - block * _BLOCK < _BLOCK:
-                score[but - block * _BLOCK] = 0
-            new = np.flatnonzero(score > 0)
-            rows, scores = np.append(rows, new + block * _BLOCK), np.append(scores, score[new])
-            keep = np.lexsort((rows, -scores.round(12)))[: self.neighbours]
-            rows, scores = rows[keep], scores[keep]
-            least = scores[-1] if len(rows) == self.neighbours else 0.0
-        return rows, scores
+        columns, values = np.array(list(vector), np.int64), np.array(list(vector.values()), np.float64)
+        return self._nearest(1, np.zeros(len(columns), np.int64), columns, values, np.array([but]))[0]
+
+    def nearest_to_texts(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The nearest examples of each text; words that no example has are left out."""
+        for at in range(0, len(texts), _BATCH):
+            found = [[(self.column[t], n) for t, n in terms(text).items() if t in self.column] for text in texts[at : at + _BATCH]]
+            owners = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            columns, counts = np.array([p for x in found for p in x], np.int64).reshape(-1, 2).T
+            yield from self._nearest(len(found), owners, columns, self._unit(len(found), owners, columns, counts))
+
+    def _nearest(
+        self, n: int, owners: np.ndarray, columns: np.ndarray, values: np.ndarray, but: np.ndarray | None = None
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for ``n`` vectors, each without the example ``but`` if that is not negative."""
+        size = len(self.ids)
+        if not size:
+            return [(np.zeros(0, np.int64), np.zeros(0))] * n
+        dense = columns < len(self.matrix)
+        common = np.zeros((n, len(self.matrix)))
+        common[owners[dense], columns[dense]] = values[dense]
+        owners, columns, values = owners[~dense], columns[~dense], values[~dense]
+        first, lengths = self.starts[columns], self.starts[columns + 1] - self.starts[columns]
+        at = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        cells = np.repeat(owners.astype(np.int64) * size, lengths) + self.rows[at]
+        scores = common @ self.matrix + np.bincount(cells, np.repeat(values, lengths) * self.values[at], n * size).reshape(n, size)
+        if but is not None:
+            scores[np.flatnonzero(but >= 0), but[but >= 0]] = 0
+        last = max(0, size - self.neighbours)
+        least = np.maximum(np.partition(scores, last, axis=1)[:, last] - 1e-11, 1e-12)
+        out = []
+        for score, bound in zip(scores, least):
+            rows = np.flatnonzero(score >= bound)
+            cosines = score[rows].round(12)
+            keep = np.lexsort((rows, -cosines))[: self.neighbours]
+            out.append((rows[keep], cosines[keep]))
+        return out
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic among the neighbours, each counted by its squared cosine; a little weight stands for no evidence."""
@@ -106,12 +153,17 @@ class ExampleIndex:
         a, b = self.curve
         return float(1 / (1 + np.exp(-(a + b * vote))))
 
-    def _calibrate(self) -> None:
+    def _calibrate(self, owners: np.ndarray, columns: np.ndarray, values: np.ndarray) -> None:
         """Weighted logistic regression of the labels on the votes of the other examples."""
         if not len(self.ids):
             self.curve = (-5.0, 0.0)
             return
-        x = np.array([self.vote(*self.nearest(v, but=i)) for i, v in enumerate(self.vectors)])
+        votes = []
+        for at in range(0, len(self.ids), _BATCH):
+            rows = np.arange(at, min(at + _BATCH, len(self.ids)))
+            part = slice(*np.searchsorted(owners, [at, at + _BATCH]))
+            votes += [self.vote(*x) for x in self._nearest(len(rows), owners[part] - at, columns[part], values[part], rows)]
+        x = np.array(votes)
         x, c = np.stack([np.ones_like(x), x], 1), np.zeros(2)
         w = self.weights / self.weights.sum() * len(x)
         for _ in range(30):
@@ -123,16 +175,17 @@ class ExampleIndex:
 
 
 def fit_toxicity_index(
-    documents: DataFrame, labels: DataFrame, most_examples: int = 6000, most_terms: int = 4000, least_evidence: float = 12.0,
+    documents: DataFrame, labels: DataFrame, most_examples: int = 6000, sure_evidence: float = 12.0,
     id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
 ) -> ExampleIndex:
     """Index about ``most_examples`` labelled documents of each class, chosen by the hash of their id.
 
-    The sample's bound makes the index, and what reaches the driver, the same size
-    for any corpus.  Votes are weighted so that the sample stands for the true
-    shares of the classes.  A term is used if few of the texts that hold it are not
-    toxic, and if that would be a rare chance: ``least_evidence`` is the logarithm
-    of the likelihood ratio, high enough for a million terms to choose from.
+    The sample bounds the number of examples for any corpus; the index, and what
+    reaches the driver, holds every term of theirs.  Votes are weighted so that the
+    sample stands for the true shares of the classes.  A term's evidence is the
+    logarithm of the likelihood ratio that it is found more often in toxic texts,
+    times how pure it is; from ``sure_evidence`` on, which chance does not reach
+    among a million terms, a term has the full weight.
     """
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where("toxic in (0, 1)")
     sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
@@ -143,42 +196,50 @@ def fit_toxicity_index(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sample = texts.where("text is not null").join(chosen, "id").select(F.col("id").cast("long"), "text", "toxic")
 
-    def vectors(batches: Iterator[pa.RecordBatch], known: frozenset[str] | None) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [terms(t.as_py(), known) for t in batch.column("text")]
-            out = {"id": batch.column("id"), "toxic": batch.column("toxic")}
-            yield pa.record_batch(out | {
-                "text_hash": batch.column("text_hash"),
-                "terms": pa.array([list(f) for f in found], pa.list_(pa.string())),
-                "counts": pa.array([list(f.values()) for f in found], pa.list_(pa.int32())),
+            found = [terms(t.as_py()) for t in batch.column("text")]
+            yield pa.record_batch({
+                "id": batch.column("id"), "text_hash": batch.column("text_hash"), "toxic": batch.column("toxic"),
+                "terms": pa.array([zlib.compress(" ".join(f).encode()) for f in found], pa.binary()),
+                "counts": pa.array([zlib.compress(np.array([*f.values()], np.int32).tobytes()) for f in found], pa.binary()),
             })
 
-    rows = sample.withColumn("text_hash", F.xxhash64("text"))
-    schema = "id long, toxic int, text_hash long, terms array<string>, counts array<int>"
-    every = rows.dropDuplicates(["text_hash", "toxic"]).mapInArrow(lambda b: vectors(b, None), schema)
-    totals = {r["toxic"]: r["count"] for r in rows.select("text_hash", "toxic").distinct().groupBy("toxic").count().collect()}
-    n1, n0 = totals.get(1, 0), totals.get(0, 0)
-    counted = every.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.sum("toxic").alias("n1"), F.sum(1 - F.col("toxic")).alias("n0")
-    )
-    share, both = n1 / max(n1 + n0, 1), F.col("n1") + F.col("n0")
-    likelihood = F.col("n1") * F.log(F.col("n1") / (both * share)) if share else F.lit(0.0)
-    if n0:
-        likelihood += F.when(F.col("n0") > 0, F.col("n0") * F.log(F.col("n0") / (both * (1 - share)))).otherwise(0)
-    speaking = counted.where((F.col("n1") / both >= 1 - (1 - share) / 2) & (likelihood >= least_evidence))
-    speaking = speaking.orderBy(F.desc(likelihood), "term").limit(most_terms).collect()
-    idf = {r["term"]: float(np.log(1 + (n1 + n0) / (r["n1"] + r["n0"]))) for r in speaking}
-    known = frozenset(idf)
-    found = rows.mapInArrow(lambda b: vectors(b, known), schema).orderBy("id").collect()
-    return ExampleIndex(idf, [(r["id"], r["toxic"], 1 / rate[r["toxic"]], dict(zip(r["terms"], r["counts"]))) for r in found])
+    schema = "id long, text_hash long, toxic int, terms binary, counts binary"
+    found = sorted(sample.withColumn("text_hash", F.xxhash64("text")).mapInArrow(counted, schema).collect())
+    ids, text_hash, toxic = (np.array([r[i] for r in found], np.int64) for i in range(3))
+    places: dict[str, int] = {}
+    columns = [np.array([places.setdefault(t, len(places)) for t in zlib.decompress(r.terms).decode().split()], np.int32) for r in found]
+    lengths = np.array([len(c) for c in columns], np.int64)
+    columns = np.concatenate([np.zeros(0, np.int32), *columns])
+    counts = np.frombuffer(b"".join(zlib.decompress(r.counts) for r in found), np.int32)
+    vocabulary = list(places)
+
+    once = np.zeros(len(ids), bool)  # copies of a text are no further evidence
+    once[np.unique(np.stack([text_hash, toxic]), axis=1, return_index=True)[1]] = True
+    counts_once, label = np.repeat(once, lengths), np.repeat(toxic, lengths)
+    n1, n0 = (np.bincount(columns[counts_once & (label == y)], minlength=len(vocabulary)) for y in (1, 0))
+    weight = np.log(1 + once.sum() / (n1 + n0)) * (_PLAIN + _evidence(n1, n0, toxic[once].mean() if len(ids) else 0.0, sure_evidence))
+    rates = np.array([1 / rate[y] for y in toxic.tolist()])
+    return ExampleIndex(vocabulary, weight, ids, toxic, rates, lengths, columns, counts)
+
+
+def _evidence(n1: np.ndarray, n0: np.ndarray, share: float, sure: float) -> np.ndarray:
+    """From 0 to 1, how surely terms in ``n1`` toxic and ``n0`` other texts speak for the label, which ``share`` of the texts have."""
+    if not 0 < share < 1:
+        return np.zeros(len(n1))
+    both = n1 + n0
+    likelihood = n1 * np.log(np.maximum(n1, 1) / (both * share)) + n0 * np.log(np.maximum(n0, 1) / (both * (1 - share)))
+    purity = np.maximum(0, (n1 / both - share) / (1 - share))
+    return np.clip(likelihood * purity / sure, 0, 1) ** 2
 
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The ``keep`` columns (``doc_id`` by default), ``score`` (0 to 1) and ``evidence``.
 
     Whole texts are read.  ``evidence`` lists the neighbours that voted, nearest
-    first, as (example, cosine, toxic).  A null or empty text, and any text without
-    a term that speaks for the label, has no neighbours and the score that such
+    first, as (example, cosine, toxic).  A null or empty text, and any text that
+    shares no term with an example, has no neighbours and the score that such
     examples call for.
     """
     keep = keep or ["doc_id"]
@@ -189,8 +250,7 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, text_column: str =
         index = shared.value
         for batch in batches:
             scores, evidence = [], []
-            for text in batch.column("_text"):
-                near = index.nearest(index.vector(terms(text.as_py(), index.known)))
+            for near in index.nearest_to_texts(batch.column("_text").to_pylist()):
                 scores.append(index.score(index.vote(*near)))
                 evidence.append([{"example": index.ids[r], "cosine": c, "toxic": int(index.labels[r])} for r, c in zip(*near)])
             out = {n: batch.column(n) for n in batch.schema.names if n != "_text"}

@@ -48,6 +48,17 @@ def test_nearest_examples_are_exact(spark, roots):
         assert [round(float(c), 6) for c in index.nearest(v, but=i)[1]] == [round(c, 6) for c in expected]
 
 
+def test_toxic_text_without_a_frequent_insult_has_neighbours(spark):
+    # made-up texts: the few toxic ones share words, but too few texts have them for sure evidence
+    toxic = [(i, f"grumbo flackt dich {w} zompel", 1) for i, w in enumerate(["heute", "morgen", "immer"])]
+    clean = [(10 + i, f"the weather in town {i % 7} is fine and calm {'today' * (i % 5)}", 0) for i in range(40)]
+    rows = spark.createDataFrame(toxic + clean, "doc_id long, text string, toxic int")
+    index = fit_toxicity_index(rows, rows)
+    found = {r.doc_id: r for r in score_toxicity(rows, index).collect()}
+    assert all(found[i].evidence[0].example == i and round(found[i].evidence[0].cosine, 6) == 1 for i, _, _ in toxic)
+    assert all((found[i].score >= 0.5) == bool(y) for i, _, y in toxic + clean)
+
+
 def test_statistics_and_rules(spark, roots):
     assert measure("a b c a b c\nA\n\nA\n#x") == (9, 10, 1, 1, 6, 4, 2)
     assert measure("a a a a") == (4, 4, 0, 0, 4, 1, 0) and measure(None) == measure("") == (0,) * 7
