@@ -4,7 +4,9 @@ A logistic regression over sparse word n-grams sorts paragraphs (lines) into lic
 families or ``unknown``.  It learns from fragments of published licence wording, and
 for ``unknown`` from paragraphs of the corpus and from licence words out of order.
 Its probabilities are calibrated on fragments that it was not fitted on.  A prediction
-counts once the paragraph's wording is also found in a template of that family.
+counts once the paragraph's wording is also found in a template of that family.  Where
+a notice shares its line with other text, the stretches that follow a template are
+classified and confirmed each on their own.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ from inventa.llm.license_texts import LICENSE_TEXTS
 
 _WORD = re.compile(r"[^\W_]+")
 _COVERED = 0.6
+#: Words of a template in a stretch that are enough if the template is longer.
+_LONG = 12
+#: Words within a stretch, such as a name or a version, that its template need not have.
+_GAP = 2
 
 
 def _grams(words: list[str]) -> set[str]:
@@ -35,6 +41,12 @@ class LicenseClassifier:
         self.templates = {f: [_grams(_WORD.findall(t.lower())) for t in texts] for f, texts in templates.items()}
         every = sorted(set().union(*(g for texts in self.templates.values() for g in texts)))
         self.column = {g: i for i, g in enumerate(every)}
+        self.holders: dict[str, list[tuple[str, int]]] = {}
+        for f, texts in self.templates.items():
+            for i, grams in enumerate(texts):
+                for g in grams:
+                    if g.count(" ") == 1:
+                        self.holders.setdefault(g, []).append((f, i))
         self.weights = np.zeros((len(every) + 2, len(self.families)))
         self.heat = 1.0
         r = np.random.default_rng(seed)
@@ -92,6 +104,37 @@ class LicenseClassifier:
         covered = self.covered(words, family) if family != "unknown" else 0.0
         return (family, float(p.max()), covered) if covered >= _COVERED else ("unknown", float(p[0]), covered)
 
+    def stretches(self, words: list[str]) -> list[tuple[int, int, str, float, float]]:
+        """Stretches of words that follow a template: first word, end, family, probability, share covered; none overlap."""
+        places: dict[tuple[str, int], list[int]] = {}
+        for at, pair in enumerate(map(" ".join, zip(words, words[1:]))):
+            for template in self.holders.get(pair, ()):
+                places.setdefault(template, []).append(at)
+        found = []
+        for (family, i), starts in places.items():
+            cuts = [0, *(k for k in range(1, len(starts)) if starts[k] - starts[k - 1] > _GAP + 2), len(starts)]
+            for a, b in zip(cuts, cuts[1:]):
+                first, end, template = starts[a], starts[b - 1] + 2, self.templates[family][i]
+                if b - a < 3 or (b - a < _LONG and len(_grams(words[first:end]) & template) < _COVERED * len(template)):
+                    continue
+                kind, p, covered = self.classify(" ".join(words[first:end]))
+                if kind == family:
+                    found.append((first, end, family, p, covered))
+        kept: list[tuple[int, int, str, float, float]] = []
+        for x in sorted(found, key=lambda x: ((x[0] - x[1]) * x[4], x)):
+            if all(x[1] <= k[0] or x[0] >= k[1] for k in kept):
+                kept.append(x)
+        return sorted(kept)
+
+    def statements(self, line: str) -> list[tuple[str, float, float, str]]:
+        """Family, probability, share covered and text of each statement in a line; the line itself if it is all one."""
+        family, p, covered = self.classify(line)
+        spots = [m.start() for m in _WORD.finditer(line)] + [len(line)]
+        found = self.stretches([w.lower() for w in _WORD.findall(line)])
+        if family != "unknown" and all(x[2] == family for x in found):
+            return [(family, p, covered, line)]
+        return [(f, p, c, line[spots[first] : spots[end]].strip()) for first, end, f, p, c in found]
+
 
 def _softmax(z: np.ndarray) -> np.ndarray:
     e = np.exp(z - z.max(1, keepdims=True))
@@ -110,7 +153,8 @@ def fit_license_classifier(documents: DataFrame, text_column: str = "text", most
 def find_licenses(documents: DataFrame, classifier: LicenseClassifier, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per licence statement: ``doc_id, paragraph, family, probability, covered, text``.
 
-    ``paragraph`` is the line's number from 0.  Whole texts are read; null and empty
+    ``paragraph`` is the line's number from 0, and ``text`` the line or the part of it
+    that makes the statement.  Whole texts are read; null and empty
     ones have no statement; repeated rows report theirs each.
     """
     shared = documents.sparkSession.sparkContext.broadcast(classifier)
@@ -121,10 +165,9 @@ def find_licenses(documents: DataFrame, classifier: LicenseClassifier, id_column
             owners, rows = [], []
             for i, text in enumerate(batch.column("text")):
                 for n, line in enumerate((text.as_py() or "").split("\n")):
-                    family, p, covered = shared.value.classify(line)
-                    if family != "unknown":
+                    for statement in shared.value.statements(line):
                         owners.append(i)
-                        rows.append((n, family, p, covered, line))
+                        rows.append((n, *statement))
             columns = zip(*rows) if rows else [[]] * len(kinds)
             out = {"doc_id": batch.column("doc_id").take(pa.array(owners, pa.int64()))}
             yield pa.record_batch(out | {n: pa.array(c, t) for (n, t), c in zip(kinds, columns)})

@@ -74,6 +74,19 @@ def test_license_statements(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in sorted(rows)] == [(1, 1, "mit"), (4, 0, "cc-by-nc")]
 
 
+def test_license_statements_within_a_line(spark):
+    classifier = LicenseClassifier(LICENSE_TEXTS, ["The quick fox was here.", "All of this is new to me."])
+    story = "We went to the harbour in the morning and looked at the boats for a while."
+    docs = [
+        (1, " ".join(LICENSE_TEXTS["apache"][::2])), (2, f"{story} Released under the MIT License. {story}"),
+        (3, f"Home | About | Contact | {story} Licensed under CC BY 4.0."), (4, f"{story} To the extent of the law, this work is free. {story}"),
+        (5, f"Licensed under CC BY-NC 4.0. {story} Released under the MIT License."), (6, " ".join(LICENSE_TEXTS["mit"][:2])),
+    ]
+    rows = find_licenses(spark.createDataFrame(docs, "doc_id long, text string"), classifier).collect()
+    assert {(r.doc_id, r.family) for r in rows} == {(1, "apache"), (2, "mit"), (3, "cc-by"), (5, "cc-by-nc"), (5, "mit"), (6, "mit")}
+    assert [r.text for r in rows if r.doc_id in (2, 3)] == ["Released under the MIT License.", "Licensed under CC BY 4.0."]
+
+
 def test_conversations_read_back(spark):
     # made-up turns with template marks, an unknown role, nulls and a turn out of order
     turns = [
