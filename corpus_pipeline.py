@@ -24,7 +24,7 @@ def plain_names(docs: DataFrame) -> dict[str, str]:
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with an identifiable language, whose ``lang`` is filled in where it was null."""
+    """Documents with letters, whose ``lang`` is filled in with the likeliest learned language where it was null."""
     network = fit_language_network(spark.read.parquet(f"{sf_dir}/documents.parquet").where(~held_out()))
     names = plain_names(docs)
     rows = docs.toDF(*names.values())
