@@ -2,9 +2,7 @@
 
 A landed response is usable when its status is 2xx and its body is a JSON
 object without an ``error`` key.  The body is parsed once with a declared
-schema; a second, cheaper look at the raw text (``json_object_keys``) is only
-evaluated for the rare rows the parser flags, to tell a wrong-typed field in a
-valid object from text that is not a JSON object at all.
+schema; cheaper looks at the raw text tell whether it is one whole JSON object.
 """
 
 from __future__ import annotations
@@ -50,16 +48,29 @@ def parse_body(body: str | Column, schema: T.StructType) -> Column:
     return F.from_json(_col(body), _with_control_fields(schema), _OPTIONS)
 
 
-def _document(body: str | Column) -> Column:
-    """The body as the only element of a JSON array; text after it, or single quotes, make this NULL or longer."""
-    return F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]")))
+#: A string of valid JSON: no bare control characters, every backslash with its character.
+_JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\.)*+"'
+
+
+def _twice(text: Column) -> Column:
+    """``[text,text]``: asked with ``$[*]``, a JSON path gives both values with their quotes, which tell the type."""
+    return F.concat(F.lit("["), text, F.lit(","), text, F.lit("]"))
 
 
 def is_json_object(parsed: str | Column, body: str | Column) -> Column:
-    """True when the whole body is one JSON object (an empty object counts)."""
-    found = _document(body)
-    one = found.isNotNull() & F.try_variant_get(found, "$[1]", "variant").isNull()
-    return _col(parsed).isNotNull() & one & F.json_object_keys(_col(body)).isNotNull()
+    """True when the whole body is one JSON object (an empty object counts; a name may be repeated).
+
+    The body is the only element of an array and the only member of an object: text after
+    it could close one of them, but not both.  The parser flags single quotes and bare
+    control characters, but also values of another type; only then are the strings cut
+    out to see whether a quote is left.
+    """
+    b = _col(body)
+    alone = (F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"a":'), b, F.lit("}")))) == 1
+    )
+    strict = _col(parsed)[CORRUPT].isNull() | ~F.regexp_replace(b, _JSON_STRING, "").rlike("[\"']")
+    return F.coalesce(_col(parsed).isNotNull() & b.rlike(r"^\s*\{") & alone & strict, F.lit(False))
 
 
 def has_error_key(parsed: str | Column, body: str | Column) -> Column:
@@ -76,22 +87,31 @@ def strict_items(body: str | Column, parsed: Column, item_schema: T.StructType)
     by item: values of another type are NULL, and so are all fields of an item that is
     not an object.
     """
+    b = _col(body)
     texts = [f.name for f in item_schema.fields if isinstance(f.dataType, T.StringType)]
     other = F.lit(False)
     if texts:
-        other = _col(body).rlike('"(' + "|".join(texts) + r')"\s*:\s*(?!null\b)[^"\s]')
-    item = lambda x: F.from_json(F.to_json(x), item_schema)
+        other = b.rlike('"(?:' + "|".join(texts) + r')"\s*+:\s*+(?!null\b)[^"]')
+    value = F.get_json_object(b, "$.value")
 
-    def strict(x: Column) -> Column:
+    def strict(item: Column) -> Column:
         fields = []
         for f in item_schema.fields:
-            value = item(x)[f.name]
-            if f.name in texts:
-                value = F.when(F.schema_of_variant(F.try_variant_get(x, f"$.{f.name}", "variant")) == "STRING", value)
-            fields.append(value.alias(f.name))
+            text, typed = F.get_json_object(item, f"$.{f.name}"), F.get_json_object(_twice(item), f"$[*].{f.name}")
+            if isinstance(f.dataType, T.StringType):
+                field = F.when(typed.startswith('["'), text)
+            elif isinstance(f.dataType, T.BooleanType):
+                field = F.when(typed.startswith("[true"), True).when(typed.startswith("[false"), False)
+            else:
+                field = F.when(~typed.startswith('["'), F.from_json(text, f.dataType))
+            fields.append(field.alias(f.name))
         return F.struct(*fields)
 
-    again = F.transform(F.try_variant_get(_document(body), "$[0].value", "array<variant>"), strict)
+    n = F.when(F.get_json_object(_twice(b), "$[*].value").startswith("[["), F.json_array_length(value))
+    place = lambda i: F.concat(F.lit("$["), i.cast("string"), F.lit("]"))
+    one_by_one = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.call_function("get_json_object", value, place(i)))
+    at_once = F.transform(F.try_variant_get(F.try_parse_json(value), "$", "array<variant>"), lambda x: F.to_json(x))  # not with repeated names
+    again = F.when(n > 0, F.transform(F.coalesce(at_once, one_by_one), strict))
     return F.when(parsed[CORRUPT].isNotNull() | other, again).otherwise(parsed["value"])
 
 

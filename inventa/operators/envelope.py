@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,24 +19,27 @@ from inventa.functions.responses import envelope_schema, parse_body, reject_reas
 PARSED = "_parsed"
 
 
-def parse_once(df: DataFrame, schema: T.StructType, body: str = "body", name: str = PARSED) -> DataFrame:
-    """Adds column ``name``: ``body`` parsed with ``schema`` (see :func:`parse_body`).
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds column ``name``, produced by a one-element ``inline``.
 
-    The parse is produced by a one-element ``inline``, so the optimizer cannot
-    copy the ``from_json`` call into every filter that later reads it: each body
-    is parsed exactly once, whatever filters follow.
+    The optimizer copies a plain expression into every filter and column that reads it;
+    it never copies a generator, so ``value`` is worked out once per row.
     """
-    return df.select("*", F.inline(F.array(F.struct(parse_body(body, schema).alias(name)))))
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
+def parse_once(df: DataFrame, schema: T.StructType, body: str = "body", name: str = PARSED) -> DataFrame:
+    """Adds column ``name``: ``body`` parsed once with ``schema`` (see :func:`parse_body`)."""
+    return computed_once(df, name, parse_body(body, schema))
 
 
 def classify(responses: DataFrame, payload_schema: T.StructType, envelope: bool = True) -> DataFrame:
     """Adds the parsed body (``_parsed``) and ``reason`` (NULL for usable responses); drops ``body``."""
-    schema = envelope_schema(payload_schema) if envelope else payload_schema
-    parsed = parse_once(responses, schema)
-    parsed = parsed.withColumn("reason", reject_reason("status_code", "body", PARSED))
+    parsed = parse_once(responses, envelope_schema(payload_schema) if envelope else payload_schema)
+    parsed = computed_once(parsed, "reason", reject_reason("status_code", "body", PARSED))
     if envelope:
         items = F.when(F.col("reason").isNull() | (F.col("reason") == "error_body"), strict_items("body", F.col(PARSED), payload_schema))
-        parsed = parsed.withColumn(PARSED, F.struct(items.alias("value")))
+        parsed = computed_once(parsed, "_items", items).withColumn(PARSED, F.struct(F.col("_items").alias("value"))).drop("_items")
     return parsed.drop("body")
 
 

@@ -228,8 +228,8 @@ def load_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def kept_list(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """``workspace_list``, ``dataset_list`` or ``report_list`` as last loaded; None before the first good load."""
-    last = load_log(spark, folder).where(F.col("table_name") == name).orderBy(F.col("snapshot_at").desc()).first()
-    return spark.read.parquet(last["path"]) if last and last["path"] else None
+    last = load_log(spark, folder).where((F.col("table_name") == name) & F.col("written")).orderBy(F.col("snapshot_at").desc()).first()
+    return spark.read.parquet(last["path"]) if last else None
 
 
 def inventory_catch_up(spark: SparkSession, workspace_pages: DataFrame, dataset_pages: DataFrame, report_pages: DataFrame, folder: str) -> DataFrame:
@@ -237,8 +237,8 @@ def inventory_catch_up(spark: SparkSession, workspace_pages: DataFrame, dataset_
 
     Each snapshot is written to new folders.  One row per list, added to the log in a single
     file, then makes its three lists the kept ones together, or keeps the earlier ones if
-    any response was rejected.  A run that is stopped before that leaves no trace in the
-    log, so the next one loads the snapshot again.  Read the tables with :func:`kept_list`.
+    any response was rejected or a newer snapshot is kept already (this one landed late).  A
+    run that is stopped before that leaves no trace in the log, so the next one loads the snapshot again.  Read the tables with :func:`kept_list`.
     Folders of earlier loads stay until their owner removes them.
     """
     folder = folder.rstrip("/")
@@ -246,12 +246,14 @@ def inventory_catch_up(spark: SparkSession, workspace_pages: DataFrame, dataset_
     log = load_log(spark, folder)
     done = set(all_snapshots(log))
     for micros in sorted({m for p in pages for m in all_snapshots(p)} - done):
-        before = {r["table_name"]: r for r in load_log(spark, folder).orderBy("snapshot_at").collect()}
+        good = load_log(spark, folder).where("written").withColumn("at", F.unix_micros("snapshot_at"))
+        before = {r["table_name"]: r for r in good.orderBy("at").collect()}
         counts, staged, rejects = stage_snapshot(*pages, micros, lambda name: f"{folder}/{name}/{micros}-{uuid.uuid4().hex[:12]}")
+        written = bool(staged) and all(r["at"] < micros for r in before.values())
         rows = []
         for name, (row_count, rejected) in counts.items():
-            kept = (row_count, staged[name]) if staged else (before[name]["stored_rows"], before[name]["path"]) if before else (0, None)
-            rows.append((name, rejected, bool(staged), *kept, rejects))
+            kept = (row_count, staged[name]) if written else (before[name]["stored_rows"], before[name]["path"]) if before else (0, None)
+            rows.append((name, rejected, written, *kept, rejects))
         entry = inline_table(spark, rows, T.StructType(LOAD_LOG.fields[1:])).withColumn("snapshot_at", snapshot_literal(micros))
         entry.select(LOAD_LOG.fieldNames()).coalesce(1).write.mode("append").parquet(f"{folder}/log")
     return load_log(spark, folder)

@@ -22,6 +22,7 @@ def usage_cost_by_day(usage_pages: DataFrame) -> DataFrame:
 
     A record listed again under its name counts once, as last listed.  Records are
     combined before they are shuffled by day, so a subscription with very many is no burden.
+    Only a finite JSON number is a cost; anything else, also a number written as text, adds 0.
     """
     pages = usage_pages.select("subscription_id", "seq", "status_code", "body")
     items = envelope_unnest(pages, USAGE_RECORD, ("subscription_id", "seq"))
@@ -30,7 +31,7 @@ def usage_cost_by_day(usage_pages: DataFrame) -> DataFrame:
     records = items.groupBy("subscription_id", key.alias("record"), F.col("name").isNull().alias("unnamed")).agg(last)
     records = records.select("subscription_id", "last.properties.*").withColumn("usage_date", utc_date(parse_instant("date")))
     days = records.groupBy(F.col("subscription_id").alias("subscriptionId"), "usage_date", F.col("billingCurrency").alias("currency")).agg(
-        F.count("*").alias("records"), F.sum(F.coalesce("cost", F.lit(0.0))).alias("cost")
+        F.count("*").alias("records"), F.sum(F.when(F.abs("cost") < float("inf"), F.col("cost")).otherwise(0.0)).alias("cost")
     )
     month = Window.partitionBy("subscriptionId", "currency", F.trunc("usage_date", "month")).orderBy("usage_date")
     return days.withColumn("month_to_date", F.when(F.col("usage_date").isNotNull(), F.sum("cost").over(month)))
@@ -52,6 +53,6 @@ USAGE_COST_BY_DAY_SQL = """WITH items AS (
 once AS (SELECT *, it->'properties' AS p FROM items
   QUALIFY it->>'name' IS NULL OR row_number() OVER (PARTITION BY subscription_id, it->>'name' ORDER BY seq DESC, pos DESC) = 1),
 days AS (SELECT subscription_id AS "subscriptionId", timezone('UTC', try_cast(p->>'date' AS TIMESTAMPTZ))::DATE AS usage_date,
-  p->>'billingCurrency' AS currency, count(*) AS records, sum(coalesce(try_cast(p->>'cost' AS DOUBLE), 0)) AS cost FROM once GROUP BY ALL)
+  p->>'billingCurrency' AS currency, count(*) AS records, sum(CASE WHEN json_type(p->'cost') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (p->>'cost')::DOUBLE ELSE 0 END) AS cost FROM once GROUP BY ALL)
 SELECT *, CASE WHEN usage_date IS NOT NULL THEN sum(cost) OVER (PARTITION BY "subscriptionId", currency, date_trunc('month', usage_date)
   ORDER BY usage_date) END AS month_to_date FROM days"""

@@ -225,3 +225,25 @@ def test_catch_up_loads_each_snapshot_once(spark):
     assert [r["datasetId"] for r in tables.kept_list(spark, folder, "dataset_list").collect()] == ["d0"]
     assert log(run(4))[-3:] == [(4, n, 0, True, 0) for n in ("dataset_list", "report_list", "workspace_list")]
     assert tables.kept_list(spark, folder, "report_list").count() == 0
+
+
+def test_catch_up_with_a_snapshot_that_lands_late(spark):
+    import datetime as dt
+
+    def pages(days, bad=()):  # made-up landed answers; each day lists as many items as its number
+        item = '{"id":"%d","name":"n","webUrl":"https://h/groups/w/x","reportType":"PowerBIReport"}'
+        rows = [(dt.datetime(2026, 6, d, 2, 0), "w", d, 500 if d in bad else 200, '{"value":[%s]}' % ",".join(item % k for k in range(d))) for d in days]
+        return spark.createDataFrame(rows, "snapshot_at timestamp, workspace_id string, seq bigint, status_code int, body string")
+
+    folder = fresh_dir(spark, "kept")
+
+    def run(*days):
+        log = tables.inventory_catch_up(spark, pages(days), pages(days, bad=(3,)), pages(days), folder).where("table_name = 'report_list'")
+        return [(r.snapshot_at.day, r.written, r.stored_rows) for r in log.orderBy("snapshot_at").collect()]
+
+    assert run(1, 3) == [(1, True, 1), (3, False, 1)]
+    assert run(1, 2, 3) == [(1, True, 1), (2, True, 2), (3, False, 1)]
+    assert tables.kept_list(spark, folder, "report_list").count() == 2
+    assert run(1, 2, 3, 5)[-1] == (5, True, 5)
+    assert run(1, 2, 3, 4, 5)[-2:] == [(4, False, 5), (5, True, 5)]
+    assert tables.kept_list(spark, folder, "report_list").count() == 5
