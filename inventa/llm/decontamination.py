@@ -129,13 +129,13 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column: str, most: int) -
 
 
 def find_benchmark_passages(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = 20_000_000,
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = 4_000_000,
     id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
     """One row per document: ``doc_id, n_words, hit_words, item_ids``.
 
     ``hit_words`` are the places (from 0) of its words inside any occurrence of a
-    benchmark window, ``item_ids`` the items (as text, sorted) with such windows.
+    benchmark window, ``item_ids`` the items (as text, sorted, each once) with such windows.
     Null texts have no words; items without words have no windows; repeated rows
     are each reported; an empty benchmark hits nothing.  Only the id and text
     columns are read.
@@ -153,7 +153,7 @@ def find_benchmark_passages(
         tables = documents.sparkSession.sparkContext.broadcast(compile_patterns(items, window))
         scans.append(rows.mapInArrow(lambda b, tables=tables: _scan(b, tables), schema))
     if len(scans) == 1:
-        return scans[0].select("doc_id", "n_words", "hit_words", F.array_sort("item_ids").alias("item_ids"))
+        return scans[0].select("doc_id", "n_words", "hit_words", F.array_sort(F.array_distinct("item_ids")).alias("item_ids"))
     key, hits = ["doc_id", "text_hash"], None
     for scan in scans:
         part = scan.where(F.size("hit_words") > 0).select(*key, "hit_words", "item_ids").dropDuplicates(key)
@@ -182,7 +182,7 @@ def benchmark_hits_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = 20_000_000) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = 4_000_000) -> DataFrame:
     """The documents, all columns as they are, whose ``text`` holds no benchmark window.
 
     Null and empty texts stay.  Documents are filtered where they lie, by one

@@ -10,11 +10,17 @@ Explicit rules come before reputation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventa.config import shared_dir
 
+#: Labels under which country domains (two letters) commonly register names, as in ``co.uk``.
+SECOND_LEVELS = [
+    "ac", "asn", "asso", "biz", "co", "com", "edu", "firm", "gen", "go", "gob", "gouv", "gov", "govt", "gv", "id", "ind", "info", "k12", "lg",
+    "ltd", "mil", "ne", "net", "nhs", "nom", "or", "org", "plc", "police", "re", "res", "sch", "school", "web",
+]
+
 
 def url_host(url: str | Column) -> Column:
     """After the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; empty without ``://``."""
@@ -27,10 +33,11 @@ def url_path(url: str | Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def registered_domain(host: Column, long_suffixes: list[str]) -> Column:
-    """The host's last two labels, or three if the last two are a suffix such as ``co.uk``."""
+def registered_domain(host: Column, second_levels: list[str]) -> Column:
+    """The host's last two labels, or three below a country's ``second_levels`` such as ``co.uk``."""
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(long_suffixes), F.substring_index(host, ".", -3)).otherwise(two)
+    long = (F.length(F.substring_index(host, ".", -1)) == 2) & F.substring_index(two, ".", 1).isin(second_levels)
+    return F.when(long, F.substring_index(host, ".", -3)).otherwise(two)
 
 
 def _strength(groups: DataFrame, prior: Column) -> float:
@@ -46,7 +53,7 @@ def _strength(groups: DataFrame, prior: Column) -> float:
     return float(min(1000.0, max(2.0, 1 / same - 1)))
 
 
-def host_reputation(pages: DataFrame, long_suffixes: list[str] | None = None, width: float = 1.645) -> DataFrame:
+def host_reputation(pages: DataFrame, second_levels: list[str] = SECOND_LEVELS, width: float = 1.645) -> DataFrame:
     """One row per host: ``host, pages, good, mean, low, high``.
 
     ``pages`` has ``url`` and ``good`` (share of good, 0 to 1; null where not
@@ -55,13 +62,12 @@ def host_reputation(pages: DataFrame, long_suffixes: list[str] | None = None, wi
     host with a large part of all pages is no burden.  Without any labels every
     host has mean 0.5.
     """
-    long_suffixes = long_suffixes or ["co.uk", "org.uk", "com.au", "co.jp", "com.br", "co.nz", "co.in"]
     shared_dir(pages.sparkSession)
     host = url_host("url")
     counts = pages.groupBy(host.alias("host")).agg(
         F.count("*").alias("pages"), F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0.0)).cast("double").alias("good")
     )
-    domain = registered_domain(F.col("host"), long_suffixes)
+    domain = registered_domain(F.col("host"), second_levels)
     suffix = F.when(F.instr("domain", ".") > 0, F.expr("substring(domain, instr(domain, '.') + 1)")).otherwise(F.col("domain"))
     counts = counts.withColumn("domain", domain).withColumn("suffix", suffix).checkpoint()
     total = counts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
@@ -108,3 +114,35 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], least_good:
     rows = pages.select(F.col(id_column), url_host("url").alias("host"), url_path("url").alias("path"))
     found = rows.withColumn("_rule", _rule(F.col("host"), F.col("path"), rules)).join(judged, "host")
     return found.select(id_column, "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", "reputation").alias("verdict"))
+
+
+def page_title(html: str | Column) -> Column:
+    """The text of the page's title; null without one or if it is blank."""
+    title = F.regexp_extract(html, "(?is)<title[^>]*>([^<]*)</title>", 1)
+    for code, mark in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
+        title = F.replace(title, F.lit(code), F.lit(mark))
+    return F.when(F.trim(title) != "", title)
+
+
+def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame, headline_length: int = 60) -> DataFrame:
+    """``page_id, url, good``: pages with the quality of the texts that were taken from them.
+
+    A page's title is the beginning, up to ``headline_length`` characters, of its text's first
+    line.  ``good`` is the mean label of all documents that begin so; null for pages without a title and where
+    no such document has a label.
+    """
+    shared_dir(pages.sparkSession)
+    headline = F.substring(F.substring_index("text", "\n", 1), 1, headline_length)
+    named = documents.select("doc_id", headline.alias("headline")).where(F.trim("headline") != "")
+    known = named.join(labels.select("doc_id", "quality"), "doc_id").groupBy("headline").agg(F.avg("quality").alias("good")).checkpoint()
+    return pages.select("page_id", "url", page_title("html").alias("headline")).join(known, "headline", "left").drop("headline")
+
+
+#: Verdict, domain and start of the path.
+RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def judged_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """The verdict on every page, by the rules and else by its host's reputation."""
+    pages, documents, labels = (spark.read.parquet(f"{root}/{n}.parquet") for n in ("pages", "documents", "labels"))
+    return judge_urls(page_outcomes(pages, documents, labels), RULES)

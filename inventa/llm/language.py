@@ -111,18 +111,27 @@ def fit_language_network(
 ) -> ByteNetwork | None:
     """Train on at most ``most_texts`` labelled texts, an excerpt of up to ``excerpt`` characters from each.
 
-    The texts are those with the smallest hashes, an equal number for each
+    The texts are those with the smallest hashes, each once, an equal number for each
     language as far as there are enough, and an excerpt starts at a place that
-    depends on the hash.  Null labels and texts without letters are left out;
-    without any labelled text there is no network.
+    depends on the hash.  Only rows below a hash that leaves a little more than that number
+    are ranked, so no task sees most of a language.  Null labels and texts without letters are
+    left out; without any labelled text there is no network.
     """
-    rows = labelled.where(F.col(label_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
     key = F.xxhash64(text_column)
-    start = F.pmod(key, F.greatest(F.lit(1), F.length(text_column) - excerpt + 1)) + 1
-    rows = rows.select(F.col(label_column).alias("lang"), F.col(text_column).substr(start.cast("int"), F.lit(excerpt)).alias("text"), key.alias("key"))
-    languages = sorted(r[0] for r in labelled.select(label_column).where(F.col(label_column).isNotNull()).distinct().collect())
-    each = max(1, most_texts // max(1, len(languages)))
-    ranked = rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("key", "text")))
+    named = labelled.where(F.col(label_column).isNotNull()).select(F.col(label_column).alias("lang"), F.col(text_column).alias("text"), key.alias("key"))
+    named = named.where(F.col("text").rlike(r"\p{L}"))
+    sizes = {r.lang: r.n for r in named.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()}
+    languages = sorted(sizes)
+    if not languages:
+        return None
+    each = max(1, most_texts // len(languages))
+    # half as many again as wanted, and some more where few are wanted
+    highest = {lang: int(((1.5 * each + 50) / max(n, 1) - 0.5) * (1 << 64)) for lang, n in sizes.items()}
+    limits = F.create_map(*[F.lit(x) for lang, h in highest.items() for x in (lang, min(h, (1 << 63) - 1))])
+    start = F.pmod("key", F.greatest(F.lit(1), F.length("text") - excerpt + 1)) + 1
+    few = named.where(F.col("key") <= F.element_at(limits, F.col("lang")))
+    few = few.select("lang", "key", F.col("text").substr(start.cast("int"), F.lit(excerpt)).alias("text")).dropDuplicates(["lang", "key"])
+    ranked = few.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
     sample = ranked.where(F.col("n") <= each).orderBy("lang", "n").collect()
     if not sample:
         return None

@@ -4,7 +4,8 @@ A logistic regression over sparse word n-grams sorts paragraphs (lines) into lic
 families or ``unknown``.  It learns from fragments of published licence wording, and
 for ``unknown`` from paragraphs of the corpus and from licence words out of order.
 Its probabilities are calibrated on fragments that it was not fitted on.  A prediction
-counts once the paragraph's wording is also found in a template of that family.  Where
+counts once the paragraph's wording is also found in a template of that family; if
+another family's template holds more of it, as with licences that differ in a word, it is that family's.  Where
 a notice shares its line with other text, the stretches that follow a template are
 classified and confirmed each on their own.
 """
@@ -100,9 +101,10 @@ class LicenseClassifier:
         if sum(b in self.column for b in map(" ".join, zip(words, words[1:]))) < 2:
             return "unknown", 1.0, 0.0  # no licence wording: two words in sequence at two places at least
         p = _softmax(self.row(words)[None] @ self.weights / self.heat)[0]
-        family = self.families[int(p.argmax())]
-        covered = self.covered(words, family) if family != "unknown" else 0.0
-        return (family, float(p.max()), covered) if covered >= _COVERED else ("unknown", float(p[0]), covered)
+        if not p.argmax():
+            return "unknown", float(p[0]), 0.0
+        covered, sure, family = max((self.covered(words, f), float(x), f) for f, x in zip(self.families[1:], p[1:]))
+        return (family, sure, covered) if covered >= _COVERED else ("unknown", float(p[0]), covered)
 
     def stretches(self, words: list[str]) -> list[tuple[int, int, str, float, float]]:
         """Stretches of words that follow a template: first word, end, family, probability, share covered; none overlap."""
@@ -141,13 +143,17 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit_license_classifier(documents: DataFrame, text_column: str = "text", most_texts: int = 1000) -> LicenseClassifier:
-    """Train with the first lines of about ``most_texts`` documents, chosen by hash, as background."""
+def fit_license_classifier(documents: DataFrame, text_column: str = "text", most_texts: int = 1000, lines: int = 3, most_letters: int = 400) -> LicenseClassifier:
+    """Train against a background of ordinary text.
+
+    That is the first ``lines`` lines of about ``most_texts`` documents, chosen by hash, of each at
+    most ``most_letters`` characters.  Only the training is bounded so; documents are searched whole.
+    """
     text = F.col(text_column)
     share = min(1.0, most_texts / max(1, documents.count()))
     chosen = documents.where(text.isNotNull() & (F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(share * (1 << 30))))
-    lines = chosen.select(F.explode(F.slice(F.split(text, "\n"), 1, 3)).alias("line")).select(F.substring("line", 1, 400)).distinct()
-    return LicenseClassifier(LICENSE_TEXTS, sorted(r[0] for r in lines.collect()))
+    first = chosen.select(F.explode(F.slice(F.split(text, "\n"), 1, lines)).alias("line")).select(F.substring("line", 1, most_letters)).distinct()
+    return LicenseClassifier(LICENSE_TEXTS, sorted(r[0] for r in first.collect()))
 
 
 def find_licenses(documents: DataFrame, classifier: LicenseClassifier, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -155,7 +161,8 @@ def find_licenses(documents: DataFrame, classifier: LicenseClassifier, id_column
 
     ``paragraph`` is the line's number from 0, and ``text`` the line or the part of it
     that makes the statement.  Whole texts are read; null and empty
-    ones have no statement; repeated rows report theirs each.
+    ones have no statement; repeated rows report theirs each; an empty table gives no rows;
+    other columns are ignored.  Of families that fit equally well the likelier counts.
     """
     shared = documents.sparkSession.sparkContext.broadcast(classifier)
     kinds = [("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("covered", pa.float64()), ("text", pa.string())]

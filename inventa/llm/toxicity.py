@@ -1,18 +1,19 @@
 """Toxicity scores by vote of the nearest labelled examples.
 
-Texts are TF-IDF vectors over all their words and word beginnings.  Terms found far
-more often in toxic examples than in others weigh more, but every term counts, so a
-text without any of them still has neighbours.  Cosines with all examples are exact:
-common terms are multiplied as a matrix, the others come from an inverted index.
-Neighbours vote with their cosine, and a logistic curve fitted on the examples (each
-judged by the others) turns votes into probabilities.
+Texts are TF-IDF vectors over all their words and word beginnings.  A term that is found
+more often in toxic examples than in others weighs more, because most of a toxic text reads like any
+other; every term counts, so each text that shares one with an example has neighbours.
+
+The examples' vectors form an inverted index whose lists are cut into blocks of examples,
+each with its greatest value.  Lists of common terms are full and multiplied as a
+matrix.  With the best scores these give, the blocks' greatest values show which blocks of
+the other lists can still change a text's nearest examples; only those are read.  So
+cosines are exact.  Neighbours vote with their squared cosine, and a logistic curve fitted on the
+examples (each judged by the others) turns votes into probabilities.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,36 +23,62 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inventa.llm.language import held_out
+from inventa.llm.words import laid_out, mixed, slices
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: Letters in a word's beginning.
 _BEGINNING = 4
-#: Texts compared with the examples at once.
-_BATCH = 64
-#: Terms in a larger share of the examples are multiplied as a matrix.
+#: Texts compared with the examples at once, and examples in a block.
+_BATCH, _BLOCK = 64, 64
+#: Terms in a larger share of the examples have full lists.
 _COMMON = 0.05
 #: Weight of a term that does not speak for the label; one that surely does has 1 more.
-_PLAIN = 0.05
-
-
-def terms(text: str | None) -> Counter:
-    """Counts of a text's lower-case words and, marked by ``*``, of their first letters."""
-    out = Counter(_WORD.findall(text.lower()) if text else [])
-    for word, n in list(out.items()):
-        if len(word) > _BEGINNING:
-            out[word[:_BEGINNING] + "*"] += n
-    return out
+_PLAIN = 0.15
+#: Error allowed for in scores of single precision.
+_ROUGH = 1e-5
+
+
+def terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All words of some texts and the beginnings of the longer ones, as hashes, and the text of each."""
+    words = laid_out(texts)
+    owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    if not len(owners):
+        return owners, np.zeros(0, np.uint64)
+    letters = np.flatnonzero((words.data & 0xC0) != 0x80)  # first byte of each character
+    fifth = np.append(letters, np.full(_BEGINNING, len(words.data)))[np.searchsorted(letters, words.starts) + _BEGINNING]
+    longer = np.flatnonzero(fifth < words.ends)
+    start, size = words.starts[longer], (fifth - words.starts)[longer]
+    beginning = np.zeros(len(longer), np.uint64)
+    for i in range(8):
+        byte = words.data[np.minimum(start + i, len(words.data) - 1)].astype(np.uint64)
+        beginning |= np.where(i < size, byte, 0).astype(np.uint64) << np.uint64(8 * i)
+    return np.concatenate([owners, owners[longer]]), np.concatenate([words.hashes, mixed(beginning + np.uint64(1))])
+
+
+def counted(owners: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each (owner, column) once, in order, and how often it came."""
+    order = np.lexsort((columns, owners))
+    owners, columns = owners[order], columns[order]
+    first = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (columns[1:] != columns[:-1]))[: len(owners)])
+    return owners[first], columns[first], np.diff(np.append(first, len(owners)))
+
+
+def _runs(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of some runs, and the run of each."""
+    lengths = end - first
+    run = np.repeat(np.arange(len(first)), lengths)
+    return run, np.arange(len(run)) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
 
 
 class ExampleIndex:
     """Labelled example vectors, by example and by term.
 
-    ``weight`` is that of each term of ``vocabulary``.  The examples' terms lie one
-    after the other in ``columns`` (places in the vocabulary) and ``counts``, and
-    ``sizes`` says how many each example has.
+    ``weight`` is that of each term of ``vocabulary`` (sorted hashes).  The examples' terms lie one
+    after the other in ``columns`` (places in the vocabulary) and ``counts``, and ``sizes`` says how
+    many each example has.
     """
 
     def __init__(
-        self, vocabulary: list[str], weight: np.ndarray, ids: np.ndarray, labels: np.ndarray, weights: np.ndarray,
+        self, vocabulary: np.ndarray, weight: np.ndarray, ids: np.ndarray, labels: np.ndarray, weights: np.ndarray,
         sizes: np.ndarray, columns: np.ndarray, counts: np.ndarray, neighbours: int = 15,
     ):
         self.vocabulary, self.weight, self.neighbours = vocabulary, weight, neighbours
@@ -62,7 +89,7 @@ class ExampleIndex:
 
     def __getstate__(self) -> dict:
         """What the index is made from; its lists are several times as large and made again where it arrives."""
-        made = ("column", "place_weight", "matrix", "rows", "values", "starts")
+        made = ("row_of", "matrix", "rough", "rows", "values", "blocks", "starts", "greatest", "term_blocks")
         return {k: v for k, v in self.__dict__.items() if k not in made}
 
     def __setstate__(self, state: dict) -> None:
@@ -70,77 +97,79 @@ class ExampleIndex:
         self._arrange()
 
     def _arrange(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Build the matrix and the lists, and return the examples' vectors as (example, column, value)."""
-        found = np.bincount(self.columns, minlength=len(self.vocabulary))
-        order = np.argsort(-found, kind="stable")
-        self.column = {self.vocabulary[t]: i for i, t in enumerate(order.tolist())}
-        self.place_weight, found = self.weight[order], found[order]
-        place = np.empty(len(order), np.int32)
-        place[order] = np.arange(len(order))
-        owners, columns = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes), place[self.columns]
-        values = self._unit(len(self.ids), owners, columns, self.counts)
-        common = int((found > _COMMON * len(self.ids)).sum())
-        self.matrix = np.zeros((common, len(self.ids)))
-        dense = columns < common
-        self.matrix[columns[dense], owners[dense]] = values[dense]
-        by_term = np.flatnonzero(~dense)
-        by_term = by_term[np.argsort(columns[by_term], kind="stable")]
-        self.rows, self.values = owners[by_term], values[by_term]
-        self.starts = np.concatenate([[0], np.cumsum(np.where(np.arange(len(found)) < common, 0, found))])
+        """Build the lists, and return the examples' vectors as (example, column, value)."""
+        owners = np.repeat(np.arange(len(self.ids)), self.sizes)
+        columns, values = self.columns.astype(np.int64), self._unit(len(self.ids), owners, self.columns, self.counts)
+        common = np.flatnonzero(np.bincount(columns, minlength=len(self.vocabulary)) > _COMMON * len(self.ids))
+        #: For each term its column in the matrix of full lists, or -1.
+        self.row_of = np.full(len(self.vocabulary), -1)
+        self.row_of[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(self.ids), len(common)))
+        full = self.row_of[columns] >= 0
+        self.matrix[owners[full], self.row_of[columns[full]]] = values[full]
+        self.rough = self.matrix.T.astype(np.float32)
+        rest = np.flatnonzero(~full)
+        rest = rest[np.argsort(columns[rest], kind="stable")]
+        self.rows, self.values = owners[rest], values[rest]
+        #: For each block of a list: its number, first place and greatest value; for each term, its first block.
+        key = columns[rest] * (len(self.ids) // _BLOCK + 1) + self.rows // _BLOCK
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+        self.blocks, self.starts = self.rows[first] // _BLOCK, np.append(first, len(key))
+        self.greatest = np.maximum.reduceat(self.values, first) if len(first) else np.zeros(0)
+        self.term_blocks = np.searchsorted(columns[rest][first], np.arange(len(self.vocabulary) + 1))
         return owners, columns, values
 
     def _unit(self, n: int, owners: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Values of the unit vectors of ``n`` texts from their term counts."""
-        values = (1 + np.log(counts, dtype=np.float64)) * self.place_weight[columns]
+        values = (1 + np.log(counts, dtype=np.float64)) * self.weight[columns]
         return values / np.sqrt(np.bincount(owners, values**2, n))[owners]
 
-    @property
-    def vectors(self) -> list[dict[int, float]]:
-        """Each example's vector, by column."""
-        out: list[dict[int, float]] = [{} for _ in self.ids]
-        for column, row in zip(*np.nonzero(self.matrix)):
-            out[row][int(column)] = float(self.matrix[column, row])
-        for column, row, value in zip(np.repeat(np.arange(len(self.weight)), np.diff(self.starts)), self.rows, self.values):
-            out[row][int(column)] = float(value)
-        return out
-
-    def nearest(self, vector: dict[int, float], but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples with a cosine above 0, ties by row."""
-        columns, values = np.array(list(vector), np.int64), np.array(list(vector.values()), np.float64)
-        return self._nearest(1, np.zeros(len(columns), np.int64), columns, values, np.array([but]))[0]
-
-    def nearest_to_texts(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The nearest examples of each text; words that no example has are left out."""
+    def nearest_to_texts(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and cosines of the nearest examples of each text; terms that no example has are left out."""
         for at in range(0, len(texts), _BATCH):
-            found = [[(self.column[t], n) for t, n in terms(text).items() if t in self.column] for text in texts[at : at + _BATCH]]
-            owners = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            columns, counts = np.array([p for x in found for p in x], np.int64).reshape(-1, 2).T
-            yield from self._nearest(len(found), owners, columns, self._unit(len(found), owners, columns, counts))
+            part = texts[at : at + _BATCH]
+            owners, found = terms(part)
+            columns = np.minimum(np.searchsorted(self.vocabulary, found), max(0, len(self.vocabulary) - 1))
+            known = self.vocabulary[columns] == found if len(self.vocabulary) else np.zeros(len(found), bool)
+            owners, columns, counts = counted(owners[known], columns[known])
+            yield from self._nearest(len(part), owners, columns, self._unit(len(part), owners, columns, counts))
 
     def _nearest(
         self, n: int, owners: np.ndarray, columns: np.ndarray, values: np.ndarray, but: np.ndarray | None = None
     ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """``nearest`` for ``n`` vectors, each without the example ``but`` if that is not negative."""
+        """The nearest examples with a cosine above 0 of ``n`` vectors, ties by row, each without the example ``but``."""
         size = len(self.ids)
         if not size:
             return [(np.zeros(0, np.int64), np.zeros(0))] * n
-        dense = columns < len(self.matrix)
-        common = np.zeros((n, len(self.matrix)))
-        common[owners[dense], columns[dense]] = values[dense]
-        owners, columns, values = owners[~dense], columns[~dense], values[~dense]
-        first, lengths = self.starts[columns], self.starts[columns + 1] - self.starts[columns]
-        at = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        cells = np.repeat(owners.astype(np.int64) * size, lengths) + self.rows[at]
-        scores = common @ self.matrix + np.bincount(cells, np.repeat(values, lengths) * self.values[at], n * size).reshape(n, size)
+        row = self.row_of[columns]
+        common = np.zeros((n, len(self.rough)))
+        common[owners[row >= 0], row[row >= 0]] = values[row >= 0]
+        scores = (common.astype(np.float32) @ self.rough).astype(np.float64)  # to about 1e-6; the nearest are worked out again
         if but is not None:
-            scores[np.flatnonzero(but >= 0), but[but >= 0]] = 0
+            scores[np.arange(n), but] = -2  # more than the rest of a unit vector can make up for
         last = max(0, size - self.neighbours)
-        least = np.maximum(np.partition(scores, last, axis=1)[:, last] - 1e-11, 1e-12)
+        sure = np.partition(scores, last, axis=1)[:, last]
+
+        owners, columns, values = owners[row < 0], columns[row < 0], values[row < 0]
+        which, block = _runs(self.term_blocks[columns], self.term_blocks[columns + 1])
+        n_blocks = -(-size // _BLOCK)
+        cell = owners[which] * n_blocks + self.blocks[block]
+        more = np.bincount(cell, values[which] * self.greatest[block], n * n_blocks).reshape(n, n_blocks)
+        best = np.maximum.reduceat(scores, np.arange(0, size, _BLOCK), axis=1)
+        open_ = (best + more >= sure[:, None] - _ROUGH).ravel()[cell]
+        which, block = which[open_], block[open_]
+        segment, place = _runs(self.starts[block], self.starts[block + 1])
+        which = which[segment]
+        rest = np.bincount(owners[which] * size + self.rows[place], values[which] * self.values[place], n * size).reshape(n, size)
+        scores += rest
+
+        least = np.maximum(np.partition(scores, last, axis=1)[:, last], 0) - _ROUGH
         out = []
-        for score, bound in zip(scores, least):
-            rows = np.flatnonzero(score >= bound)
-            cosines = score[rows].round(12)
+        for i in range(n):
+            rows = np.flatnonzero((scores[i] >= least[i]) & ((scores[i] > _ROUGH) | (rest[i] > 0)))
+            cosines = (self.matrix[rows] @ common[i] + rest[i, rows]).round(12)
             keep = np.lexsort((rows, -cosines))[: self.neighbours]
+            keep = keep[cosines[keep] > 0]
             out.append((rows[keep], cosines[keep]))
         return out
 
@@ -175,53 +204,55 @@ class ExampleIndex:
 
 
 def fit_toxicity_index(
-    documents: DataFrame, labels: DataFrame, most_examples: int = 6000, sure_evidence: float = 12.0,
+    documents: DataFrame, labels: DataFrame, most_examples: int = 2000, most_bytes: int = 16 << 20, sure_evidence: float = 8.0,
     id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
 ) -> ExampleIndex:
-    """Index about ``most_examples`` labelled documents of each class, chosen by the hash of their id.
+    """Index labelled documents, about ``most_examples`` of each class, chosen by the hash of their id.
 
-    The sample bounds the number of examples for any corpus; the index, and what
-    reaches the driver, holds every term of theirs.  Votes are weighted so that the
-    sample stands for the true shares of the classes.  A term's evidence is the
+    The texts of a class have about ``most_bytes`` together, which bounds what reaches the
+    driver and the executors for any corpus: fewer examples are taken where texts are long.  Votes are
+    weighted so that the sample stands for the true shares of the classes.  A term's evidence is the
     logarithm of the likelihood ratio that it is found more often in toxic texts,
     times how pure it is; from ``sure_evidence`` on, which chance does not reach
     among a million terms, a term has the full weight.
     """
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
-    rate = {y: min(1.0, most_examples / n) for y, n in sizes.items()}
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
+    sizes = texts.select("id", F.octet_length("text").alias("bytes")).join(marks, "id").groupBy("toxic")
+    rate = {r.toxic: min(1.0, most_examples / r.n, most_bytes / max(r.bytes, 1)) for r in sizes.agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).collect()}
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(1 << 30)
     share = F.when(F.col("toxic") == 1, rate.get(1, 1.0)).otherwise(rate.get(0, 1.0))
-    chosen = F.broadcast(marks.where(draw < share))  # at most about 2 * most_examples rows
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sample = texts.where("text is not null").join(chosen, "id").select(F.col("id").cast("long"), "text", "toxic")
+    chosen = F.broadcast(marks.where(draw < share))  # about 2 * most_examples rows
+    sample = texts.join(chosen, "id").select(F.col("id").cast("long"), F.xxhash64("text").alias("text_hash"), "toxic", "text")
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [terms(t.as_py()) for t in batch.column("text")]
-            yield pa.record_batch({
-                "id": batch.column("id"), "text_hash": batch.column("text_hash"), "toxic": batch.column("toxic"),
-                "terms": pa.array([zlib.compress(" ".join(f).encode()) for f in found], pa.binary()),
-                "counts": pa.array([zlib.compress(np.array([*f.values()], np.int32).tobytes()) for f in found], pa.binary()),
-            })
-
-    schema = "id long, text_hash long, toxic int, terms binary, counts binary"
-    found = sorted(sample.withColumn("text_hash", F.xxhash64("text")).mapInArrow(counted, schema).collect())
-    ids, text_hash, toxic = (np.array([r[i] for r in found], np.int64) for i in range(3))
-    places: dict[str, int] = {}
-    columns = [np.array([places.setdefault(t, len(places)) for t in zlib.decompress(r.terms).decode().split()], np.int32) for r in found]
-    lengths = np.array([len(c) for c in columns], np.int64)
-    columns = np.concatenate([np.zeros(0, np.int32), *columns])
-    counts = np.frombuffer(b"".join(zlib.decompress(r.counts) for r in found), np.int32)
-    vocabulary = list(places)
+            columns = {n: batch.column(n) for n in ("id", "text_hash", "toxic")}
+            data = []
+            for _, part in slices(batch):
+                owners, hashes, counts = counted(*terms(part))
+                cuts = np.searchsorted(owners, np.arange(len(part) + 1))
+                data += [(hashes[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes()) for a, b in zip(cuts, cuts[1:])]
+            yield pa.record_batch(columns | {n: pa.array([d[i] for d in data], pa.binary()) for i, n in enumerate(("terms", "counts"))})
+
+    rows = sorted(sample.mapInArrow(found, "id long, text_hash long, toxic int, terms binary, counts binary").collect())
+    return indexed(rows, rate, sure_evidence)
+
+
+def indexed(rows: list, rate: dict[int, float], sure_evidence: float) -> ExampleIndex:
+    """The index of examples given as (id, text_hash, toxic, terms, counts), which are that ``rate`` of their class."""
+    ids, text_hash, toxic = (np.array([r[i] for r in rows], np.int64) for i in range(3))
+    sizes = np.array([len(r[4]) // 4 for r in rows], np.int64)
+    vocabulary, columns = np.unique(np.frombuffer(b"".join(r[3] for r in rows), np.uint64), return_inverse=True)
+    counts = np.frombuffer(b"".join(r[4] for r in rows), np.int32)
 
     once = np.zeros(len(ids), bool)  # copies of a text are no further evidence
     once[np.unique(np.stack([text_hash, toxic]), axis=1, return_index=True)[1]] = True
-    counts_once, label = np.repeat(once, lengths), np.repeat(toxic, lengths)
+    counts_once, label = np.repeat(once, sizes), np.repeat(toxic, sizes)
     n1, n0 = (np.bincount(columns[counts_once & (label == y)], minlength=len(vocabulary)) for y in (1, 0))
     weight = np.log(1 + once.sum() / (n1 + n0)) * (_PLAIN + _evidence(n1, n0, toxic[once].mean() if len(ids) else 0.0, sure_evidence))
     rates = np.array([1 / rate[y] for y in toxic.tolist()])
-    return ExampleIndex(vocabulary, weight, ids, toxic, rates, lengths, columns, counts)
+    return ExampleIndex(vocabulary, weight, ids, toxic, rates, sizes, columns, counts)
 
 
 def _evidence(n1: np.ndarray, n0: np.ndarray, share: float, sure: float) -> np.ndarray:
@@ -250,7 +281,8 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, text_column: str =
         index = shared.value
         for batch in batches:
             scores, evidence = [], []
-            for near in index.nearest_to_texts(batch.column("_text").to_pylist()):
+            texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch.column("_text")]
+            for near in index.nearest_to_texts(texts):
                 scores.append(index.score(index.vote(*near)))
                 evidence.append([{"example": index.ids[r], "cosine": c, "toxic": int(index.labels[r])} for r, c in zip(*near)])
             out = {n: batch.column(n) for n in batch.schema.names if n != "_text"}

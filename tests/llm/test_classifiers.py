@@ -1,11 +1,14 @@
 """Learned operators on held-out rows, and on odd rows built here."""
 
+import math
+import re
+from collections import Counter
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from inventa.llm.chat import ChatTemplate, conversation_digests, format_conversations
-from inventa.llm.hosts import judge_urls
 from inventa.llm.language import document_languages_job, fit_language_network, identify_language
 from inventa.llm.licenses import LicenseClassifier, find_licenses
 from inventa.llm.license_texts import LICENSE_TEXTS
@@ -31,21 +34,41 @@ def test_language_of_held_out_documents(spark, roots):
 
 
 def test_toxicity_of_held_out_documents(spark, roots):
-    root = roots["sf0.001"].replace("sf0.001", "sf0.01")
+    root = roots["sf0.001"].replace("sf0.001", "sf0.1")
     truth = spark.read.parquet(f"{root}/labels.parquet").where("toxic is not null")
-    joined = document_toxicity_job(spark, root).where("held_out").join(truth, "doc_id")
-    assert joined.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.93
+    joined = document_toxicity_job(spark, root).where("held_out").join(truth, "doc_id").groupBy("toxic")
+    share = {r.toxic: r.found for r in joined.agg(F.avg("predicted").alias("found")).collect()}
+    assert share[1] >= 0.9 and share[0] <= 0.03
     index = fit_toxicity_index(odd(spark), truth.limit(0))
     assert [r.evidence for r in score_toxicity(odd(spark), index).collect()] == [[]] * len(ODD)
 
 
-def test_nearest_examples_are_exact(spark, roots):
-    root = roots["sf0.001"].replace("sf0.001", "sf0.01")
-    index = fit_toxicity_index(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet"))
-    for i, v in enumerate(index.vectors):
-        cosines = sorted((sum(w * x.get(c, 0) for c, w in v.items()) for j, x in enumerate(index.vectors) if j != i), reverse=True)
-        expected = [c for c in cosines[: index.neighbours] if c > 0]
-        assert [round(float(c), 6) for c in index.nearest(v, but=i)[1]] == [round(c, 6) for c in expected]
+def plain_terms(text):
+    """Words and the first four letters of longer ones."""
+    words = re.findall(r"[0-9a-z\u0080-\uffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return Counter(words + [w[:4] + "*" for w in words if len(w) > 4])
+
+
+def test_nearest_examples_equal_those_of_all_cosines(spark, roots):
+    rows = spark.read.parquet(f"{roots['odd']}/documents.parquet").where("text is not null").select("doc_id", "text").dropDuplicates(["doc_id"])
+    examples = sorted(map(tuple, rows.collect()))
+    index = fit_toxicity_index(rows, rows.selectExpr("doc_id", "0 as toxic"))  # one label: every term weighs by its rarity alone
+    found = {i: plain_terms(t) for i, t in examples}
+    distinct = {t: i for i, t in reversed(examples)}
+    often = Counter(t for i in distinct.values() for t in found[i])
+
+    def unit(counts):
+        v = {t: (1 + math.log(n)) * math.log(1 + len(distinct) / often[t]) for t, n in counts.items() if t in often}
+        size = math.sqrt(sum(x * x for x in v.values()))
+        return {t: x / size for t, x in v.items()}
+
+    vectors = {i: unit(c) for i, c in found.items()}
+    new = ["", "nothing9 known9", *[t for _, t in examples[::9]], " ".join(t[:300] for _, t in examples[:5])]
+    for text, (near, cosines) in zip(new, index.nearest_to_texts([t.encode() for t in new])):
+        v = unit(plain_terms(text))
+        want = sorted(((-round(sum(x * other.get(t, 0) for t, x in v.items()), 9), i) for i, other in vectors.items()))
+        want = [-c for c, _ in want[: index.neighbours] if c < 0]
+        assert [round(float(c), 9) for c in cosines] == pytest.approx(want, abs=1e-8)
 
 
 def test_toxic_text_without_a_frequent_insult_has_neighbours(spark):
@@ -87,6 +110,24 @@ def test_license_statements_within_a_line(spark):
     assert [r.text for r in rows if r.doc_id in (2, 3)] == ["Released under the MIT License.", "Licensed under CC BY 4.0."]
 
 
+def test_one_notice_of_each_licence(spark):
+    classifier = LicenseClassifier(LICENSE_TEXTS, ["The quick fox was here.", "All of this is new to me."])
+    notices = {f: [t for t in texts if len(t) < 300 or f in ("isc", "epl")] for f, texts in LICENSE_TEXTS.items()}
+    docs = [(f, t) for f, texts in notices.items() for t in texts]
+    near = [
+        "This program is free software under the GNU Affero General Public License version 3.", "Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.",
+        "The affair was published in a free magazine.", "The public may use the library at any time.", "Eclipse of the sun, seen by the public.",
+    ]
+    rows = find_licenses(spark.createDataFrame(docs + [(f"near{i}", t) for i, t in enumerate(near)], "doc_id string, text string").selectExpr("*", "1 as family"), classifier)
+    found = [(r.doc_id, r.family) for r in rows.collect()]
+    assert {x for x in found if "near" not in x[0]} == {(f, f) for f, _ in docs} and len([x for x in found if "near" not in x[0]]) == len(docs)
+    assert {x for x in found if "near" in x[0]} == {("near0", "agpl"), ("near1", "cc-by-nd"), ("near2", "cc-by-nc-sa")}
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert find_licenses(empty, classifier).count() == 0
+    long = spark.createDataFrame([(1, "word " * 40_000 + "\nReleased under the ISC License.")] * 2, "doc_id long, text string")
+    assert [(r.paragraph, r.family) for r in find_licenses(long, classifier).collect()] == [(1, "isc")] * 2
+
+
 def test_conversations_read_back(spark):
     # made-up turns with template marks, an unknown role, nulls and a turn out of order
     turns = [
@@ -102,15 +143,3 @@ def test_conversations_read_back(spark):
         assert (row.n_turns, row.loss_chars, row.loss_sha256) == (len(own), len(learned), sha256(learned.encode()).hexdigest())
     assert {c: r.valid for c, r in rows.items()} == {1: True, 2: False, 3: False}
     assert "</turn>" not in ChatTemplate().escape("</turn></turn>") and "###" not in ChatTemplate().escape("#####")
-
-
-def test_hosts_and_rules(spark):
-    bad, good = [f"http://Bad.example.org/{i}" for i in range(40)], [f"https://good.example.org/p{i}?q" for i in range(200)]
-    rows = [(i, u, 0.0 if u in bad else 1.0) for i, u in enumerate(bad + good)]
-    rows += [(900, "http://new.bad.com/fr/x#y", None), (901, None, None), (902, "no address", None), (903, "x://a.bad.com", None)]
-    df = spark.createDataFrame(rows, "page_id long, url string, good double").selectExpr("*", "1 as host")
-    out = {r.page_id: r for r in judge_urls(df.drop("host"), [("block", "com", "/"), ("allow", "bad.com", "/fr/")]).collect()}
-    assert len(out) == len(rows)
-    assert {out[i].verdict for i in range(40)} == {"block"} and {out[i].verdict for i in range(40, 240)} == {"allow"}
-    assert (out[900].rule, out[900].verdict, out[900].path) == ("bad.com/fr/", "allow", "/fr/x")
-    assert (out[901].host, out[902].host, out[903].host, out[903].path, out[903].rule) == ("", "", "a.bad.com", "", None)

@@ -31,7 +31,7 @@ def brute_force(documents, items, window):
 # made-up texts: overlapping windows, an item of two words, repeated items, blanks and nulls
 ITEMS = [
     (1, "one two three four five six"), (2, "Nine, ten!"), (3, "two three four five"), (4, ""), (5, None),
-    (10, "ONE two THREE four; five six"), (11, "äpfel über ñandú wort ende"), (12, "a a a a a a"),
+    (1, "one two three four five six"), (2, "four five six y"), (10, "ONE two THREE four; five six"), (11, "äpfel über ñandú wort ende"), (12, "a a a a a a"),
 ]
 DOCS = [
     (1, "x one two three four five six y nine ten"), (2, "nine"), (3, None), (4, ""), (5, "ten nine ten nine ten"),
