@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from inventa.llm.words import slices
+
 #: Bytes in a window; the last window of a text is padded with zero bytes.
 WINDOW = 256
 #: Windows handled at once by a task.
-_BATCH = 1024
+_BATCH = 256
 
 
 class ByteNetwork:
@@ -144,24 +146,25 @@ def fit_language_network(
 
 
 def _predict(batches: Iterator[pa.RecordBatch], network: ByteNetwork | None, column: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch.column(column)]
-        if network is None:
-            found, sure = ["und"] * len(texts), np.zeros(len(texts))
-        else:
-            data, owners = _cut(texts)
-            lengths = np.array([len(t) for t in texts])
-            weight = np.minimum(lengths[owners] - WINDOW * (np.arange(len(owners)) - np.searchsorted(owners, owners)), WINDOW)
-            total = np.zeros((len(texts), len(network.languages)))
-            for at in range(0, len(data), _BATCH):
-                part = slice(at, at + _BATCH)
-                np.add.at(total, owners[part], network.probabilities(data[part]) * weight[part, None])
-            best, total = total.argmax(1), total / np.maximum(lengths, 1)[:, None]
-            letters = batch.column("_letters").to_numpy(zero_copy_only=False).astype(bool)
-            found = [network.languages[b] if ok else "und" for b, ok in zip(best, letters)]
-            sure = np.where(letters, np.clip(total.max(1), 0, 1), 0.0)
-        out = {n: batch.column(n) for n in batch.schema.names if n not in (column, "_letters")}
-        yield pa.record_batch(out | {"lang_pred": pa.array(found, pa.string()), "score": pa.array(sure, pa.float64())})
+    for whole in batches:
+        for row, texts in slices(pa.record_batch({"text": whole.column(column)})):
+            batch = whole.slice(row, len(texts))
+            if network is None:
+                found, sure = ["und"] * len(texts), np.zeros(len(texts))
+            else:
+                data, owners = _cut(texts)
+                lengths = np.array([len(t) for t in texts])
+                weight = np.minimum(lengths[owners] - WINDOW * (np.arange(len(owners)) - np.searchsorted(owners, owners)), WINDOW)
+                total = np.zeros((len(texts), len(network.languages)))
+                for at in range(0, len(data), _BATCH):
+                    part = slice(at, at + _BATCH)
+                    np.add.at(total, owners[part], network.probabilities(data[part]) * weight[part, None])
+                best, total = total.argmax(1), total / np.maximum(lengths, 1)[:, None]
+                letters = batch.column("_letters").to_numpy(zero_copy_only=False).astype(bool)
+                found = [network.languages[b] if ok else "und" for b, ok in zip(best, letters)]
+                sure = np.where(letters, np.clip(total.max(1), 0, 1), 0.0)
+            out = {n: batch.column(n) for n in batch.schema.names if n not in (column, "_letters")}
+            yield pa.record_batch(out | {"lang_pred": pa.array(found, pa.string()), "score": pa.array(sure, pa.float64())})
 
 
 def identify_language(documents: DataFrame, network: ByteNetwork | None, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:

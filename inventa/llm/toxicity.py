@@ -8,7 +8,7 @@ The examples' vectors form an inverted index whose lists are cut into blocks of
 each with its greatest value.  Lists of common terms are full and multiplied as a
 matrix.  With the best scores these give, the blocks' greatest values show which blocks of
 the other lists can still change a text's nearest examples; only those are read.  So
-cosines are exact.  Neighbours vote with their squared cosine, and a logistic curve fitted on the
+the nearest are exact; common terms' values are stored in single precision.  Neighbours vote with their squared cosine, and a logistic curve fitted on the
 examples (each judged by the others) turns votes into probabilities.
 """
 
@@ -89,30 +89,30 @@ class ExampleIndex:
 
     def __getstate__(self) -> dict:
         """What the index is made from; its lists are several times as large and made again where it arrives."""
-        made = ("row_of", "matrix", "rough", "rows", "values", "blocks", "starts", "greatest", "term_blocks")
+        made = ("row_of", "matrix", "rows", "values", "blocks", "starts", "greatest", "term_blocks")
         return {k: v for k, v in self.__dict__.items() if k not in made}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
         self._arrange()
+        self.columns = self.counts = np.zeros(0, np.int32)  # the lists hold all of it
 
     def _arrange(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Build the lists, and return the examples' vectors as (example, column, value)."""
-        owners = np.repeat(np.arange(len(self.ids)), self.sizes)
-        columns, values = self.columns.astype(np.int64), self._unit(len(self.ids), owners, self.columns, self.counts)
+        owners = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)
+        columns, values = self.columns, self._unit(len(self.ids), owners, self.columns, self.counts)
         common = np.flatnonzero(np.bincount(columns, minlength=len(self.vocabulary)) > _COMMON * len(self.ids))
         #: For each term its column in the matrix of full lists, or -1.
         self.row_of = np.full(len(self.vocabulary), -1)
         self.row_of[common] = np.arange(len(common))
-        self.matrix = np.zeros((len(self.ids), len(common)))
+        self.matrix = np.zeros((len(self.ids), len(common)), np.float32)
         full = self.row_of[columns] >= 0
         self.matrix[owners[full], self.row_of[columns[full]]] = values[full]
-        self.rough = self.matrix.T.astype(np.float32)
         rest = np.flatnonzero(~full)
         rest = rest[np.argsort(columns[rest], kind="stable")]
         self.rows, self.values = owners[rest], values[rest]
         #: For each block of a list: its number, first place and greatest value; for each term, its first block.
-        key = columns[rest] * (len(self.ids) // _BLOCK + 1) + self.rows // _BLOCK
+        key = columns[rest].astype(np.int64) * (len(self.ids) // _BLOCK + 1) + self.rows // _BLOCK
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
         self.blocks, self.starts = self.rows[first] // _BLOCK, np.append(first, len(key))
         self.greatest = np.maximum.reduceat(self.values, first) if len(first) else np.zeros(0)
@@ -142,9 +142,9 @@ class ExampleIndex:
         if not size:
             return [(np.zeros(0, np.int64), np.zeros(0))] * n
         row = self.row_of[columns]
-        common = np.zeros((n, len(self.rough)))
+        common = np.zeros((n, self.matrix.shape[1]))
         common[owners[row >= 0], row[row >= 0]] = values[row >= 0]
-        scores = (common.astype(np.float32) @ self.rough).astype(np.float64)  # to about 1e-6; the nearest are worked out again
+        scores = (common.astype(np.float32) @ self.matrix.T).astype(np.float64)  # to about 1e-6; the nearest are worked out again
         if but is not None:
             scores[np.arange(n), but] = -2  # more than the rest of a unit vector can make up for
         last = max(0, size - self.neighbours)
@@ -167,7 +167,7 @@ class ExampleIndex:
         out = []
         for i in range(n):
             rows = np.flatnonzero((scores[i] >= least[i]) & ((scores[i] > _ROUGH) | (rest[i] > 0)))
-            cosines = (self.matrix[rows] @ common[i] + rest[i, rows]).round(12)
+            cosines = (self.matrix[rows].astype(np.float64) @ common[i] + rest[i, rows]).round(9)
             keep = np.lexsort((rows, -cosines))[: self.neighbours]
             keep = keep[cosines[keep] > 0]
             out.append((rows[keep], cosines[keep]))
@@ -275,18 +275,21 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, text_column: str =
     """
     keep = keep or ["doc_id"]
     shared = documents.sparkSession.sparkContext.broadcast(index)
-    kind = pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
-            scores, evidence = [], []
-            texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch.column("_text")]
-            for near in index.nearest_to_texts(texts):
-                scores.append(index.score(index.vote(*near)))
-                evidence.append([{"example": index.ids[r], "cosine": c, "toxic": int(index.labels[r])} for r, c in zip(*near)])
-            out = {n: batch.column(n) for n in batch.schema.names if n != "_text"}
-            yield pa.record_batch(out | {"score": pa.array(scores, pa.float64()), "evidence": pa.array(evidence, kind)})
+            for row, texts in slices(pa.record_batch({"text": batch.column("_text")})):
+                near = list(index.nearest_to_texts(texts))
+                rows, cosines = (np.concatenate(x) for x in zip(*near))
+                ends = pa.array(np.cumsum([0, *(len(r) for r, _ in near)]), pa.int32())
+                evidence = pa.StructArray.from_arrays(
+                    [pa.array(index.ids[rows]), pa.array(cosines), pa.array(index.labels[rows].astype(np.int32))], ["example", "cosine", "toxic"]
+                )
+                part = batch.slice(row, len(texts))
+                yield pa.record_batch({n: part.column(n) for n in part.schema.names if n != "_text"} | {
+                    "score": pa.array([index.score(index.vote(*x)) for x in near], pa.float64()), "evidence": pa.ListArray.from_arrays(ends, evidence),
+                })
 
     found = T.StructType.fromDDL("score double, evidence array<struct<example: bigint, cosine: double, toxic: int>>")
     schema = T.StructType([*(documents.schema[c] for c in keep), *found])

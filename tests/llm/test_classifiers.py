@@ -68,7 +68,7 @@ def test_nearest_examples_equal_those_of_all_cosines(spark, roots):
         v = unit(plain_terms(text))
         want = sorted(((-round(sum(x * other.get(t, 0) for t, x in v.items()), 9), i) for i, other in vectors.items()))
         want = [-c for c, _ in want[: index.neighbours] if c < 0]
-        assert [round(float(c), 9) for c in cosines] == pytest.approx(want, abs=1e-8)
+        assert [round(float(c), 9) for c in cosines] == pytest.approx(want, abs=1e-7)
 
 
 def test_toxic_text_without_a_frequent_insult_has_neighbours(spark):
