@@ -4,7 +4,8 @@
 
 ``JOB`` is a job name such as ``dataset_list`` or ``refresh_failure_risk``
 (``--list`` prints them all).  Jobs that keep tables or stream checkpoints continue
-from an earlier run when ``--set`` names the same place again.  The session comes from ``spark-submit`` or the
+from an earlier run when ``--set`` names the same place again.  ``fetch_inventory`` and
+``usage_details_scan`` take the address of the service as ``ROOT``.  The session comes from ``spark-submit`` or the
 environment; set ``spark.checkpoint.dir`` to a shared folder on a cluster.
 """
 
@@ -27,8 +28,14 @@ _MODULES = [
     "inventa.plans.followup",
     "inventa.plans.risk",
     "inventa.plans.usage",
+    "inventa.plans.fetching",
+    "inventa.plans.incidents",
+    "inventa.plans.slowdowns",
+    "inventa.plans.templates",
     "inventa.streaming.refresh",
     "inventa.streaming.ingest",
+    "inventa.streaming.overdue",
+    "inventa.streaming.periods",
 ]
 
 
@@ -46,7 +53,7 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="inventa", description="Run one job over landed tables.")
     parser.add_argument("job", nargs="?", help="job name, for example dataset_list")
-    parser.add_argument("root", nargs="?", help="folder holding the landed tables <name>.parquet")
+    parser.add_argument("root", nargs="?", help="folder holding the landed tables <name>.parquet, or the service to fetch from")
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--files", type=int, default=None, help="bound on the number of output files")

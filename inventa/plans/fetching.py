@@ -7,14 +7,18 @@ landed response table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import importlib
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inventa import schemas
 from inventa.functions.text import endpoint_url
 from inventa.operators.envelope import envelope_unnest
-from inventa.sources.fetch import Transport, fanout_fetch
+from inventa.config import fresh_dir
+from inventa.sources.fetch import HttpTransport, Transport, fanout_fetch
 from inventa.sources.inline import inline_table
 
 # Relative path of the usage-details collection of a subscription (a public
@@ -119,3 +123,46 @@ def fetch_refresh_properties(dataset_list: DataFrame, transport: Transport, land
         )
 
     return dataset_refresh_properties(dataset_list, bodies("schedule"), bodies("latest_refresh"))
+
+
+# Entry points for the command line.  ``service`` is the service's base address.
+
+class BearerToken:
+    """Request headers with the token that an environment variable holds where the request is sent."""
+
+    def __init__(self, variable: str):
+        self.variable = variable
+
+    def __call__(self) -> dict:
+        return {"Authorization": f"Bearer {os.environ[self.variable]}"}
+
+
+def transport_to(service: str, token_variable: str | None = None, transport: str | None = None) -> Transport:
+    """An HTTP transport, or what ``transport`` (``package.module:name``) makes of the address."""
+    if transport:
+        module, name = transport.split(":")
+        return getattr(importlib.import_module(module), name)(service)
+    return HttpTransport(service, BearerToken(token_variable) if token_variable else None)
+
+
+def fetch_inventory_job(
+    spark: SparkSession, service: str, database: str | None = None, landing: str | None = None, concurrency: str | int = 8,
+    token_variable: str | None = None, transport: str | None = None,
+) -> DataFrame:
+    """Ask the service for all workspaces, datasets and reports, and overwrite the three inventory tables.
+
+    The answers are landed in ``landing`` (default a new folder), the tables are those of ``database`` (default a new one).
+    """
+    from inventa.plans.tables import create_database
+
+    send = transport_to(service, token_variable, transport)
+    return fetch_inventory(spark, send, landing or fresh_dir(spark, "landing"), create_database(spark, database), concurrency=int(concurrency))
+
+
+def usage_details_scan_job(
+    spark: SparkSession, service: str, subscriptions: str, api_version: str, concurrency: str | int = 8,
+    token_variable: str | None = None, transport: str | None = None,
+) -> DataFrame:
+    """Raw usage answers for the subscriptions in column ``subscription_id`` of the Parquet table ``subscriptions``."""
+    ids = spark.read.parquet(subscriptions).withColumnRenamed("subscription_id", "subscriptionId")
+    return usage_details_scan(ids, transport_to(service, token_variable, transport), api_version, int(concurrency))

@@ -67,6 +67,22 @@ REFRESH_POLLS = T.StructType([
     T.StructField("status_code", T.IntegerType()),
     T.StructField("body", S),
 ])
+REFRESH_HISTORY = T.StructType([
+    T.StructField("workspace_id", S),
+    T.StructField("dataset_id", S),
+    T.StructField("seq", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("status_code", T.IntegerType()),
+    T.StructField("body", S),
+])
+TRIGGER_RESPONSES = T.StructType([
+    T.StructField("workspace_id", S),
+    T.StructField("dataset_id", S),
+    T.StructField("run_id", S),
+    T.StructField("triggered_at", T.TimestampType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("status_code", T.IntegerType()),
+])
 DATASET_PAGES = T.StructType([
     T.StructField("snapshot_at", T.TimestampType()),
     T.StructField("workspace_id", S),

@@ -38,8 +38,9 @@ def test_duplicate_names_are_rejected(spark):
 def test_inline_table_widens_mixed_columns(spark):
     from inventa.sources.inline import inline_table
 
-    df = inline_table(spark, [("a", 1, None, 1), ("b", 2, 1.5, "x"), ("c", None, 2, None)], ["k", "n", "f", "mixed"])
-    assert df.dtypes == [("k", "string"), ("n", "bigint"), ("f", "double"), ("mixed", "string")]
-    assert [r["mixed"] for r in df.collect()] == ["1", "x", None]
+    rooms = [(True, 3.25, "floor 2", 40), (None, 7, 118, None), (False, None, 0.5, -6)]  # made-up rooms: heated, height, label, seats
+    df = inline_table(spark, rooms, ["heated", "height", "label", "seats"])
+    assert df.dtypes == [("heated", "boolean"), ("height", "double"), ("label", "string"), ("seats", "bigint")]
+    assert [r["label"] for r in df.collect()] == ["floor 2", "118", "0.5"]
     with pytest.raises(ValueError, match="duplicate"):
         inline_table(spark, [(1, 2)], ["x", "x"])
