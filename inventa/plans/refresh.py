@@ -41,14 +41,14 @@ def refresh_schedule(schedule_bodies: DataFrame) -> DataFrame:
     )
 
 
-def latest_schedules(schedule_bodies: DataFrame) -> DataFrame:
-    """dataset_id with the days, times, enabled flag and time zone of its latest usable schedule."""
+def latest_schedules(schedule_bodies: DataFrame, *more: str) -> DataFrame:
+    """dataset_id with the days, times, enabled flag and time zone of its latest usable schedule, and ``more`` keys of that answer."""
     bodies = usable_payloads(
         schedule_bodies.select(*DATASET_KEYS, "status_code", "body"),
         schemas.SCHEDULE_BODY, DATASET_KEYS, envelope=False, dedup=False,
     )
-    last = bodies.groupBy("dataset_id").agg(F.max(F.struct("seq", "days", "times", "enabled", "localTimeZoneId")).alias("s"))
-    return last.select("dataset_id", "s.days", "s.times", "s.enabled", "s.localTimeZoneId")
+    last = bodies.groupBy("dataset_id").agg(F.max(F.struct("seq", "days", "times", "enabled", "localTimeZoneId", *more)).alias("s"))
+    return last.select("dataset_id", "s.days", "s.times", "s.enabled", "s.localTimeZoneId", *[f"s.{c}" for c in more])
 
 
 # Histories

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inventa import schemas
-from inventa.config import fresh_dir
+from inventa.config import fresh_dir, shared_dir
 from inventa.operators.envelope import PARSED, classify, usable_payloads
 from inventa.plans import sqltext as _q
 from inventa.plans.inventory import (
@@ -80,6 +80,22 @@ def compact_write(df: DataFrame, name: str, files: int = 1, location: str | None
     table_overwrite(df, name, location, fmt, files=max(1, int(files)))
 
 
+def clustered_write(df: DataFrame, name: str, first: str, second: str, files: int = 64) -> None:
+    """:func:`table_overwrite` in at most ``files`` data files, each with a short range of both columns.
+
+    The values of ``first`` are cut into stripes and those of ``second`` into finer steps, each with about equally
+    many rows.  Rows are then stored along a line that runs up one stripe and down the next, so that a file that
+    reaches into the next stripe still has neighbouring values.  A filter on either column skips most files.
+    Equal values are split by their other columns, so one frequent value fills several files instead of a large one.
+    """
+    shared_dir(df.sparkSession)
+    stripes = df.repartitionByRange(max(1, round(files**0.5)), first).withColumn("_stripe", F.spark_partition_id()).checkpoint()
+    cells = stripes.repartitionByRange(files, second).withColumn("_step", F.spark_partition_id()).checkpoint()
+    line = F.when(F.col("_stripe") % 2 == 0, F.col("_step")).otherwise(-F.col("_step"))
+    placed = cells.withColumn("_line", line).withColumn("_rest", F.xxhash64(*[F.col(quoted(c)) for c in df.columns]))
+    table_overwrite(placed.repartitionByRange(files, "_stripe", "_line", "_rest").select(*[F.col(quoted(c)) for c in df.columns]), name)
+
+
 def table_scan(spark: SparkSession, name: str, columns=None) -> DataFrame:
     t = spark.table(name)
     return t.select(*columns) if columns else t
@@ -363,6 +379,13 @@ def compact_write_job(spark: SparkSession, root: str, files: int = 1) -> DataFra
     return spark.table(name)
 
 
+def clustered_write_job(spark: SparkSession, root: str, files: int = 64, database: str | None = None) -> DataFrame:
+    """Stores the report list for look-ups by workspace or by dataset; returns its rows with the data file of each."""
+    name = f"{create_database(spark, database)}.reports_by_place"
+    clustered_write(report_list(read_table(spark, root, "report_pages")), name, "workspaceId", "datasetId", files)
+    return spark.table(name).select("*", F.col("_metadata.file_name").alias("file"))
+
+
 def storage_inventory_job(spark: SparkSession, root: str) -> DataFrame:
     """Writes the dataset lists of the snapshots below a fresh root and lists its data files."""
     pages = read_table(spark, root, "dataset_pages")
