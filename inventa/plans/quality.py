@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inventa.operators.dependencies import column_dependencies
 from inventa.operators.quality import check_columns, null_or_empty_check
 from inventa.sources.landed import read_table
 
@@ -20,6 +21,11 @@ def check_columns_job(spark: SparkSession, root: str) -> DataFrame:
     return check_columns(targets)
 
 
+def column_dependencies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and dependencies of the landed trigger answers, to choose what to join or merge them on."""
+    return column_dependencies(read_table(spark, root, "trigger_responses"))
+
+
 NULL_OR_EMPTY_CHECK_SQL = """SELECT seq, name, CASE WHEN name IS NULL OR name = '' THEN 'column name is null or empty' END AS name_check
   FROM workspace_creations"""
 
