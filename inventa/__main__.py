@@ -32,6 +32,9 @@ _MODULES = [
     "inventa.plans.incidents",
     "inventa.plans.slowdowns",
     "inventa.plans.templates",
+    "inventa.plans.critical",
+    "inventa.plans.rebalancing",
+    "inventa.plans.similar_names",
     "inventa.streaming.refresh",
     "inventa.streaming.ingest",
     "inventa.streaming.overdue",
