@@ -32,6 +32,7 @@ _MODULES = [
     "inventa.plans.incidents",
     "inventa.plans.slowdowns",
     "inventa.plans.templates",
+    "inventa.plans.access",
     "inventa.plans.critical",
     "inventa.plans.rebalancing",
     "inventa.plans.similar_names",
