@@ -3,7 +3,7 @@
 One stream reads the landed files and appends to two tables: items of usable
 responses, and the unusable responses with their reason.  A response landed twice
 (same ``seq``), in one micro-batch or in different ones, counts once, however late it
-lands: each micro-batch is compared with the responses stored before it.  That also
+lands: each micro-batch is compared with the stored responses of its snapshots.  That also
 makes a micro-batch that is repeated after a failure harmless.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from inventa import schemas
 from inventa.config import fresh_dir
 from inventa.operators.envelope import classify
-from inventa.sources.landed import stream_path
+from inventa.sources.landed import all_snapshots, snapshot_literal, stream_path
 from inventa.streaming.sources import landed_stream, run_available
 
 KEYS = ("snapshot_at", "workspace_id", "seq")
@@ -31,7 +31,8 @@ def _store(batch: DataFrame, items_path: str, rejects_path: str) -> None:
     """Append a micro-batch's responses that are not stored yet; only parsed rows are shuffled."""
     spark = batch.sparkSession
     found = classify(batch.select(*KEYS, "status_code", "body"), schemas.DATASET_ITEM).persist()
-    stored = lambda path, schema: spark.read.schema(schema).parquet(path).select("seq")
+    same_snapshot = F.col("snapshot_at").isNull() | F.col("snapshot_at").isin([snapshot_literal(s) for s in all_snapshots(batch)])
+    stored = lambda path, schema: spark.read.schema(schema).parquet(path).where(same_snapshot).select("seq")
     usable = found.where(F.col("reason").isNull()).select(*KEYS, F.col("_parsed.value").alias("value")).dropDuplicates(["seq"])
     new = usable.join(stored(items_path, ITEM_SCHEMA), "seq", "left_anti").select(*KEYS, F.posexplode("value").alias("pos", "item"))
     fields = [F.col(f"item.{f}").alias(f) for f in schemas.DATASET_ITEM.fieldNames()]

@@ -1,30 +1,33 @@
 """Watching triggered refresh runs as their status polls arrive.
 
+Each landed poll is read and parsed once: a first stream stores the few fields that count, and
+everything else, later runs included, works on these narrow rows.
+
 Polls of a run arrive out of order (a poll may land hours after later ones),
 so the first terminal poll of a run is only final once no earlier poll can
-still arrive.  The stream keeps, per run, the earliest terminal poll seen so
+still arrive.  A second stream keeps, per run, the earliest terminal poll seen so
 far (a session-window aggregate) and emits it when the event-time watermark
 passes the session; polls later than the allowed lateness are dropped by the
 watermark.  Only terminal polls reach the state store, so runs that never
 finish hold no state.  Everything runs in the JVM; no Python worker is
 involved.
 
-What the stream emits serves readers that follow it.  Once the input is complete,
-the runs are settled from the whole table, so polls that landed later than the
+What that stream emits serves readers that follow it.  Once the input is complete,
+the runs are settled from all stored rows, so polls that landed later than the
 allowed lateness count as well, and runs still held by the watermark appear.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventa import schemas
 from inventa.config import fresh_dir
 from inventa.functions.text import embedded_error_text
-from inventa.plans.refresh import REFRESH_COMPLETION_SQL, completions, poll_first_items
+from inventa.plans.refresh import REFRESH_COMPLETION_SQL, poll_first_items
 from inventa.sources.landed import stream_path
-from inventa.streaming.sources import landed_files, landed_stream, run_available, settle
+from inventa.streaming.sources import landed_stream, run_available, settle, store_new
 
 LATENESS = "24 hours"
 TERMINAL = ("Completed", "Failed")
@@ -49,7 +52,6 @@ def terminal_candidates(polls: DataFrame) -> DataFrame:
         F.col("dataset_id").alias("datasetId"),
         F.col("run_id").alias("runId"),
         "observed_at",
-        F.unix_micros("observed_at").alias("observed_us"),
         "seq",
         F.col("workspace_id").alias("workspaceId"),
         F.col("item.status").alias("status"),
@@ -59,25 +61,28 @@ def terminal_candidates(polls: DataFrame) -> DataFrame:
     )
 
 
-def completion_stream(polls: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def first_terminal(candidates: DataFrame, *window: Column) -> DataFrame:
+    """Each run's earliest terminal poll, within each ``window`` if given."""
+    first = F.min(F.struct(F.unix_micros("observed_at").alias("t"), "seq", "workspaceId", "status", "startTime", "endTime", "errorText"))
+    runs = candidates.groupBy("datasetId", "runId", *window).agg(first.alias("f"))
+    return runs.select(
+        "datasetId", "runId", F.timestamp_micros("f.t").alias("observedAt"),
+        "f.status", "f.startTime", "f.endTime", "f.workspaceId", "f.errorText",
+    )
+
+
+def completion_stream(candidates: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Append-mode stream of each run's first terminal poll, emitted once it is final.
 
-    ``polls`` is a streaming frame with the landed poll columns.  Terminal
-    polls of a run are grouped in an event-time session window whose gap is
-    the allowed lateness, and the session keeps only the minimum of
-    ``(observed_at, seq, fields...)``, a built-in aggregate that combines
+    ``candidates`` is a stream of terminal polls.  Those of a run are grouped in an
+    event-time session window whose gap is the allowed lateness, and the session keeps
+    only the earliest, a built-in aggregate that combines
     map-side.  A session is emitted, and its state dropped, once the watermark
     passes its end: by then no earlier poll can still count.  Terminal polls
     of one run come within minutes of each other, far inside the gap, so each
     run gives one session.
     """
-    cand = terminal_candidates(polls.withWatermark("observed_at", lateness))
-    first = F.min(F.struct("observed_us", "seq", "workspaceId", "status", "startTime", "endTime", "errorText"))
-    runs = cand.groupBy("datasetId", "runId", F.session_window("observed_at", lateness)).agg(first.alias("f"))
-    return runs.select(
-        "datasetId", "runId", F.timestamp_micros("f.observed_us").alias("observedAt"),
-        "f.status", "f.startTime", "f.endTime", "f.workspaceId", "f.errorText",
-    )
+    return first_terminal(candidates.withWatermark("observed_at", lateness), F.session_window("observed_at", lateness))
 
 
 def _append_once(batch: DataFrame, table: str) -> None:
@@ -105,22 +110,24 @@ def run_completions(
 
     Runs are appended to the Parquet table at ``output/emitted``, each once: a
     run that is there already is not appended again, and the checkpoint makes a
-    restart resume where it stopped.  With ``finish`` the input is treated as
-    complete: the result is settled from the whole table, written below
-    ``output/settled`` and returned.  With ``status`` only runs ending in that
+    restart resume where it stopped: it reads only polls that landed since.  With ``finish`` the
+    input is treated as complete: the result is settled from the terminal polls stored so far, in
+    ``output/polls``, written below ``output/settled`` and returned.  With ``status`` only runs ending in that
     status are kept (alerts on ``'Failed'``).  ``max_files_per_trigger`` bounds a
-    micro-batch; rows older than the allowed lateness then wait for the settlement.
+    micro-batch of the first stream.
     """
     emitted = f"{output}/emitted"
     spark.createDataFrame([], OUTPUT_SCHEMA).write.mode("ignore").parquet(emitted)
-    runs = completion_stream(landed_stream(spark, source, schemas.REFRESH_POLLS, file_glob, max_files_per_trigger), lateness)
+    polls = landed_stream(spark, source, schemas.REFRESH_POLLS, file_glob, max_files_per_trigger)
+    stored = store_new(terminal_candidates(polls), f"{output}/polls", f"{checkpoint}/polls")
+    runs = completion_stream(spark.readStream.schema(stored.schema).parquet(f"{output}/polls"), lateness)
     if status is not None:
         runs = runs.where(F.col("status") == F.lit(status))
     writer = runs.writeStream.foreachBatch(lambda batch, _: _append_once(batch, emitted))
-    run_available(writer.option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
+    run_available(writer.option("checkpointLocation", f"{checkpoint}/emitted").outputMode("append").trigger(availableNow=True).start())
     if not finish:
         return spark.read.schema(OUTPUT_SCHEMA).parquet(emitted)
-    done = completions(landed_files(spark, source, schemas.REFRESH_POLLS, file_glob))
+    done = first_terminal(stored)
     if status is not None:
         done = done.where(F.col("status") == F.lit(status))
     return settle(done, output)
@@ -136,15 +143,14 @@ def informative_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def status_window_stream(polls: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def status_window_stream(informative: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Append-mode stream of hourly poll counts per status, each window emitted once final.
 
-    Copies of a poll (same ``seq``) are dropped within the watermark, after
-    parsing, so only narrow rows are shuffled.  Distinct runs are counted
+    Copies of a poll (same ``seq``) are dropped within the watermark.  Distinct runs are counted
     exactly with two chained aggregations: first per (window, status, run),
     then per (window, status).
     """
-    p = informative_polls(polls.withWatermark("observed_at", lateness)).dropDuplicatesWithinWatermark(["seq"])
+    p = informative.withWatermark("observed_at", lateness).dropDuplicatesWithinWatermark(["seq"])
     per_run = p.groupBy(F.window("observed_at", "1 hour").alias("w"), "status", "run_id").agg(
         F.count("*").alias("n")
     )
@@ -157,9 +163,9 @@ def status_window_stream(polls: DataFrame, lateness: str = LATENESS) -> DataFram
     )
 
 
-def status_windows(polls: DataFrame) -> DataFrame:
+def status_windows(informative: DataFrame) -> DataFrame:
     """Batch form of :func:`status_window_stream`."""
-    p = informative_polls(polls).dropDuplicates(["seq"])
+    p = informative.dropDuplicates(["seq"])
     w = p.groupBy(F.window("observed_at", "1 hour").alias("w"), "status").agg(
         F.count("*").alias("polls"), F.countDistinct("run_id").alias("runs")
     )
@@ -180,17 +186,18 @@ def run_status_windows(
     lateness: str = LATENESS,
     finish: bool = True,
 ) -> DataFrame:
-    """Process the available poll files; returns every window emitted so far.
+    """Process the poll files that landed since the last call; returns every window emitted so far.
 
-    With ``finish`` the input is treated as complete: all windows are settled from
-    the whole table, written below ``output/settled`` and returned.
+    With ``finish`` the input is treated as complete: all windows are settled from the
+    informative polls stored so far, in ``output/polls``, written below ``output/settled`` and returned.
     """
     polls = landed_stream(spark, source, schemas.REFRESH_POLLS, file_glob, max_files_per_trigger)
+    stored = store_new(informative_polls(polls), f"{output}/polls", f"{checkpoint}/polls")
     query = (
-        status_window_stream(polls, lateness)
+        status_window_stream(spark.readStream.schema(stored.schema).parquet(f"{output}/polls"), lateness)
         .writeStream.format("parquet")
         .option("path", f"{output}/emitted")
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{checkpoint}/emitted")
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
@@ -198,7 +205,7 @@ def run_status_windows(
     run_available(query)
     if not finish:
         return spark.read.schema(WINDOW_SCHEMA).parquet(f"{output}/emitted")
-    return settle(status_windows(landed_files(spark, source, schemas.REFRESH_POLLS, file_glob)), output)
+    return settle(status_windows(stored), output)
 
 
 # Entry points over a folder of landed tables.  A run with the ``output`` of an earlier one resumes it.

@@ -36,6 +36,13 @@ def landed_files(spark: SparkSession, folder: str, schema: T.StructType, file_gl
     return (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(folder)
 
 
+def store_new(rows: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Append what is new in the stream ``rows`` to the Parquet table ``folder``, each row once; returns the whole table."""
+    writer = rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
+    run_available(writer.outputMode("append").trigger(availableNow=True).start())
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def settle(result: DataFrame, output: str) -> DataFrame:
     """Write a final result to a new folder below ``output/settled`` and read it back."""
     path = f"{output}/settled/{uuid.uuid4().hex[:12]}"

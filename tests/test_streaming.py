@@ -13,6 +13,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from inventa import schemas
 from inventa.plans import inventory, refresh
 from inventa.streaming import ingest
 from inventa.streaming import refresh as stream_refresh
@@ -154,3 +155,23 @@ def test_run_polled_again_much_later_is_emitted_once(spark, scratch):
         df.write.mode("append").parquet(f"{scratch}/polls")
         emitted = stream_refresh.run_completions(spark, f"{scratch}/polls", f"{scratch}/out", f"{scratch}/ck", finish=False)
     assert sorted(r.runId for r in emitted.collect()) == ["r1", "r2"]
+
+
+def test_a_later_run_reads_only_new_files_and_counts_late_polls(spark, scratch):
+    """Made-up polls: the second file tells of an earlier end, days behind the newest poll of the first."""
+    columns = "workspace_id string, dataset_id string, run_id string, seq long, status_code int, body string, s long"
+    body = lambda status: f'{{"value":[{{"status":"{status}"}}]}}'
+    for n, landed in enumerate([[("r1", 100, "Completed"), ("r2", 300, "Completed")], [("r1", 50, "Failed")]]):
+        rows = [("w", "d", run, 10 * n + i, 200, body(status), hour * 3600) for i, (run, hour, status) in enumerate(landed)]
+        df = spark.createDataFrame(rows, columns).withColumn("observed_at", F.timestamp_seconds("s")).drop("s")
+        df.select(*schemas.REFRESH_POLLS.fieldNames()).coalesce(1).write.parquet(f"{scratch}/in{n}")
+        os.makedirs(f"{scratch}/polls", exist_ok=True)
+        for name in os.listdir(f"{scratch}/polls"):  # what was read before is unreadable from now on
+            with open(f"{scratch}/polls/{name}", "w") as old:
+                old.write("not a table")
+        data = [f for f in os.listdir(f"{scratch}/in{n}") if f.endswith(".parquet")][0]
+        shutil.copy(f"{scratch}/in{n}/{data}", f"{scratch}/polls/part{n}.parquet")
+        runs = stream_refresh.run_completions(spark, f"{scratch}/polls", f"{scratch}/runs", f"{scratch}/ck1")
+        windows = stream_refresh.run_status_windows(spark, f"{scratch}/polls", f"{scratch}/windows", f"{scratch}/ck2")
+        assert windows.count() == 2 + n
+    assert sorted((r.runId, r.status) for r in runs.collect()) == [("r1", "Failed"), ("r2", "Completed")]

@@ -31,10 +31,10 @@ def test_same_result_in_another_session_time_zone(spark, roots, job):
 def test_hourly_windows_in_another_session_time_zone(spark, roots):
     root = roots["sf0.001"]
     polls = spark.read.parquet(f"{root}/refresh_polls.parquet")
-    utc = rows_of_spark(stream_refresh.status_windows(polls))
+    utc = rows_of_spark(stream_refresh.status_windows(stream_refresh.informative_polls(polls)))
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
-        other = rows_of_spark(stream_refresh.status_windows(polls))
+        other = rows_of_spark(stream_refresh.status_windows(stream_refresh.informative_polls(polls)))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
