@@ -32,6 +32,37 @@ def test_all_pairs_within_two_edits(spark):
     assert len(found) == len(right) and {(x.name_a, x.name_b, x.distance) for x in found} == right
 
 
+def test_long_names_within_two_edits(spark):
+    r = random.Random(5)
+    names = {"Sales - " * 6, ("Sales - " * 6)[:-2], "Sales - " * 7}
+    for size in (38, 39, 40, 41, 42, 57, 90):
+        base = "".join(r.choice("ab ") for _ in range(size))
+        names.add(base)
+        for _ in range(14):
+            text = list(base)
+            for _ in range(r.randint(1, 3)):  # in any two parts, in one, or one edit too many
+                at = r.choice([0, len(text) - 1, r.randrange(len(text))])
+                text[at : at + r.randint(0, 1)] = r.choice(["", "a", "é"])
+            names.add("".join(text))
+    found = similar_names(spark.createDataFrame([(n, 1) for n in names], "name string, datasets long")).collect()
+    right = {(a, b, edits(a, b)) for a in names for b in names if a < b and abs(len(a) - len(b)) <= 2 and edits(a, b) <= 2}
+    assert len(found) == len(right) and {(x.name_a, x.name_b, x.distance) for x in found} == right
+
+
+def test_no_join_needs_the_hashes_of_all_names_in_memory(spark):
+    names = spark.createDataFrame([("Sales", 1), ("Sale", 1)], "name string, datasets long")
+    plan = similar_names(names)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_names_of_thousands_of_characters_send_few_hashes(spark):
+    r = random.Random(6)
+    names = ["".join(r.choice("abc") for _ in range(6000)) for _ in range(40)]
+    names += [names[0][:3000] + "x" + names[0][3001:], names[1][1:-1]]
+    found = similar_names(spark.createDataFrame([(n, 1) for n in names], "name string, datasets long")).collect()
+    assert {(frozenset((x.name_a, x.name_b)), x.distance) for x in found} == {(frozenset((names[0], names[40])), 1), (frozenset((names[1], names[41])), 2)}
+
+
 def test_names_of_the_tables(spark, roots):
     for root in roots.values():
         assert_same(similar_dataset_names_job(spark, root), root, ALL_PAIRS_SQL)
